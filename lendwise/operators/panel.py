@@ -35,14 +35,17 @@ def market_dates(bars: DataFrame):
     return bars.select(F.sort_array(F.collect_set("bar_date"))).scalar()
 
 
-def align_calendar(bars: DataFrame) -> DataFrame:
+def align_calendar(bars: DataFrame, dates=None) -> DataFrame:
     """Every ticker on every market date; close and volume NULL without a bar.
 
     Each ticker's bars are gathered into one map keyed by date (at most one
     entry per trading day), then the calendar is exploded against it. The
     output stays partitioned by ticker, ready for the per-ticker windows.
+    ``dates`` (an array column) overrides the calendar, for example when
+    ``bars`` hold only some tickers of a larger market.
     """
-    dates = market_dates(bars)
+    if dates is None:
+        dates = market_dates(bars)
     per_ticker = (bars.groupBy("ticker")
                       .agg(F.map_from_entries(F.collect_list(
                           F.struct("bar_date", F.struct("close", "volume")))).alias("_bars")))

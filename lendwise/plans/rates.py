@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendwise import schemas
 from lendwise.functions.ordering import global_positions
 from lendwise.operators import features as feature_ops
+from lendwise.operators.daily import latest_feature_rows
 from lendwise.operators import market as market_ops
 from lendwise.operators import model as model_ops
 from lendwise.operators import panel as panel_ops
@@ -110,8 +111,12 @@ def avg_daily_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stand_in_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Latest cross-section with the stand-in forecast: today's rate as the prediction."""
-    latest = feature_ops.latest_cross_section(feature_table(spark, root))
+    """Latest cross-section with the stand-in forecast: today's rate as the prediction.
+
+    The cross-section is computed from the last market dates only (see
+    :mod:`lendwise.operators.daily`); it equals the full feature table's.
+    """
+    latest = latest_feature_rows(clean_bars(spark, root))
     return latest.select("Ticker", F.col("SyntheticBorrowRate").alias("PredictedBorrowRate"))
 
 

@@ -22,6 +22,15 @@ def table_location(root: str, name: str) -> str:
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
 
 
+def landing_pattern(root: str, name: str) -> str:
+    """Glob of the Parquet files of table ``name`` landing in ``root``.
+
+    Streams watch this pattern, so both the table file itself and later
+    deliveries named ``<name>-<suffix>.parquet`` are picked up.
+    """
+    return posixpath.join(root.rstrip("/"), f"{name}*.parquet")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read input table ``name``; known tables use their declared schema."""
     reader = spark.read
