@@ -19,7 +19,12 @@ from lendwise.functions.numeric import rolling_stddev
 from lendwise.functions.ordering import global_positions
 from lendwise.schemas import FEATURE_COLUMNS, LABEL_COLUMN
 
-RATE_ORDER = Window.partitionBy("Ticker").orderBy("Date")
+
+def rate_order() -> Window:
+    """Rate-panel rows of one ticker in date order."""
+    return Window.partitionBy("Ticker").orderBy("Date")
+
+
 TRAIN_FRACTION = 0.8
 
 
@@ -28,11 +33,11 @@ def rate_window_features(rates: DataFrame) -> DataFrame:
     rate = F.col(LABEL_COLUMN)
     out = rates.select(
         "Date", "Ticker", LABEL_COLUMN,
-        F.lag(rate, 1).over(RATE_ORDER).alias("RateLag1"),
-        F.lag(rate, 3).over(RATE_ORDER).alias("RateLag3"),
-        F.lag(rate, 5).over(RATE_ORDER).alias("RateLag5"),
-        rolling_stddev(rate, RATE_ORDER, 10).alias("RollingVol"),
-        (rate - F.lag(rate, 5).over(RATE_ORDER)).alias("Momentum"))
+        F.lag(rate, 1).over(rate_order()).alias("RateLag1"),
+        F.lag(rate, 3).over(rate_order()).alias("RateLag3"),
+        F.lag(rate, 5).over(rate_order()).alias("RateLag5"),
+        rolling_stddev(rate, rate_order(), 10).alias("RollingVol"),
+        (rate - F.lag(rate, 5).over(rate_order())).alias("Momentum"))
     complete = F.lit(True)
     for c in (LABEL_COLUMN, *FEATURE_COLUMNS):
         complete = complete & F.col(c).isNotNull()
@@ -89,7 +94,7 @@ def next_day_labels(features: DataFrame) -> DataFrame:
 
     Rows without a next feature row are dropped.
     """
-    nxt = F.lead(F.col(LABEL_COLUMN), 1).over(RATE_ORDER)
+    nxt = F.lead(F.col(LABEL_COLUMN), 1).over(rate_order())
     return (features.withColumn("_next", nxt)
                     .where(F.col("_next").isNotNull())
                     .withColumn(LABEL_COLUMN, F.col("_next"))

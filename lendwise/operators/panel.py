@@ -23,7 +23,9 @@ VOL_WINDOW = 10
 MOMENTUM_PERIODS = 5
 SEED = 42
 
-TICKER_ORDER = Window.partitionBy("ticker").orderBy("bar_date")
+def ticker_order() -> Window:
+    """Rows of one ticker in date order."""
+    return Window.partitionBy("ticker").orderBy("bar_date")
 
 
 def market_dates(bars: DataFrame):
@@ -64,21 +66,21 @@ def with_price_returns(panel: DataFrame) -> DataFrame:
     after a ticker's last close return 0. A zero divisor gives NULL.
     """
     filled = F.last("close", ignorenulls=True).over(
-        TICKER_ORDER.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        ticker_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = panel.withColumn("filled_close", filled)
     return out.withColumn("price_return",
-                          ratio_change("filled_close", F.lag("filled_close", 1).over(TICKER_ORDER)))
+                          ratio_change("filled_close", F.lag("filled_close", 1).over(ticker_order())))
 
 
 def with_return_volatility(returns: DataFrame, window: int = VOL_WINDOW) -> DataFrame:
     """Add ``return_vol``: sample deviation of the last ``window`` returns, full windows only."""
-    return returns.withColumn("return_vol", rolling_stddev("price_return", TICKER_ORDER, window))
+    return returns.withColumn("return_vol", rolling_stddev("price_return", ticker_order(), window))
 
 
 def with_price_momentum(returns: DataFrame, periods: int = MOMENTUM_PERIODS) -> DataFrame:
     """Add ``momentum``: relative change of the filled close over ``periods`` rows."""
     return returns.withColumn("momentum",
-                              ratio_change("filled_close", F.lag("filled_close", periods).over(TICKER_ORDER)))
+                              ratio_change("filled_close", F.lag("filled_close", periods).over(ticker_order())))
 
 
 def with_keyed_noise(panel: DataFrame, seed: int = SEED, sd: float = NOISE_SD) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import market as market_ops
-from lendwise.operators.panel import TICKER_ORDER, align_calendar
+from lendwise.operators.panel import ticker_order, align_calendar
 from lendwise.plans.common import clean_bars, feature_table, output, wide_rate_panel, write_parquet
 from lendwise.plans.rates import stand_in_predictions
 from lendwise.sources import tables
@@ -52,7 +52,7 @@ def allocation_backfill(spark: SparkSession, root: str) -> DataFrame:
     is allocated as its own book (partitioned by date, bounded by tickers).
     """
     panel = align_calendar(clean_bars(spark, root))
-    trailing = TICKER_ORDER.rowsBetween(-(market_ops.ADV_WINDOW - 1), 0)
+    trailing = ticker_order().rowsBetween(-(market_ops.ADV_WINDOW - 1), 0)
     adv = panel.select(F.col("ticker").alias("Ticker"), F.col("bar_date").alias("Date"),
                        F.avg("volume").over(trailing).alias("AvgDailyVolume"))
     feats = feature_table(spark, root).select(
