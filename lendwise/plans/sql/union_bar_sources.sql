@@ -14,7 +14,7 @@ clean_bars AS (
     FROM raw_winners
 ),
 wide_cells AS (
-    UNPIVOT market_wide ON COLUMNS(* EXCLUDE (Date)) INTO NAME col VALUE val
+    SELECT * FROM market_wide UNPIVOT INCLUDE NULLS (val FOR col IN (COLUMNS(* EXCLUDE (Date))))
 ),
 wide_split AS (
     SELECT Date,

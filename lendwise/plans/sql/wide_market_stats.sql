@@ -1,7 +1,7 @@
 -- Last close and 20-row average volume per ticker of the wide file.
 -- DuckDB SQL over the input tables registered as views.
 WITH wide_cells AS (
-    UNPIVOT market_wide ON COLUMNS(* EXCLUDE (Date)) INTO NAME col VALUE val
+    SELECT * FROM market_wide UNPIVOT INCLUDE NULLS (val FOR col IN (COLUMNS(* EXCLUDE (Date))))
 ),
 wide_split AS (
     SELECT Date,

@@ -1,7 +1,7 @@
 -- Daily single-book allocation on the wide research file with today's rate as the forecast.
 -- DuckDB SQL over the input tables registered as views.
 WITH wide_cells AS (
-    UNPIVOT market_wide ON COLUMNS(* EXCLUDE (Date)) INTO NAME col VALUE val
+    SELECT * FROM market_wide UNPIVOT INCLUDE NULLS (val FOR col IN (COLUMNS(* EXCLUDE (Date))))
 ),
 wide_split AS (
     SELECT Date,
