@@ -36,7 +36,7 @@ def rate_model_pipeline(trees: int = TREES, learning_rate: float = LEARNING_RATE
                        maxIter=trees, stepSize=learning_rate / 2.0, maxDepth=max_depth,
                        seed=seed, lossType="squared", maxBins=MAX_BINS,
                        subsamplingRate=1.0, featureSubsetStrategy="all",
-                       checkpointInterval=10, cacheNodeIds=True)
+                       checkpointInterval=10, cacheNodeIds=False)
     return Pipeline(stages=[assembler, gbt])
 
 
