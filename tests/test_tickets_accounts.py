@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 
-
 from lendwise.operators import accounts, tickets
 from lendwise.sources import tables
 
