@@ -73,9 +73,18 @@ def rank_by_shares(df: DataFrame, by=(), ticker: str = "ticker", shares: str = "
     return df.withColumn(out, F.row_number().over(w))
 
 
-def unique_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Collapse exact repeats: records with one forecast_id are copies."""
-    return forecasts.dropDuplicates(["forecast_id"])
+# Forecast columns the allocation reads.
+FORECAST_FIELDS = ("forecast_id", "book_id", "ticker", "predicted_rate", "avg_daily_volume")
+
+
+def unique_forecasts(forecasts: DataFrame, columns=FORECAST_FIELDS) -> DataFrame:
+    """Collapse exact repeats: records with one forecast_id are copies.
+
+    Copies agree on every column, so a ``distinct`` over the needed columns
+    keeps one per forecast_id; it runs as a hash aggregate that drops repeats
+    map-side before the shuffle, and reads only those columns.
+    """
+    return forecasts.select(*columns).distinct()
 
 
 def book_forecast_stats(forecasts: DataFrame) -> DataFrame:

@@ -25,9 +25,13 @@ from lendwise.operators import panel as panel_ops
 TAIL_DATES = 20
 
 
-def tail_panel(bars: DataFrame, tail: int = TAIL_DATES) -> DataFrame:
-    """Aligned panel rows of the last ``tail`` market dates plus one seed row per ticker."""
-    calendar = bars.select(F.sort_array(F.collect_set("bar_date"), asc=False).alias("d"))
+def tail_panel(bars: DataFrame, tail: int = TAIL_DATES, keys: DataFrame | None = None) -> DataFrame:
+    """Aligned panel rows of the last ``tail`` market dates plus one seed row per ticker.
+
+    ``keys`` (a DataFrame with the bars' ``bar_date`` values, such as the raw
+    feed's key columns) is a cheaper source for the calendar; default ``bars``.
+    """
+    calendar = (bars if keys is None else keys).select(F.sort_array(F.collect_set("bar_date"), asc=False).alias("d"))
     window = calendar.select(F.slice("d", 1, tail + 1).alias("w")).scalar()
     # The seed date exists only when the calendar is longer than the tail.
     seed_date = F.when(F.size(window) > tail, F.element_at(window, tail + 1))
@@ -53,7 +57,8 @@ def tail_panel(bars: DataFrame, tail: int = TAIL_DATES) -> DataFrame:
                            cell["volume"].alias("volume"), cell.isNotNull().alias("has_bar"))
 
 
-def latest_feature_rows(bars: DataFrame, tail: int = TAIL_DATES) -> DataFrame:
+def latest_feature_rows(bars: DataFrame, tail: int = TAIL_DATES,
+                        keys: DataFrame | None = None) -> DataFrame:
     """Feature rows on the latest market date, from the calendar's tail only."""
-    rates = panel_ops.synthetic_rate_panel(tail_panel(bars, tail))
+    rates = panel_ops.synthetic_rate_panel(tail_panel(bars, tail, keys))
     return feature_ops.latest_cross_section(feature_ops.rate_features(rates))

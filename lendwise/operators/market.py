@@ -13,50 +13,49 @@ from pyspark.sql import functions as F
 ADV_WINDOW = 20
 
 
-def last_close(bars: DataFrame) -> DataFrame:
+def last_close(bars: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Per ticker: the clean close on the final market date, NULL without one.
 
-    The close is not replaced by an earlier one.
+    The close is not replaced by an earlier one. ``keys`` (ticker, bar_date
+    of the same bars, such as the raw feed's key columns) is a cheaper source
+    for the calendar and the ticker list; it defaults to ``bars``.
     """
-    last = bars.select(F.max("bar_date")).scalar()
-    tickers = bars.select("ticker").distinct()
+    keys = bars if keys is None else keys
+    last = keys.select(F.max("bar_date")).scalar()
+    tickers = keys.select("ticker").distinct()
     on_last = bars.where(F.col("bar_date") == last).select("ticker", "close")
     return (tickers.join(on_last, "ticker", "left")
                    .select(F.col("ticker").alias("Ticker"), F.col("close").alias("LastClose")))
 
 
-def recent_dates(bars: DataFrame, window: int = ADV_WINDOW):
+def recent_dates(keys: DataFrame, window: int = ADV_WINDOW):
     """Array of the ``window`` greatest market dates (all if fewer), as a scalar subquery."""
-    return bars.select(F.slice(F.sort_array(F.collect_set("bar_date"), asc=False), 1, window)).scalar()
+    return keys.select(F.slice(F.sort_array(F.collect_set("bar_date"), asc=False), 1, window)).scalar()
 
 
-def avg_daily_volume(bars: DataFrame, window: int = ADV_WINDOW) -> DataFrame:
+def avg_daily_volume(bars: DataFrame, window: int = ADV_WINDOW,
+                     keys: DataFrame | None = None) -> DataFrame:
     """Per ticker: mean of known volumes over the ``window`` latest market dates.
 
     Missing volumes are skipped (not zeros); NULL when none is known.
     """
-    dates = recent_dates(bars, window)
+    keys = bars if keys is None else keys
+    dates = recent_dates(keys, window)
     recent = bars.where(F.array_contains(dates, F.col("bar_date")))
     stats = (recent.groupBy("ticker")
                    .agg(F.avg("volume").alias("AvgDailyVolume"),
                         F.count("volume").cast("int").alias("n_volumes")))
-    tickers = bars.select("ticker").distinct()
+    tickers = keys.select("ticker").distinct()
     return (tickers.join(stats, "ticker", "left")
                    .select(F.col("ticker").alias("Ticker"), "AvgDailyVolume",
                            F.coalesce("n_volumes", F.lit(0)).alias("n_volumes")))
 
 
-def market_stats(bars: DataFrame, window: int = ADV_WINDOW) -> DataFrame:
-    """``Ticker, LastClose, AvgDailyVolume`` in one pass over the latest dates."""
-    dates = recent_dates(bars, window)
-    last = F.element_at(dates, 1)
-    tickers = bars.select("ticker").distinct()
-    recent = (bars.where(F.array_contains(dates, F.col("bar_date")))
-                  .groupBy("ticker")
-                  .agg(F.max(F.when(F.col("bar_date") == last, F.col("close"))).alias("LastClose"),
-                       F.avg("volume").alias("AvgDailyVolume")))
-    return (tickers.join(recent, "ticker", "left")
-                   .select(F.col("ticker").alias("Ticker"), "LastClose", "AvgDailyVolume"))
+def market_stats(bars: DataFrame, window: int = ADV_WINDOW, keys: DataFrame | None = None) -> DataFrame:
+    """``Ticker, LastClose, AvgDailyVolume`` per ticker."""
+    closes = last_close(bars, keys)
+    volumes = avg_daily_volume(bars, window, keys)
+    return closes.join(volumes, "Ticker").select("Ticker", "LastClose", "AvgDailyVolume")
 
 
 def attach_market_stats(predictions: DataFrame, stats: DataFrame) -> DataFrame:

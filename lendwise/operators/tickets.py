@@ -19,9 +19,18 @@ from lendwise.functions.numeric import reasons
 MIN_STOP_DISTANCE = 0.01
 
 
-def unique_tickets(tickets: DataFrame) -> DataFrame:
-    """Collapse resubmitted copies: records with one trade_id are identical."""
-    return tickets.dropDuplicates(["trade_id"])
+# Ticket columns the analytics read (the free-text note is never needed).
+TICKET_FIELDS = ("trade_id", "account_id", "ticker", "capital", "risk_pct", "entry", "stop",
+                 "target", "shares", "commission", "slippage_pct")
+
+
+def unique_tickets(tickets: DataFrame, columns=TICKET_FIELDS) -> DataFrame:
+    """Collapse resubmitted copies: records with one trade_id are identical.
+
+    A ``distinct`` over the needed columns keeps one row per trade_id as a
+    hash aggregate with map-side combine, and never reads the note text.
+    """
+    return tickets.select(*columns).distinct()
 
 
 def tidy_ticker(c="ticker") -> Column:

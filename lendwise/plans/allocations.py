@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import market as market_ops
-from lendwise.operators.panel import ticker_order, align_calendar
-from lendwise.plans.common import clean_bars, feature_table, output, wide_rate_panel, write_parquet
+from lendwise.operators.panel import ticker_order
+from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, feature_table, output,
+                                   wide_rate_panel, write_parquet)
 from lendwise.plans.rates import stand_in_predictions
 from lendwise.sources import tables
 from lendwise.sources.csv_io import write_csv_table
@@ -19,7 +20,8 @@ from lendwise.sources.market_wide import wide_as_panel
 def stand_in_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Daily allocation of 1,000,000 shares from bar feed to shares, with today's
     rate standing in for the forecast so every step is checkable."""
-    volumes = market_ops.avg_daily_volume(clean_bars(spark, root)).select("Ticker", "AvgDailyVolume")
+    volumes = market_ops.avg_daily_volume(clean_bars(spark, root), keys=bar_keys(spark, root)) \
+                        .select("Ticker", "AvgDailyVolume")
     preds = stand_in_predictions(spark, root).join(volumes, "Ticker", "left")
     shares = alloc_ops.allocate_single_book(preds)
     ranked = alloc_ops.rank_by_shares(shares, ticker="Ticker", shares="AllocationShares")
@@ -34,9 +36,7 @@ def wide_file_stand_in_allocation(spark: SparkSession, root: str) -> DataFrame:
     latest = feature_ops.latest_cross_section(feature_ops.rate_features(wide_rate_panel(spark, root)))
     preds = latest.select("Ticker", F.col("SyntheticBorrowRate").alias("PredictedBorrowRate"))
     panel = wide_as_panel(wide)
-    stats = market_ops.last_close(panel).join(market_ops.avg_daily_volume(panel), "Ticker") \
-                      .select("Ticker", "LastClose", "AvgDailyVolume")
-    enriched = market_ops.attach_market_stats(preds, stats)
+    enriched = market_ops.attach_market_stats(preds, market_ops.market_stats(panel))
     result = alloc_ops.allocate_single_book(enriched).select(
         "Ticker", "PredictedBorrowRate", "LastClose", "AvgDailyVolume", "AllocationShares")
     path = output(spark, root, "wide_optimal_allocations_csv")
@@ -51,7 +51,7 @@ def allocation_backfill(spark: SparkSession, root: str) -> DataFrame:
     trailing window over the aligned calendar, and each date's cross-section
     is allocated as its own book (partitioned by date, bounded by tickers).
     """
-    panel = align_calendar(clean_bars(spark, root))
+    panel = aligned_panel(spark, root)
     trailing = ticker_order().rowsBetween(-(market_ops.ADV_WINDOW - 1), 0)
     adv = panel.select(F.col("ticker").alias("Ticker"), F.col("bar_date").alias("Date"),
                        F.avg("volume").over(trailing).alias("AvgDailyVolume"))

@@ -12,6 +12,8 @@ from lendwise.config import table_path
 from lendwise.operators import bars as bar_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import panel as panel_ops
+from lendwise.operators.daily import latest_feature_rows
+from lendwise.operators.market import market_stats
 from lendwise.sources import tables
 from lendwise.sources.market_wide import wide_as_panel
 
@@ -30,8 +32,29 @@ def clean_bars(spark: SparkSession, root: str) -> DataFrame:
     return bar_ops.clean_bars(feed_by_ticker(spark, root))
 
 
+def bar_keys(spark: SparkSession, root: str) -> DataFrame:
+    """(ticker, bar_date) of every feed record.
+
+    Clean bars keep exactly the feed's (ticker, bar_date) keys, so the market
+    calendar and the ticker list come from this two-column scan instead of
+    from the de-duplicated bars.
+    """
+    return tables.read_bar_feed(spark, root).select("ticker", "bar_date")
+
+
 def aligned_panel(spark: SparkSession, root: str) -> DataFrame:
-    return panel_ops.align_calendar(clean_bars(spark, root))
+    dates = panel_ops.market_dates(bar_keys(spark, root))
+    return panel_ops.align_calendar(clean_bars(spark, root), dates)
+
+
+def daily_cross_section(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows of the latest market date, from the tail of the calendar."""
+    return latest_feature_rows(clean_bars(spark, root), keys=bar_keys(spark, root))
+
+
+def market_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker, LastClose and AvgDailyVolume of the clean bars."""
+    return market_stats(clean_bars(spark, root), keys=bar_keys(spark, root))
 
 
 def rate_panel(spark: SparkSession, root: str) -> DataFrame:

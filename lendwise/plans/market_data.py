@@ -13,8 +13,7 @@ from lendwise import schemas
 from lendwise.functions.ordering import global_positions
 from lendwise.operators import bars as bar_ops
 from lendwise.operators import market as market_ops
-from lendwise.operators import panel as panel_ops
-from lendwise.plans.common import clean_bars, feed_by_ticker, output, write_parquet
+from lendwise.plans.common import aligned_panel, clean_bars, feed_by_ticker, output, write_parquet
 from lendwise.sources import tables
 from lendwise.sources.csv_io import read_csv_table, write_csv_table
 from lendwise.sources.market_wide import wide_as_panel, wide_ticker_names as names_of, wide_to_long
@@ -68,7 +67,7 @@ def list_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 def align_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Every ticker on every market date, missing bars explicit."""
-    return panel_ops.align_calendar(clean_bars(spark, root))
+    return aligned_panel(spark, root)
 
 
 def feed_arrival_audit(spark: SparkSession, root: str) -> DataFrame:

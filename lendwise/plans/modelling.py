@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
-from lendwise.operators.daily import latest_feature_rows
 from lendwise.operators import market as market_ops
 from lendwise.operators import model as model_ops
-from lendwise.plans.common import clean_bars, feature_table, output, write_parquet
+from lendwise.plans.common import (daily_cross_section, feature_table, market_statistics, output,
+                                   write_parquet)
 from lendwise.schemas import LABEL_COLUMN
 from lendwise.sources.csv_io import write_csv_table
 
@@ -71,7 +71,7 @@ def holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
 def predict_latest_rates(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's predicted borrow rate on the latest feature date."""
     model = saved_model(spark, root)
-    latest = latest_feature_rows(clean_bars(spark, root))
+    latest = daily_cross_section(spark, root)
     return model_ops.predict_rates(model, latest, out="PredictedBorrowRate").select(
         "Ticker", "Date", "PredictedBorrowRate")
 
@@ -122,13 +122,10 @@ def batch_allocation_run(spark: SparkSession, root: str) -> DataFrame:
     """Score the latest feature rows with the saved model, attach market
     statistics and allocate 1,000,000 shares; writes predictions and allocations."""
     model = saved_model(spark, root)
-    bars = clean_bars(spark, root)
-    latest = latest_feature_rows(bars)
+    latest = daily_cross_section(spark, root)
     preds = model_ops.predict_rates(model, latest, out="PredictedBorrowRate").select(
         "Ticker", "PredictedBorrowRate")
-    stats = market_ops.last_close(bars).join(market_ops.avg_daily_volume(bars), "Ticker") \
-                      .select("Ticker", "LastClose", "AvgDailyVolume")
-    enriched = write_parquet(market_ops.attach_market_stats(preds, stats),
+    enriched = write_parquet(market_ops.attach_market_stats(preds, market_statistics(spark, root)),
                              output(spark, root, "predictions"))
     allocation = alloc_ops.allocate_single_book(enriched).select(
         "Ticker", "PredictedBorrowRate", "AllocationShares")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lendwise import schemas
 from lendwise.functions.ordering import global_positions
 from lendwise.operators import features as feature_ops
-from lendwise.operators.daily import latest_feature_rows
 from lendwise.operators import market as market_ops
 from lendwise.operators import model as model_ops
 from lendwise.operators import panel as panel_ops
-from lendwise.plans.common import (aligned_panel, clean_bars, feature_table, output, rate_panel,
+from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, daily_cross_section,
+                                   feature_table, market_statistics, output, rate_panel,
                                    wide_rate_panel)
 from lendwise.sources.csv_io import read_csv_table, write_csv_table
 
@@ -102,12 +102,12 @@ def latest_cross_section(spark: SparkSession, root: str) -> DataFrame:
 
 def last_close(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's clean close on the final market date."""
-    return market_ops.last_close(clean_bars(spark, root))
+    return market_ops.last_close(clean_bars(spark, root), keys=bar_keys(spark, root))
 
 
 def avg_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """Mean known volume over the 20 latest market dates per ticker."""
-    return market_ops.avg_daily_volume(clean_bars(spark, root))
+    return market_ops.avg_daily_volume(clean_bars(spark, root), keys=bar_keys(spark, root))
 
 
 def stand_in_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -116,16 +116,14 @@ def stand_in_predictions(spark: SparkSession, root: str) -> DataFrame:
     The cross-section is computed from the last market dates only (see
     :mod:`lendwise.operators.daily`); it equals the full feature table's.
     """
-    latest = latest_feature_rows(clean_bars(spark, root))
+    latest = daily_cross_section(spark, root)
     return latest.select("Ticker", F.col("SyntheticBorrowRate").alias("PredictedBorrowRate"))
 
 
 def attach_market_stats(spark: SparkSession, root: str) -> DataFrame:
     """Stand-in predictions with last close and average daily volume attached."""
-    bars = clean_bars(spark, root)
-    stats = market_ops.last_close(bars).join(market_ops.avg_daily_volume(bars), "Ticker") \
-                      .select("Ticker", "LastClose", "AvgDailyVolume")
-    return market_ops.attach_market_stats(stand_in_predictions(spark, root), stats)
+    return market_ops.attach_market_stats(stand_in_predictions(spark, root),
+                                          market_statistics(spark, root))
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -67,14 +67,14 @@ def merge_forecasts(batch: DataFrame, books: DataFrame, target: BookStore) -> No
     spark = batch.sparkSession
     checkpoint_root(spark)
     fields = schemas.RATE_FORECASTS.fieldNames()
-    incoming = (alloc_ops.unique_forecasts(batch.select(*fields))
+    incoming = (alloc_ops.unique_forecasts(batch, fields)
                 .withColumn(store.BUCKET, store.bucket_of("book_id"))
                 .checkpoint(eager=True))
     buckets = store.touched_buckets(incoming)
     if not buckets:
         return
     stored = store.bucket_rows(spark, target.forecasts, schemas.RATE_FORECASTS, buckets)
-    merged = alloc_ops.unique_forecasts(stored.unionByName(incoming))
+    merged = alloc_ops.unique_forecasts(stored.unionByName(incoming), [*fields, store.BUCKET])
     store.replace_buckets(merged, target.forecasts)
 
     current = store.bucket_rows(spark, target.forecasts, schemas.RATE_FORECASTS, buckets) \
