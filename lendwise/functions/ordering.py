@@ -1,12 +1,19 @@
-"""Positions in a total order without funnelling a table through one task.
+"""Positions and running sums in a total order without funnelling rows through one task.
 
-A window with no partition runs in a single task. Instead the rows are
-range-partitioned on the order keys and sorted within each partition; a row's
-position is the number of rows in earlier partitions (one small aggregate with
-one row per partition, broadcast back) plus its offset inside its partition.
+A window with no partition, or with one huge partition, runs in a single
+task. Instead the rows are range-partitioned on the (group, order) keys, which
+splits even a very large group over many tasks, and materialised once with a
+checkpoint so every later step sees the same partitioning. Then:
 
-The order keys must be unique, which makes the positions deterministic under
-task retries.
+* a row's position is the number of rows in earlier range partitions (one
+  small aggregate with a row per partition) plus its offset inside its
+  partition;
+* a running sum is the total of the group's earlier range partitions plus a
+  running sum inside the (partition, group) block, a window whose partitions
+  are at most one range partition in size.
+
+The order keys must be unique within a group, which makes the results
+deterministic under task retries.
 """
 
 from __future__ import annotations
@@ -17,24 +24,62 @@ from pyspark.sql import functions as F
 from lendwise.config import checkpoint_root
 
 
-def global_positions(df: DataFrame, order_cols, name: str, start: int = 1,
-                     num_partitions: int | None = None) -> DataFrame:
-    """Add column ``name``: the row's position in ``order_cols`` order, from ``start``."""
+def _ranged(df: DataFrame, keys, num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = list(order_cols)
-    ranged = (df.repartitionByRange(n, *order_cols)
-                .sortWithinPartitions(*order_cols)
+    ranged = (df.repartitionByRange(n, *keys)
+                .sortWithinPartitions(*keys)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_in_part", F.monotonically_increasing_id()
                             - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    # Materialise the partitioned rows once, so both the partition sizes and
-    # the positions come from the same partitioning.
-    ranged = ranged.checkpoint(eager=True)
+    # Materialise the partitioned rows once, so the per-partition figures and
+    # the rows they are joined back to come from the same partitioning.
+    return ranged.checkpoint(eager=True)
+
+
+def global_positions(df: DataFrame, order_cols, name: str, start: int = 1,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Add column ``name``: the row's position in ``order_cols`` order, from ``start``."""
+    ranged = _ranged(df, list(order_cols), num_partitions)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One row per range partition: a bounded broadcast.
     return (ranged.join(F.broadcast(offsets), "_part")
                   .withColumn(name, F.col("_offset") + F.col("_in_part") + F.lit(start))
                   .drop("_part", "_in_part", "_offset"))
+
+
+def group_positions(df: DataFrame, group_cols, order_cols, name: str, start: int = 1,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: position within each group in ``order_cols`` order, from ``start``,
+    without gaps (a ``row_number`` that also works for very large groups)."""
+    group_cols = list(group_cols)
+    positioned = global_positions(df, [*group_cols, *order_cols], "_pos", 0, num_partitions)
+    if not group_cols:
+        return positioned.withColumn(name, F.col("_pos") + F.lit(start)).drop("_pos")
+    first = positioned.groupBy(*group_cols).agg(F.min("_pos").alias("_first"))
+    return (positioned.join(first, group_cols)
+                      .withColumn(name, F.col("_pos") - F.col("_first") + F.lit(start))
+                      .drop("_pos", "_first"))
+
+
+def running_sum_before(df: DataFrame, group_cols, order_cols, value: str, name: str,
+                       num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's earlier rows in
+    ``order_cols`` order (0 for the first row; NULL values count as 0)."""
+    group_cols = list(group_cols)
+    ranged = _ranged(df, [*group_cols, *order_cols], num_partitions)
+    block = ["_part", *group_cols]
+    totals = ranged.groupBy(*block).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_t"))
+    earlier = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy("_part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*block, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_offset"))
+    if not group_cols:
+        offsets = F.broadcast(offsets)  # one row per range partition
+    inside = Window.partitionBy(*block).orderBy("_in_part") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(offsets, block)
+                  .withColumn(name, F.col("_offset") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
+                  .drop("_part", "_in_part", "_offset"))

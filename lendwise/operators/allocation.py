@@ -4,11 +4,10 @@ The allocation maximises ``sum(rate * shares)`` subject to
 ``0 <= shares <= cap`` per ticker and ``sum(shares) <= total``. With unit
 weights this is a continuous knapsack, for which filling tickers in descending
 rate order is exactly optimal (Dantzig 1957); integer caps and budget give
-integer shares, so no solver is needed. On Spark the fill is one window: a
-running sum of the caps of higher-ranked tickers, partitioned by book.
-
-A valid book names each ticker at most once, so a window partition is bounded
-by the ticker universe, not by the size of the forecast table.
+integer shares, so no solver is needed. On Spark the fill is a running sum of
+the caps of higher-ranked tickers per book, computed as a distributed prefix
+sum (see :mod:`lendwise.functions.ordering`), so neither a large book nor a
+whole cross-section allocated as one book is funnelled through one task.
 
 Conventions: ties in rate go to the smaller ticker; NULL, NaN, zero and
 negative rates get nothing; the budget may go unspent when caps are small.
@@ -16,11 +15,11 @@ negative rates get nothing; the budget may go unspent when caps are small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions.numeric import col_of, is_missing, nan_to_null, reasons
-from lendwise.functions.ordering import global_positions
+from lendwise.functions.ordering import group_positions, running_sum_before
 
 DEFAULT_TOTAL = 1_000_000
 DEFAULT_CAP_FRACTION = 0.2
@@ -53,24 +52,26 @@ def fill_by_rate(df: DataFrame, by=(), ticker: str = "ticker", rate: str = "rate
 
     Rows in descending ``rate`` (ties by ``ticker``) receive
     ``min(cap, total - shares given before)``, never below 0; rows whose rate
-    is NULL, NaN or not positive receive 0 and take no budget.
+    is NULL, NaN or not positive receive 0 and take no budget. "Given before"
+    is a running sum of the caps of higher-ranked rows, computed with a
+    range-partitioned prefix sum so that even one very large book (or a
+    whole day's cross-section as one book) is spread over many tasks.
     """
-    r = nan_to_null(rate)
-    ub = F.when(r > 0, F.col(cap)).otherwise(F.lit(0))
-    order = [F.desc_nulls_last(r), F.asc(ticker)]
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    before = F.coalesce(F.sum(ub).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    total_col = col_of(total) if not isinstance(total, (int, float)) else F.lit(total)
-    shares = F.greatest(F.lit(0), F.least(ub, total_col - before)).cast("bigint")
-    return df.withColumn(out, shares)
+    total_col = F.lit(total) if isinstance(total, (int, float)) else col_of(total)
+    staged = (df.withColumn("_r", nan_to_null(rate))
+                .withColumn("_ub", F.when(F.col("_r") > 0, F.col(cap)).otherwise(F.lit(0)))
+                .withColumn("_total", total_col))
+    order = [F.col("_r").desc_nulls_last(), F.col(ticker).asc()]
+    with_before = running_sum_before(staged, by, order, "_ub", "_before")
+    shares = F.greatest(F.lit(0), F.least(F.col("_ub"), F.col("_total") - F.col("_before")))
+    return with_before.withColumn(out, shares.cast("bigint")).drop("_r", "_ub", "_total", "_before")
 
 
 def rank_by_shares(df: DataFrame, by=(), ticker: str = "ticker", shares: str = "shares",
                    out: str = "alloc_rank") -> DataFrame:
     """Add ``out``: position by shares descending, then ticker, from 1, per book."""
-    order = [F.desc(shares), F.asc(ticker)]
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    return df.withColumn(out, F.row_number().over(w))
+    ranked = group_positions(df, by, [F.col(shares).desc(), F.col(ticker).asc()], out, start=1)
+    return ranked.withColumn(out, F.col(out).cast("int"))
 
 
 # Forecast columns the allocation reads.
@@ -207,19 +208,14 @@ def rank_book_forecasts(forecasts: DataFrame) -> DataFrame:
     """Rank each book_id's forecasts by rate (highest first, NULL/NaN last),
     then ticker, then forecast_id, from 1 without gaps.
 
-    Any book_id is ranked, valid or not, so one book may be very large. The
-    ranks therefore come from a range-partitioned global order (which splits a
-    hot book over many tasks) minus each book's first position.
+    Any book_id is ranked, valid or not, so one book may be very large; the
+    ranks come from a range-partitioned order that splits it over many tasks.
     """
     fc = unique_forecasts(forecasts).withColumn("_rate", nan_to_null("predicted_rate"))
-    order = [F.col("book_id").asc(), F.col("_rate").desc_nulls_last(),
-             F.col("ticker").asc(), F.col("forecast_id").asc()]
-    positioned = global_positions(fc, order, "_pos", start=0)
-    first = positioned.groupBy("book_id").agg(F.min("_pos").alias("_first"))
-    return (positioned.join(first, "book_id")
-                      .select("forecast_id", "book_id", "ticker",
-                              F.col("_rate").alias("predicted_rate"),
-                              (F.col("_pos") - F.col("_first") + 1).cast("int").alias("rate_rank")))
+    order = [F.col("_rate").desc_nulls_last(), F.col("ticker").asc(), F.col("forecast_id").asc()]
+    ranked = group_positions(fc, ["book_id"], order, "rate_rank", start=1)
+    return ranked.select("forecast_id", "book_id", "ticker", F.col("_rate").alias("predicted_rate"),
+                         F.col("rate_rank").cast("int").alias("rate_rank"))
 
 
 def allocate_single_book(predictions: DataFrame, total: int = DEFAULT_TOTAL,
@@ -230,8 +226,8 @@ def allocate_single_book(predictions: DataFrame, total: int = DEFAULT_TOTAL,
     AvgDailyVolume) as one book per ``by`` group; adds ``AllocationShares``.
 
     cap = min(floor(cap_fraction * total), floor(liquidity_fraction * volume)),
-    with a NULL or NaN volume giving cap 0. Without ``by`` the rows form one
-    book: the window then runs in one task over one row per ticker.
+    with a NULL or NaN volume giving cap 0. Without ``by`` all rows form one
+    book.
     """
     if total < 0 or cap_fraction < 0 or liquidity_fraction < 0:
         raise ValueError("total and fractions must not be negative")

@@ -114,30 +114,24 @@ def restate_rates(spark: SparkSession, target: FeedStore, buckets: list[int], al
                           whole=fresh)
 
 
-def daily_allocation(bars: DataFrame, model=None, total: int = alloc_ops.DEFAULT_TOTAL) -> tuple[DataFrame, DataFrame]:
-    """Predictions (with LastClose, AvgDailyVolume) and the single-book allocation
-    for the latest market date of ``bars``. Without a model the latest rate
-    stands in for the forecast."""
+def daily_predictions(bars: DataFrame, model=None) -> DataFrame:
+    """Predictions with LastClose and AvgDailyVolume for the latest market date
+    of ``bars``. Without a model the latest rate stands in for the forecast."""
     latest = latest_feature_rows(bars)
     if model is None:
         preds = latest.select("Ticker", F.col("SyntheticBorrowRate").alias("PredictedBorrowRate"))
     else:
         preds = model_ops.predict_rates(model, latest, out="PredictedBorrowRate") \
                          .select("Ticker", "PredictedBorrowRate")
-    stats = market_ops.last_close(bars).join(market_ops.avg_daily_volume(bars), "Ticker") \
-                      .select("Ticker", "LastClose", "AvgDailyVolume")
-    enriched = market_ops.attach_market_stats(preds, stats)
-    allocation = alloc_ops.allocate_single_book(enriched, total=total).select(
-        "Ticker", "PredictedBorrowRate", "AllocationShares")
-    return enriched, allocation
+    return market_ops.attach_market_stats(preds, market_ops.market_stats(bars))
 
 
-def refresh_allocation(spark: SparkSession, target: FeedStore, model=None) -> None:
+def refresh_allocation(spark: SparkSession, target: FeedStore, model=None,
+                       total: int = alloc_ops.DEFAULT_TOTAL) -> None:
     """Replace the predictions and allocation tables from the stored clean bars."""
-    enriched, _ = daily_allocation(target.clean_bars(spark), model)
-    enriched = enriched.checkpoint(eager=True)
+    enriched = daily_predictions(target.clean_bars(spark), model).checkpoint(eager=True)
     enriched.write.mode("overwrite").parquet(target.predictions)
-    allocation = alloc_ops.allocate_single_book(enriched).select(
+    allocation = alloc_ops.allocate_single_book(enriched, total=total).select(
         "Ticker", "PredictedBorrowRate", "AllocationShares")
     allocation.write.mode("overwrite").parquet(target.allocation)
 
@@ -156,8 +150,8 @@ def start_feed_stream(spark: SparkSession, source: str, target: FeedStore, check
                       max_files_per_trigger: int | None = None):
     """Start the feed stream: merge bars, and optionally restate rates and the allocation.
 
-    With ``processing_time`` (for example ``"15 seconds"``; 5 to 60 seconds
-    suits a desk) the query keeps running; without it, it processes what has
+    With ``processing_time`` (for example ``"15 seconds"``) the query keeps
+    running; without it, it processes what has
     arrived and stops. The checkpoint makes restarts resume exactly where the
     last committed batch ended.
     """
@@ -175,3 +169,16 @@ def start_feed_stream(spark: SparkSession, source: str, target: FeedStore, check
     writer = writer.trigger(processingTime=processing_time) if processing_time \
         else writer.trigger(availableNow=True)
     return writer.start()
+
+
+DEFAULT_REFRESH_SECONDS = 15
+
+
+def start_allocation_refresh(spark: SparkSession, source: str, target: FeedStore, checkpoint: str,
+                             model=None, refresh_seconds: int = DEFAULT_REFRESH_SECONDS):
+    """Keep predictions and the daily allocation current, re-scoring every
+    ``refresh_seconds`` (5 to 60) as new bar files land at ``source``."""
+    if not 5 <= refresh_seconds <= 60:
+        raise ValueError("refresh_seconds must be between 5 and 60")
+    return start_feed_stream(spark, source, target, checkpoint, allocate=True, model=model,
+                             processing_time=f"{refresh_seconds} seconds")
