@@ -190,6 +190,35 @@ def expected_book_pnl(detail: DataFrame) -> DataFrame:
                   .select("book_id", "expected_pnl", "shares_used", "unused", "n_funded"))
 
 
+def liquidity_shortfall(detail: DataFrame, books: DataFrame) -> DataFrame:
+    """Per desk and business date: what liquidity caps cost the valid books.
+
+    A row is liquidity-bound when its rate is positive, it got its full cap and
+    the liquidity cap is below the per-ticker cap. ``shortfall_shares`` sums
+    ``ticker_cap - cap`` over those rows (capacity the per-ticker limit alone
+    would have allowed), ``foregone_income_bound`` the same shares times the
+    rate (an upper bound on the income lost), and ``unused_shares`` the
+    inventory left unallocated.
+    """
+    bound = binding_limits(detail).select("book_id", "ticker", "bound_by")
+    rows = detail.join(bound, ["book_id", "ticker"])
+    liquid = F.col("bound_by") == "liquidity"
+    lost = F.when(liquid, F.col("ticker_cap") - F.col("cap")).otherwise(F.lit(0))
+    per_book = (rows.groupBy("book_id")
+                    .agg(F.count(F.when(liquid, True)).alias("liquidity_bound"),
+                         F.sum(lost).alias("shortfall_shares"),
+                         F.sum(F.when(liquid, (F.col("ticker_cap") - F.col("cap")) * F.col("rate"))
+                               .otherwise(F.lit(0.0))).alias("foregone_income_bound"),
+                         F.greatest(F.first("total_inventory") - F.sum("shares"), F.lit(0)).alias("unused")))
+    joined = per_book.join(books.select("book_id", "desk", "as_of"), "book_id")
+    return (joined.groupBy("desk", "as_of")
+                  .agg(F.count(F.lit(1)).alias("books"),
+                       F.sum("liquidity_bound").alias("liquidity_bound"),
+                       F.sum("shortfall_shares").cast("bigint").alias("shortfall_shares"),
+                       F.sum("unused").cast("bigint").alias("unused_shares"),
+                       F.sum("foregone_income_bound").alias("foregone_income_bound")))
+
+
 def desk_summary(pnl: DataFrame, books: DataFrame) -> DataFrame:
     """Roll book results up by (desk, as_of), by desk and in total."""
     joined = pnl.join(books.select("book_id", "desk", "as_of"), "book_id")

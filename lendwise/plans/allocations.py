@@ -107,6 +107,12 @@ def desk_allocation_summary(spark: SparkSession, root: str) -> DataFrame:
     return alloc_ops.desk_summary(pnl, books)
 
 
+def liquidity_shortfall_by_desk(spark: SparkSession, root: str) -> DataFrame:
+    """Per desk and date: shares and income that liquidity caps kept the valid books from placing."""
+    books, forecasts = _books(spark, root)
+    return alloc_ops.liquidity_shortfall(alloc_ops.allocation_detail(books, forecasts), books)
+
+
 def rank_book_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Each book's forecasts ranked by predicted rate, highest first."""
     _, forecasts = _books(spark, root)
