@@ -29,10 +29,13 @@ TRAIN_FRACTION = 0.8
 
 
 def rate_window_features(rates: DataFrame) -> DataFrame:
-    """Every panel row with its lags, rolling volatility and momentum, plus ``complete``."""
+    """Every panel row with its lags, rolling volatility and momentum, plus ``complete``.
+
+    Other columns of ``rates`` are carried along unchanged.
+    """
     rate = F.col(LABEL_COLUMN)
     out = rates.select(
-        "Date", "Ticker", LABEL_COLUMN,
+        "*",
         F.lag(rate, 1).over(rate_order()).alias("RateLag1"),
         F.lag(rate, 3).over(rate_order()).alias("RateLag3"),
         F.lag(rate, 5).over(rate_order()).alias("RateLag5"),

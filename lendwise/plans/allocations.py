@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import market as market_ops
-from lendwise.operators.panel import ticker_order
-from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, feature_table, output,
-                                   wide_rate_panel, write_parquet)
+from lendwise.operators.panel import ticker_order, with_synthetic_rate
+from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, output, wide_rate_panel,
+                                   write_parquet)
 from lendwise.plans.rates import stand_in_predictions
 from lendwise.sources import tables
 from lendwise.sources.csv_io import write_csv_table
@@ -48,16 +48,17 @@ def allocation_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The stand-in allocation recomputed as of every historical market date.
 
     Only data up to each date is used: the 20-date average volume is a
-    trailing window over the aligned calendar, and each date's cross-section
-    is allocated as its own book (partitioned by date, bounded by tickers).
+    trailing window over the aligned calendar, computed in the same per-ticker
+    pass as the rates and features (no join), and each date's cross-section is
+    allocated as its own book.
     """
-    panel = aligned_panel(spark, root)
     trailing = ticker_order().rowsBetween(-(market_ops.ADV_WINDOW - 1), 0)
-    adv = panel.select(F.col("ticker").alias("Ticker"), F.col("bar_date").alias("Date"),
-                       F.avg("volume").over(trailing).alias("AvgDailyVolume"))
-    feats = feature_table(spark, root).select(
-        "Date", "Ticker", F.col("SyntheticBorrowRate").alias("PredictedBorrowRate"))
-    preds = feats.join(adv, ["Ticker", "Date"], "left")
+    rated = (with_synthetic_rate(aligned_panel(spark, root))
+             .withColumn("AvgDailyVolume", F.avg("volume").over(trailing))
+             .select(F.col("bar_date").alias("Date"), F.col("ticker").alias("Ticker"),
+                     F.col("rate").alias("SyntheticBorrowRate"), "AvgDailyVolume"))
+    preds = feature_ops.rate_features(rated).select(
+        "Date", "Ticker", F.col("SyntheticBorrowRate").alias("PredictedBorrowRate"), "AvgDailyVolume")
     shares = alloc_ops.allocate_single_book(preds, by=("Date",))
     return shares.select(F.col("Date").alias("as_of"), "Ticker", "PredictedBorrowRate",
                          "AvgDailyVolume", "AllocationShares")
