@@ -2,22 +2,21 @@
 
 The feed delivers exact replays, late first deliveries and corrections. Clean
 bars keep one winning record per (ticker, bar_date): highest revision, then
-latest ``received_at``, then highest ``record_id``. The winner is picked with a
-hash aggregate (``max_by`` over a struct key), which combines map-side before
-the shuffle, so the result does not depend on arrival order or on how records
-are split into batches.
+latest ``received_at``, then highest ``record_id``. The winner is picked with
+``max_by`` over a struct key, a deterministic aggregate, so the result does not
+depend on arrival order or on how records are split into batches. The jobs
+shuffle the feed once by ticker before this step, and every per-ticker step
+after it (calendar, windows) reuses that partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions.numeric import positive_or_null, reasons
 
 BAR_KEY = ("ticker", "bar_date")
-BAR_FIELDS = ("ticker", "bar_date", "open", "high", "low", "close", "volume",
-              "revision", "record_id")
 # Records are compared by this key; the greatest one wins its (ticker, bar_date).
 WIN_ORDER = ("revision", "received_at", "record_id")
 
@@ -28,12 +27,16 @@ def winning_records(feed: DataFrame) -> DataFrame:
     Exact replays share a ``record_id`` and are identical, so they collapse
     into the same winner. All raw columns are kept, ``received_at`` included.
     """
-    fields = [c for c in feed.columns]
+    fields = list(feed.columns)
+    payload = [c for c in fields if c not in BAR_KEY]
     order = F.struct(*[F.col(c) for c in WIN_ORDER])
-    record = F.struct(*[F.col(c) for c in fields])
-    return (feed.groupBy(*BAR_KEY)
-                .agg(F.max_by(record, order).alias("_w"))
-                .select(*[F.col("_w")[c].alias(c) for c in fields]))
+    record = F.struct(*[F.col(c) for c in payload])
+    # The keys come from the grouping columns themselves, so the output keeps
+    # the input's partitioning by ticker for the per-ticker steps downstream.
+    winners = (feed.groupBy(*BAR_KEY)
+                   .agg(F.max_by(record, order).alias("_w"))
+                   .select(*BAR_KEY, *[F.col("_w")[c].alias(c) for c in payload]))
+    return winners.select(*fields)
 
 
 def clean_winners(winners: DataFrame) -> DataFrame:
@@ -156,8 +159,3 @@ def union_bar_sources(feed_bars: DataFrame, wide_bars: DataFrame) -> DataFrame:
     wide_long = wide_bars.select(F.lit("wide").alias("source"), "Ticker", "Date", "Close", "Volume")
     return feed_long.unionByName(wide_long)
 
-
-def rank_in_order(df: DataFrame, name: str, partition_by, order_by) -> DataFrame:
-    """Gap-free ``row_number`` within groups (groups must be bounded in size)."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w))
