@@ -27,8 +27,11 @@ from lendwise.config import checkpoint_root
 def _ranged(df: DataFrame, keys, num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *keys)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # to the data; the checkpoint below fixes whatever partitioning it picks.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions \
+        else df.repartitionByRange(*keys)
+    ranged = (ranged
                 .sortWithinPartitions(*keys)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_in_part", F.monotonically_increasing_id()
