@@ -46,9 +46,12 @@ def train_borrow_rate_model(spark: SparkSession, root: str) -> DataFrame:
     not forecasting skill; see :func:`next_day_rate_model`.
     """
     split = _split_features(spark, root)
-    model = model_ops.train_rate_model(split.where(F.col("split") == "train"))
-    model_ops.save_model(model, model_path(spark, root))
-    return write_parquet(_metrics_row(model, split), output(spark, root, "model_metrics"))
+    try:
+        model = model_ops.train_rate_model(split.where(F.col("split") == "train"))
+        model_ops.save_model(model, model_path(spark, root))
+        return write_parquet(_metrics_row(model, split), output(spark, root, "model_metrics"))
+    finally:
+        split.unpersist()
 
 
 def saved_model(spark: SparkSession, root: str) -> PipelineModel:
@@ -98,9 +101,12 @@ def next_day_rate_model(spark: SparkSession, root: str) -> DataFrame:
     features, trained and tested on a chronological split; the model is saved."""
     labelled = feature_ops.chronological_split(feature_ops.next_day_labels(feature_table(spark, root)))
     labelled = labelled.persist()
-    model = model_ops.train_rate_model(labelled.where(F.col("split") == "train"))
-    model_ops.save_model(model, model_path(spark, root, "next_day_rate_model"))
-    return _metrics_row(model, labelled)
+    try:
+        model = model_ops.train_rate_model(labelled.where(F.col("split") == "train"))
+        model_ops.save_model(model, model_path(spark, root, "next_day_rate_model"))
+        return write_parquet(_metrics_row(model, labelled), output(spark, root, "next_day_model_metrics"))
+    finally:
+        labelled.unpersist()
 
 
 def rate_model_vs_baselines(spark: SparkSession, root: str) -> DataFrame:
