@@ -74,6 +74,26 @@ def rank_by_shares(df: DataFrame, by=(), ticker: str = "ticker", shares: str = "
     return ranked.withColumn(out, F.col(out).cast("int"))
 
 
+def rank_predictions(predictions: DataFrame, by=(), ticker: str = "Ticker",
+                     rate: str = "PredictedBorrowRate", out: str = "rate_rank") -> DataFrame:
+    """Add ``out``: position by predicted rate (highest first, NULL/NaN last),
+    then ticker, from 1, within each ``by`` group."""
+    staged = predictions.withColumn("_rate", nan_to_null(rate))
+    ranked = group_positions(staged, by, [F.col("_rate").desc_nulls_last(), F.col(ticker).asc()],
+                             out, start=1)
+    return ranked.withColumn(out, F.col(out).cast("int")).drop("_rate")
+
+
+def expected_pnl(allocations: DataFrame, by=(), rate: str = "PredictedBorrowRate",
+                 shares: str = "AllocationShares") -> DataFrame:
+    """The allocation objective per ``by`` group: the sum of rate times shares
+    over funded rows (price plays no part)."""
+    funded = F.col(shares) > 0
+    return allocations.groupBy(*by).agg(
+        F.sum(F.when(funded, nan_to_null(rate) * F.col(shares)).otherwise(F.lit(0.0))).alias("expected_pnl"),
+        F.sum(shares).alias("shares_used"))
+
+
 # Forecast columns the allocation reads.
 FORECAST_FIELDS = ("forecast_id", "book_id", "ticker", "predicted_rate", "avg_daily_volume")
 

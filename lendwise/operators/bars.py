@@ -74,18 +74,22 @@ def bar_quarantine(feed: DataFrame) -> DataFrame:
     return quarantine_reasons(winning_records(feed))
 
 
-def read_market_bars(bars: DataFrame, tickers=None, period_months: int = 12) -> DataFrame:
+def read_market_bars(bars: DataFrame, tickers=None, period_months: int = 12,
+                     interval: str = "day") -> DataFrame:
     """Clean bars of ``tickers`` (exact match; default all) over the last
     ``period_months`` calendar months ending at their latest bar date.
 
     The end date is one small aggregate, used as a scalar subquery so the
-    filter stays a plain predicate on the scan side.
+    filter stays a plain predicate on the scan side. With ``interval`` 'week'
+    or 'month' the selected bars are resampled (see :func:`resample_bars`).
     """
     selected = bars if tickers is None else bars.where(F.col("ticker").isin(list(tickers)))
     end = selected.select(F.max("bar_date")).scalar()
-    return (selected.where((F.col("bar_date") > F.add_months(end, -period_months))
-                           & (F.col("bar_date") <= end))
-                    .select("ticker", "bar_date", "close", "volume"))
+    window = selected.where((F.col("bar_date") > F.add_months(end, -period_months))
+                            & (F.col("bar_date") <= end))
+    if interval != "day":
+        return resample_bars(window, interval)
+    return window.select("ticker", "bar_date", "close", "volume")
 
 
 def resample_bars(bars: DataFrame, interval: str = "month") -> DataFrame:

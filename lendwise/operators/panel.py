@@ -114,6 +114,16 @@ def synthetic_rate_panel(panel: DataFrame, seed: int = SEED) -> DataFrame:
         F.col("rate").alias("SyntheticBorrowRate"))
 
 
+def union_panels(*panels: DataFrame) -> DataFrame:
+    """Stack rate panels from separate feeds by column name, keeping every row."""
+    if not panels:
+        raise ValueError("at least one panel is needed")
+    out = panels[0]
+    for panel in panels[1:]:
+        out = out.unionByName(panel)
+    return out
+
+
 def top_rates_by_date(rates: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest rates of each date (ties broken by ticker).
 

@@ -128,3 +128,14 @@ def test_books_are_independent_and_invalid_books_are_rejected(spark):
     rows = {(r["book_id"], r["ticker"]): r["shares"]
             for r in alloc.allocate_lending_books(books, forecasts).collect()}
     assert rows == {(1, "A"): 50, (1, "B"): 50}
+
+
+def test_rank_predictions_and_objective(spark):
+    rows = [("A", 0.01, 1e7), ("B", None, 1e7), ("C", 0.03, 1e7), ("D", float("nan"), 1e7), ("E", 0.03, 1e7)]
+    preds = spark.createDataFrame(rows, PRED_SCHEMA)
+    ranks = {r["Ticker"]: r["rate_rank"] for r in alloc.rank_predictions(preds).collect()}
+    assert ranks == {"C": 1, "E": 2, "A": 3, "B": 4, "D": 5}
+    shares = alloc.allocate_single_book(preds)
+    pnl = alloc.expected_pnl(shares).first()
+    assert math.isclose(pnl["expected_pnl"], 0.03 * 200_000 * 2 + 0.01 * 200_000)
+    assert pnl["shares_used"] == 600_000
