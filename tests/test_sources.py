@@ -57,3 +57,21 @@ def test_csv_keeps_nulls_and_digits(spark):
     csv_io.write_csv_table(df, path)
     back = sorted(csv_io.read_csv_table(spark, path, schemas.CSV_BARS).collect())
     assert back == sorted(df.collect())
+
+
+def test_read_market_bars_selects_tickers_period_and_interval(spark):
+    from lendwise.operators import bars as bar_ops
+
+    rows = [("A", "2024-12-31", 1.0, 10), ("A", "2025-01-02", 2.0, 20), ("A", "2025-12-31", 3.0, None),
+            ("B", "2026-03-31", 4.0, 40), ("A", "2025-12-29", None, 5)]
+    bars = spark.createDataFrame(rows, "ticker string, d string, close double, volume long") \
+                .selectExpr("ticker", "cast(d as date) as bar_date", "close", "volume")
+    daily = sorted(r["bar_date"].isoformat() for r in bar_ops.read_market_bars(bars, tickers=["A"]).collect())
+    # 12 months before 2025-12-31 is 2024-12-31, which is excluded.
+    assert daily == ["2025-01-02", "2025-12-29", "2025-12-31"]
+    weekly = {r["period_start"].isoformat(): r for r in
+              bar_ops.read_market_bars(bars, tickers=["A"], interval="week").collect()}
+    assert set(weekly) == {"2024-12-30", "2025-12-29"}
+    last_week = weekly["2025-12-29"]
+    assert last_week["close"] == 3.0 and last_week["volume"] == 5 and last_week["n_bars"] == 2
+    assert bar_ops.read_market_bars(bars, tickers=["Z"]).count() == 0
