@@ -86,11 +86,11 @@ def upsert_rate_panel(spark: SparkSession, feed: DataFrame, base: str, cut_micro
     first = feed.where(arrived <= cut_micros)
     later = feed.where(arrived > cut_micros)
     # The first panel replaces whatever the store held; the later records merge.
-    feed_streams.merge_bar_records(first, target, 0, fresh=True)
-    feed_streams.restate_rates(spark, target, [], all_buckets=True, fresh=True)
-    buckets, grew = feed_streams.merge_bar_records(later, target, 1)
-    if buckets or grew:
-        feed_streams.restate_rates(spark, target, buckets, all_buckets=grew)
+    feed_streams.restate_rates(spark, target, feed_streams.merge_bar_records(first, target, 0, fresh=True),
+                               fresh=True)
+    change = feed_streams.merge_bar_records(later, target, 1)
+    if change.buckets:
+        feed_streams.restate_rates(spark, target, change)
     return target.rate_panel(spark)
 
 

@@ -3,14 +3,15 @@
 Each micro-batch merges its records into the stored winning records by
 (ticker, bar_date) under the revision rule, so replays change nothing and late
 records or corrections land wherever they belong. Storage is bucketed by
-ticker; a batch rewrites only the buckets of the tickers it touched. Rates
-depend only on a ticker's own bars and the market dates, so the panel is
-restated for the touched buckets, or for all of them when the calendar grew.
+ticker; a batch rewrites only the buckets of the tickers it touched. The rate
+panel is stored by Date; a batch restates only the dates from its earliest bar
+on (see :func:`restate_rates`).
 """
 
 from __future__ import annotations
 
 import posixpath
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,22 @@ from lendwise.operators.daily import latest_feature_rows
 from lendwise.streaming import store
 
 CALENDAR_SCHEMA = T.StructType([T.StructField("bar_date", T.DateType())])
+TICKER_SCHEMA = T.StructType([T.StructField("ticker", T.StringType())])
+RATES_BY_DATE = T.StructType([T.StructField("Ticker", T.StringType()),
+                              T.StructField("SyntheticBorrowRate", T.DoubleType()),
+                              T.StructField("Date", T.DateType())])
+# Market dates before the earliest changed bar that a restatement re-reads; the
+# rates from that bar on depend only on these closes and one earlier close.
+RESTATE_LOOKBACK = 20
+
+
+class MergeResult(NamedTuple):
+    """What a merged batch touched: ticker buckets, whether the calendar grew,
+    the earliest bar date it delivered and its distinct tickers."""
+    buckets: list
+    grew: bool
+    earliest: object
+    tickers: DataFrame | None
 
 
 class FeedStore:
@@ -37,7 +54,8 @@ class FeedStore:
         self.winners = posixpath.join(self.base, "bar_winners")
         self.calendar = posixpath.join(self.base, "calendar")
         self.quarantine_log = posixpath.join(self.base, "bar_quarantine_log")
-        self.rates = posixpath.join(self.base, "rate_panel")
+        self.rates = posixpath.join(self.base, "rate_panel_by_date")
+        self.tickers = posixpath.join(self.base, "tickers")
         self.predictions = posixpath.join(self.base, "predictions")
         self.allocation = posixpath.join(self.base, "allocation")
 
@@ -52,7 +70,17 @@ class FeedStore:
         return bar_ops.quarantine_reasons(winners)
 
     def rate_panel(self, spark: SparkSession) -> DataFrame:
-        return store.read_store(spark, self.rates, schemas.RATE_PANEL).drop(store.BUCKET)
+        """The stored rate panel (partitioned by Date)."""
+        if not store.path_exists(spark, self.rates):
+            return spark.createDataFrame([], schemas.RATE_PANEL)
+        return spark.read.schema(RATES_BY_DATE).parquet(self.rates) \
+                    .select("Date", "Ticker", "SyntheticBorrowRate")
+
+    def known_tickers(self, spark: SparkSession) -> DataFrame:
+        """Tickers the rate panel already holds rows for (one row per ticker)."""
+        if not store.path_exists(spark, self.tickers):
+            return spark.createDataFrame([], TICKER_SCHEMA)
+        return spark.read.schema(TICKER_SCHEMA).parquet(self.tickers)
 
     def market_dates(self, spark: SparkSession) -> DataFrame:
         if not store.path_exists(spark, self.calendar):
@@ -61,10 +89,9 @@ class FeedStore:
 
 
 def merge_bar_records(records: DataFrame, target: FeedStore, batch_id: int,
-                      fresh: bool = False) -> tuple[list[int], bool]:
+                      fresh: bool = False) -> MergeResult:
     """Merge raw feed records into the stored winners.
 
-    Returns the touched ticker buckets and whether the market calendar grew.
     Rerunning the same batch leaves every table as it was after the first run.
     With ``fresh`` the records replace the stored tables instead.
     """
@@ -78,7 +105,7 @@ def merge_bar_records(records: DataFrame, target: FeedStore, batch_id: int,
     if fresh:
         store.replace_buckets(incoming, target.winners, whole=True)
     elif not buckets:
-        return [], False
+        return MergeResult([], False, None, None)
     else:
         stored = store.bucket_rows(spark, target.winners, schemas.BAR_FEED, buckets)
         merged = bar_ops.winning_records(
@@ -98,20 +125,82 @@ def merge_bar_records(records: DataFrame, target: FeedStore, batch_id: int,
     if grew or fresh:
         calendar = known.unionByName(new_dates).distinct().checkpoint(eager=True)
         calendar.write.mode("overwrite").parquet(target.calendar)
-    return buckets, grew
+    earliest = incoming.select(F.min("bar_date")).first()[0]
+    return MergeResult(buckets, grew, earliest, incoming.select("ticker").distinct())
 
 
-def restate_rates(spark: SparkSession, target: FeedStore, buckets: list[int], all_buckets: bool,
+def restate_rates(spark: SparkSession, target: FeedStore, change: MergeResult,
                   fresh: bool = False) -> None:
-    """Recompute the rate panel of the given ticker buckets (or of all) from stored bars."""
-    winners = store.read_store(spark, target.winners, schemas.BAR_FEED)
-    if not all_buckets:
-        winners = winners.where(F.col(store.BUCKET).isin(buckets))
-    bars = bar_ops.clean_winners(winners.drop(store.BUCKET))
+    """Bring the stored rate panel up to date with the stored clean bars.
+
+    Rates depend only on a ticker's own closes and the market dates, and a
+    rate looks back at most ten market dates plus the last known close. So a
+    batch whose earliest bar is on date d restates only the dates from d on,
+    computed from a short look-back window and one carried-forward close per
+    ticker, and replaces just those Date partitions. A ticker the panel has
+    never seen needs rows on every date, so it triggers a full rebuild.
+    Restating from the batch's own records (not from what changed) keeps a
+    retried batch exact.
+    """
+    if change.tickers is None and not fresh:
+        return
+    winners = store.read_store(spark, target.winners, schemas.BAR_FEED).drop(store.BUCKET)
+    bars = bar_ops.clean_winners(winners)
     dates = target.market_dates(spark).select(F.sort_array(F.collect_list("bar_date"))).scalar()
-    rates = panel_ops.synthetic_rate_panel(panel_ops.align_calendar(bars, dates))
-    store.replace_buckets(rates.withColumn(store.BUCKET, store.bucket_of("Ticker")), target.rates,
-                          whole=fresh)
+    known = target.known_tickers(spark)
+    unseen = change.tickers.join(known, "ticker", "left_anti").limit(1).count() > 0 \
+        if change.tickers is not None else True
+    if fresh or unseen or not store.path_exists(spark, target.rates):
+        rates = panel_ops.synthetic_rate_panel(panel_ops.align_calendar(bars, dates))
+        _write_rates(rates, target.rates, whole=True)
+    else:
+        all_tickers = known.unionByName(change.tickers).distinct()
+        panel = restatement_panel(bars, all_tickers, target.market_dates(spark), change.earliest)
+        rates = panel_ops.synthetic_rate_panel(panel).where(F.col("Date") >= F.lit(change.earliest))
+        _write_rates(rates, target.rates, whole=False)
+    seen = change.tickers if change.tickers is not None else bars.select("ticker")
+    tickers = known.unionByName(seen).distinct().checkpoint(eager=True)
+    tickers.write.mode("overwrite").parquet(target.tickers)
+
+
+def restatement_panel(bars: DataFrame, tickers: DataFrame, calendar: DataFrame, since,
+                      lookback: int = RESTATE_LOOKBACK) -> DataFrame:
+    """Aligned panel rows of every ticker on the dates from ``since`` on, plus
+    ``lookback`` earlier dates and a seed date holding each ticker's last
+    known close before them. ``calendar`` holds the market dates (bar_date)."""
+    before = (calendar.where(F.col("bar_date") < F.lit(since))
+                      .select(F.slice(F.sort_array(F.collect_list("bar_date"), asc=False), 1, lookback + 1)
+                               .alias("d"))
+                      .scalar())
+    n = F.size(before)
+    first = F.when(n == 0, F.lit(since)).otherwise(F.element_at(before, F.least(n, F.lit(lookback))))
+    seed_date = F.when(n > lookback, F.element_at(before, lookback + 1))
+    dates = (calendar.where(F.col("bar_date") >= F.coalesce(seed_date, first))
+                     .select(F.sort_array(F.collect_list("bar_date"))).scalar())
+    recent = bars.where(F.col("bar_date") >= first).select("ticker", "bar_date", "close", "volume")
+    seeds = (bars.where((F.col("bar_date") < first) & F.col("close").isNotNull())
+                 .groupBy("ticker")
+                 .agg(F.max_by("close", "bar_date").alias("close"))
+                 .select("ticker", seed_date.alias("bar_date"), "close",
+                         F.lit(None).cast("bigint").alias("volume"))
+                 .where(F.col("bar_date").isNotNull()))
+    maps = (recent.unionByName(seeds).groupBy("ticker")
+                  .agg(F.map_from_entries(F.collect_list(
+                      F.struct("bar_date", F.struct("close", "volume")))).alias("_bars")))
+    exploded = tickers.join(maps, "ticker", "left") \
+                      .select("ticker", F.explode(dates).alias("bar_date"), "_bars")
+    cell = F.col("_bars")[F.col("bar_date")]
+    return exploded.select("ticker", "bar_date", cell["close"].alias("close"),
+                           cell["volume"].alias("volume"), cell.isNotNull().alias("has_bar"))
+
+
+def _write_rates(rates: DataFrame, path: str, whole: bool) -> None:
+    """Write rates partitioned by Date, replacing all partitions or only those present."""
+    stable = rates.checkpoint(eager=True)
+    (stable.repartition("Date").write.mode("overwrite")
+           .option("partitionOverwriteMode", "static" if whole else "dynamic")
+           .partitionBy("Date")
+           .parquet(path))
 
 
 def daily_predictions(bars: DataFrame, model=None) -> DataFrame:
@@ -157,9 +246,9 @@ def start_feed_stream(spark: SparkSession, source: str, target: FeedStore, check
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        buckets, grew = merge_bar_records(batch, target, batch_id)
-        if rates and (buckets or grew):
-            restate_rates(session, target, buckets, all_buckets=grew)
+        change = merge_bar_records(batch, target, batch_id)
+        if rates and change.buckets:
+            restate_rates(session, target, change)
         if allocate:
             refresh_allocation(session, target, model)
 
