@@ -239,6 +239,25 @@ def liquidity_shortfall(detail: DataFrame, books: DataFrame) -> DataFrame:
                        F.sum("foregone_income_bound").alias("foregone_income_bound")))
 
 
+def forecast_staleness(books: DataFrame, forecasts: DataFrame, max_age_days: int = 1) -> DataFrame:
+    """Age of each forecast of an existing book at the book's business date.
+
+    age_days = as_of minus the UTC date the forecast was produced. status is
+    'after_as_of' when it was produced after the business date, 'stale' when
+    older than ``max_age_days``, else 'fresh'. Exact repeats count once.
+    """
+    fc = unique_forecasts(forecasts, ("forecast_id", "book_id", "ticker", "produced_at"))
+    produced_on = F.date_from_unix_date(F.floor(F.unix_seconds("produced_at") / F.lit(86400)).cast("int"))
+    rows = fc.join(books.select("book_id", "as_of"), "book_id") \
+             .withColumn("produced_on", produced_on) \
+             .withColumn("age_days", F.datediff("as_of", "produced_on"))
+    status = (F.when(F.col("age_days") < 0, "after_as_of")
+               .when(F.col("age_days") > max_age_days, "stale")
+               .otherwise("fresh"))
+    return rows.select("forecast_id", "book_id", "ticker", "produced_on", "as_of",
+                       F.col("age_days").cast("int").alias("age_days"), status.alias("status"))
+
+
 def desk_summary(pnl: DataFrame, books: DataFrame) -> DataFrame:
     """Roll book results up by (desk, as_of), by desk and in total."""
     joined = pnl.join(books.select("book_id", "desk", "as_of"), "book_id")

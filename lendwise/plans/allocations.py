@@ -114,6 +114,12 @@ def liquidity_shortfall_by_desk(spark: SparkSession, root: str) -> DataFrame:
     return alloc_ops.liquidity_shortfall(alloc_ops.allocation_detail(books, forecasts), books)
 
 
+def forecast_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Each forecast's age at its book's business date, flagging stale and post-dated ones."""
+    books, forecasts = _books(spark, root)
+    return alloc_ops.forecast_staleness(books, forecasts)
+
+
 def rank_book_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Each book's forecasts ranked by predicted rate, highest first."""
     _, forecasts = _books(spark, root)

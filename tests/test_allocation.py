@@ -139,3 +139,19 @@ def test_rank_predictions_and_objective(spark):
     pnl = alloc.expected_pnl(shares).first()
     assert math.isclose(pnl["expected_pnl"], 0.03 * 200_000 * 2 + 0.01 * 200_000)
     assert pnl["shares_used"] == 600_000
+
+
+def test_forecast_staleness_statuses(spark):
+    books = spark.createDataFrame([(1, "D1", "2025-01-10", 100, 0.5, 0.5)],
+                                  "book_id long, desk string, as_of string, total_inventory long, "
+                                  "cap_fraction double, liquidity_fraction double") \
+                 .selectExpr("book_id", "desk", "cast(as_of as date) as_of", "total_inventory",
+                             "cap_fraction", "liquidity_fraction", "current_timestamp() as created_at")
+    forecasts = spark.createDataFrame(
+        [(1, 1, "A", "2025-01-09 23:59:00"), (2, 1, "B", "2025-01-08 00:00:00"),
+         (3, 1, "C", "2025-01-11 00:00:01"), (4, 2, "D", "2025-01-10 00:00:00")],
+        "forecast_id long, book_id long, ticker string, produced string") \
+        .selectExpr("forecast_id", "book_id", "ticker", "0.01 as predicted_rate", "1.0 as last_close",
+                    "1000.0 as avg_daily_volume", "to_utc_timestamp(cast(produced as timestamp), 'UTC') as produced_at")
+    out = {r["forecast_id"]: (r["age_days"], r["status"]) for r in alloc.forecast_staleness(books, forecasts).collect()}
+    assert out == {1: (1, "fresh"), 2: (2, "stale"), 3: (-1, "after_as_of")}
