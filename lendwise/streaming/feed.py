@@ -147,7 +147,7 @@ def restate_rates(spark: SparkSession, target: FeedStore, change: MergeResult,
     winners = store.read_store(spark, target.winners, schemas.BAR_FEED).drop(store.BUCKET)
     bars = bar_ops.clean_winners(winners)
     dates = target.market_dates(spark).select(F.sort_array(F.collect_list("bar_date"))).scalar()
-    known = target.known_tickers(spark)
+    known = spark.createDataFrame([], TICKER_SCHEMA) if fresh else target.known_tickers(spark)
     unseen = change.tickers.join(known, "ticker", "left_anti").limit(1).count() > 0 \
         if change.tickers is not None else True
     if fresh or unseen or not store.path_exists(spark, target.rates):
