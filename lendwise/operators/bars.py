@@ -5,8 +5,9 @@ bars keep one winning record per (ticker, bar_date): highest revision, then
 latest ``received_at``, then highest ``record_id``. The winner is picked with
 ``max_by`` over a struct key, a deterministic aggregate, so the result does not
 depend on arrival order or on how records are split into batches. The jobs
-shuffle the feed once by ticker before this step, and every per-ticker step
-after it (calendar, windows) reuses that partitioning.
+collapse exact replays map-side, shuffle the distinct records by ticker before
+this step, and every per-ticker step after it (calendar, windows) reuses that
+partitioning.
 """
 
 from __future__ import annotations
@@ -125,16 +126,16 @@ def feed_arrival_audit(feed: DataFrame) -> DataFrame:
     """Per ticker: records, replays, distinct bars, corrections, late first
     deliveries and the longest delivery delay in days.
 
-    The feed is shuffled once, by ticker; the three aggregation levels below
-    (record, bar, ticker) all reuse that partitioning. A ticker's records are
-    bounded by its trading days, so the ticker key cannot grow hot.
+    Copies of a record are counted by a hash aggregate that combines
+    map-side, so a record replayed very many times never lands whole on one
+    task. The distinct records are then shuffled once by ticker, and the bar
+    and ticker levels reuse that partitioning; a ticker's distinct records
+    are bounded by its trading days.
     """
-    by_ticker = feed.select("ticker", "bar_date", "record_id", "revision", "received_at") \
-                    .repartition("ticker")
-    records = (by_ticker.groupBy("ticker", "bar_date", "record_id")
-                        .agg(F.count(F.lit(1)).alias("copies"),
-                             F.first("revision").alias("revision"),
-                             F.max(utc_date("received_at")).alias("received_on")))
+    records = (feed.groupBy("ticker", "bar_date", "record_id", "revision",
+                            utc_date("received_at").alias("received_on"))
+                   .agg(F.count(F.lit(1)).alias("copies"))
+                   .repartition("ticker"))
     late = F.col("received_on") > F.col("bar_date")
     per_bar = (records.groupBy("ticker", "bar_date")
                       .agg(F.sum("copies").alias("records"),

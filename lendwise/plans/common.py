@@ -19,13 +19,16 @@ from lendwise.sources.market_wide import wide_as_panel
 
 
 def feed_by_ticker(spark: SparkSession, root: str) -> DataFrame:
-    """The raw feed, shuffled once by ticker.
-
-    Every later step (winner per bar, per-ticker calendar, per-ticker
-    windows) is keyed by ticker, so this is the only exchange of the chain.
-    A ticker holds at most a handful of records per trading day.
+    """The distinct feed records, shuffled by ticker.
+
+    Exact replays are collapsed first by a hash ``distinct`` that combines
+    map-side, so even a record replayed very many times reaches the next
+    stage as at most one copy per map task. The distinct records are then
+    shuffled by ticker, and every later step (winner per bar, per-ticker
+    calendar, per-ticker windows) reuses that partitioning. A ticker holds at
+    most a few distinct records per trading day.
     """
-    return tables.read_bar_feed(spark, root).repartition("ticker")
+    return tables.read_bar_feed(spark, root).distinct().repartition("ticker")
 
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:
