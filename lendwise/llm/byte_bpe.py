@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.token_units import UnitEncoder, expand, slices
+from lendwise.llm.token_units import UnitEncoder, expand
 
 #: Split pattern of the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -220,14 +220,11 @@ def encode_documents(df: DataFrame, ranks_path: str, key: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, encoder = worker_encoder(SparkFiles.get(name))
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            encoder.prepare(texts)
-            for part in slices(texts):
-                ids, counts = encoder.encode(texts[part])
+            for row, texts, ids, counts in encoder.encode_column(batch.column("text")):
                 ends = np.append(0, np.cumsum(counts))
                 decoded = [bpe.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key")[part.start:part.stop].cast(pa.int64()),
+                    [batch.column("key").slice(row, len(texts)).cast(pa.int64()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
                      pa.array(decoded, pa.binary())], schema=schema)
 

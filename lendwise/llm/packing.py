@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendwise.llm.byte_bpe import SPLIT_PATTERN, shipped
-from lendwise.llm.token_units import UnitEncoder, expand, slices
+from lendwise.llm.token_units import UnitEncoder, expand
 
 #: Context sizes in tokens, ascending. Powers of two.
 TIERS = (256, 512, 1024, 2048)
@@ -183,13 +183,9 @@ def pack_documents(df: DataFrame, tokenizer_path: str, end_id: int, key: str = "
                     [pa.array(column, kind) for column, kind in zip(zip(*out), types)], schema=schema)
 
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            keys = batch.column("key").to_pylist()
-            encoder.prepare(texts)
-            for part in slices(texts):
-                ids, counts = encoder.encode(texts[part])
+            for row, texts, ids, counts in encoder.encode_column(batch.column("text")):
                 ends = np.append(0, np.cumsum(counts))
-                for owner, a, b in zip(keys[part], ends, ends[1:]):
+                for owner, a, b in zip(batch.column("key").slice(row, len(texts)).to_pylist(), ends, ends[1:]):
                     documents[number] = owner, np.append(ids[a:b], end_id).astype("<u4")
                     longest, length = packer.tiers[-1], int(b - a) + 1
                     for start in range(0, length, longest):

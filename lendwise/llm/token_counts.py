@@ -12,12 +12,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.llm.byte_bpe import shipped, worker_encoder
-from lendwise.llm.token_units import slices
 
 BOUNDARY_RULES = ("first", "last")
 NEWLINE = 10
@@ -47,12 +47,10 @@ def count_section_tokens(df: DataFrame, ranks_path: str, fields: Sequence[str] =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, encoder = worker_encoder(SparkFiles.get(name))
         for batch in batches:
-            parts = [[v or "" for v in batch.column(c).to_pylist()] for c in columns]
-            texts = ["\n".join(values) for values in zip(*parts)]
-            encoder.prepare(texts)
-            for part in slices(texts):
-                chosen = texts[part]
-                ids, counts = encoder.encode(chosen)
+            whole = pc.binary_join_element_wise(*[batch.column(c) for c in columns], "\n", null_handling="replace")
+            field_lines = np.cumsum([pc.fill_null(pc.count_substring(batch.column(c), "\n"), 0).to_numpy(zero_copy_only=False)
+                                     + 1 for c in columns], axis=0)
+            for row, chosen, ids, counts in encoder.encode_column(whole):
                 data = np.frombuffer("".join(chosen).encode("utf-8", "replace"), np.uint8)
                 token_ends = np.cumsum(bpe.token_lengths[ids])
                 token_at = token_ends - (bpe.token_lengths[ids] if boundary == "first" else 1)
@@ -71,12 +69,10 @@ def count_section_tokens(df: DataFrame, ranks_path: str, fields: Sequence[str] =
                 chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
                 first = np.searchsorted(owner, np.arange(len(chosen)))
                 section = np.arange(len(owner)) - first[owner]
-                field_lines = np.cumsum([[v.count("\n") + 1 for v in values[part]] for values in parts],
-                                        axis=0)
-                field = (section >= field_lines[:, owner]).sum(axis=0)
+                field = (section >= field_lines[:, row + owner]).sum(axis=0)
                 base = chars[text_starts[owner]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(batch.column("key")[part.start:part.stop])[owner], pa.int64()),
+                    [pa.array(batch.column("key").to_numpy(zero_copy_only=False)[row + owner], pa.int64()),
                      pa.array(np.array(names)[field]), pa.array(section, pa.int32()),
                      pa.array(chars[starts] - base), pa.array(chars[ends] - base),
                      pa.array(n_tokens)], schema=schema)

@@ -14,13 +14,17 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: A space that another space or the end follows: only then do cuts differ from str.split.
 _INNER_SPACE = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
 
-MAX_CACHED_UNITS = 1_200_000
-MAX_CACHED_CHARS = 24_000_000
+MAX_CACHED_UNITS = 700_000
+MAX_CACHED_CHARS = 14_000_000
+#: Bytes of text whose new units are learned together, and whose ids are looked up together.
+LEARNED_BYTES, LOOKED_UP_BYTES = 8_000_000, 2_000_000
 
 
 def cut_units(text: str) -> list[str]:
@@ -28,16 +32,18 @@ def cut_units(text: str) -> list[str]:
     return _CUT.split(text) if _INNER_SPACE.search(text) else text.split(" ")
 
 
-def slices(texts: list[str], max_chars: int = 4_000_000) -> Iterator[slice]:
-    """Consecutive slices of ``texts`` of about ``max_chars`` characters, one text at least."""
-    start = held = 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > max_chars:
-            yield slice(start, i)
-            start, held = i, 0
-        held += len(text) + 1
-    if start < len(texts):
-        yield slice(start, len(texts))
+def parts(column: pa.Array, max_bytes: int) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive parts of a string column, of about ``max_bytes`` bytes or one long text each.
+
+    Yields the row that a part starts at and its texts, nulls as empty texts.
+    """
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    start = 0
+    while start < len(column):
+        held = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, held + max_bytes, side="right")))
+        yield start, [text or "" for text in column.slice(start, end - start).to_pylist()]
+        start = end
 
 
 def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -50,21 +56,28 @@ class UnitEncoder:
     """Token ids of whole texts through a cache of units.
 
     ``encode_units`` maps a list of strings to (all ids in order, ids per string).
-    The cache is emptied when it holds more than ``MAX_CACHED_UNITS`` units or
-    ``MAX_CACHED_CHARS`` characters, which bounds a worker's memory.
+    A cache that would exceed ``MAX_CACHED_UNITS`` units or ``MAX_CACHED_CHARS``
+    characters forgets what the texts at hand don't have, which bounds a worker's memory.
     """
 
     def __init__(self, encode_units: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._encode_units = encode_units
-        self._clear()
-
-    def _clear(self) -> None:
         self._codes: dict = {}
         self._chars = 0
         self._ids = np.empty(0, np.int32)
         self._starts = np.empty(0, np.int64)
         self._lengths = np.empty(0, np.int64)
 
+    def _forget(self, needed: set) -> None:
+        """Keep only the units in ``needed``."""
+        keys = [key for key in needed if key in self._codes]
+        codes = np.fromiter(map(self._codes.__getitem__, keys), np.int64, len(keys))
+        self._lengths = self._lengths[codes]
+        self._ids = self._ids[expand(self._starts[codes], self._lengths)]
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._codes = dict(zip(keys, range(len(keys))))
+        self._chars = sum(len(key) for key in keys)
+
     def _learn(self, keys: list) -> None:
         strings = [" " + key if isinstance(key, str) else key[0] for key in keys]
         ids, lengths = self._encode_units(strings)
@@ -80,14 +93,15 @@ class UnitEncoder:
 
         Call it with the texts of one or more ``encode`` calls that follow.
         """
-        if len(self._codes) > MAX_CACHED_UNITS or self._chars > MAX_CACHED_CHARS:
-            self._clear()
         seen: set = set()
         for text in texts:
             first, *rest = cut_units(text)
             seen.update(rest)
             seen.add((first,))
-        if new := [key for key in seen if key not in self._codes]:
+        new = [key for key in seen if key not in self._codes]
+        if len(self._codes) + len(new) > MAX_CACHED_UNITS or self._chars > MAX_CACHED_CHARS:
+            self._forget(seen)
+        if new:
             self._learn(new)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,3 +114,10 @@ class UnitEncoder:
         per_text = np.add.reduceat(lengths, np.cumsum([0, *map(len, units)])[:-1]) if texts \
             else np.empty(0, np.int64)
         return self._ids[expand(self._starts[codes], lengths)], per_text
+
+    def encode_column(self, column: pa.Array) -> Iterator[tuple[int, list[str], np.ndarray, np.ndarray]]:
+        """Encode a string column part by part: (first row, texts, all ids, ids per text)."""
+        for first, texts in parts(column, LEARNED_BYTES):
+            self.prepare(texts)
+            for row, some in parts(pa.array(texts, pa.large_string()), LOOKED_UP_BYTES):
+                yield first + row, some, *self.encode(some)

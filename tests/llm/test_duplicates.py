@@ -118,7 +118,7 @@ def test_nearest_vectors(spark):
 
 def repeated_by_brute_force(texts, least):
     """Lines of every run of ``least`` words or more that occurs earlier."""
-    places = [(d, i, " ".join(line.split())) for d, t in texts for i, line in enumerate(line_dedup.split_lines(t or ""))]
+    places = [(d, i, line.strip()) for d, t in texts for i, line in enumerate(line_dedup.split_lines(t or ""))]
     out = {}
     for p in range(len(places)):
         for q in range(p):
