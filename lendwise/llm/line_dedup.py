@@ -9,7 +9,8 @@ order is the original and the others are later copies.
 
 A run must have a number of words to count. A repeated run of any length is the union
 of its shortest pieces with that many words, so it is enough to look up the
-interval of the shortest such piece that begins, and that ends, at each line.
+intervals of the shortest such pieces that begin, and that end, at each line. Prefixes
+are doubled until they cover those.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 
 from lendwise.config import checkpoint_root
 
-#: A line ends with a line break or a sentence; what separates it from the next belongs to it.
-_LINE = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|\Z)\s*")
+#: A line ends with a line break or full stops; white space after it belongs to it.
+_LINE = re.compile(r"[^\n.]*(?:\.+|\n|\Z)\s*")
 LEAST_WORDS = 25
 #: Stands for a missing key; such rows come first.
 NO_KEY = -(1 << 63)
@@ -60,43 +61,79 @@ def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc", "content", "ids", "words"])
 
 
+def _grouped(lines: DataFrame, *columns: str) -> DataFrame:
+    """The lines of each document as one array of structs; repeated rows merge before the shuffle."""
+    return lines.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("line", *columns)).alias("lines"))
+
+
+def _runs(lines: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of lines that stand together: (order by line, start and end of each one's run, words before)."""
+    order = np.argsort(lines.field("line").to_numpy())
+    line = lines.field("line").to_numpy()[order]
+    opens = np.flatnonzero(np.append(True, np.diff(line) != 1))
+    ends = np.append(opens[1:], len(line))
+    words = np.append(0, np.cumsum(lines.field("words").to_numpy()[order], dtype=np.int64))
+    return order, np.repeat(opens, ends - opens), np.repeat(ends, ends - opens), words
+
+
+def _shortest(start: np.ndarray, end: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of the shortest pieces with ``least`` words from and up to each place of a run."""
+    place = np.arange(len(start))
+    last = np.maximum(np.searchsorted(words, words[:-1] + least) - 1, place)
+    first = np.minimum(np.searchsorted(words, words[1:] - least, side="right") - 1, place)
+    return (np.concatenate([place[last < end], first[first >= start]]),
+            np.concatenate([last[last < end], place[first >= start]]))
+
+
 def _repeated_lines(sequences: DataFrame, least_words: int) -> DataFrame:
-    """(doc, content, line, id, first, last) of lines in runs that repeated lines alone make up.
+    """(doc, content, line, id, words, longest) of lines in runs whose every line occurs again.
 
-    ``last`` is the end of the shortest piece of the run from this line on with ``least_words``
-    words, ``first`` the start of the shortest one up to it; null where the run is too short.
+    Only runs of ``least_words`` words count; ``longest`` is the most lines in the shortest pieces with as many.
     """
     lines = sequences.select(*DOCUMENT, F.posexplode(F.arrays_zip("ids", "words")).alias("line", "x")) \
         .select(*DOCUMENT, "line", F.col("x.ids").alias("id"), F.col("x.words").alias("words"))
     again = (sequences.select(F.explode("ids").alias("id")).groupBy("id").count()
              .where("count > 1").select("id").hint("shuffle_hash"))  # so the many lines needn't be sorted
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def long_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = batch.column("lines")[row].values
+                order, start, end, words = _runs(found)
+                kept = found.take(pa.array(order[words[end] - words[start] >= least_words]))
+                if len(kept):
+                    a, b = _shortest(start, end, words, least_words)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(np.full(len(kept), batch.column(c)[row].as_py())) for c in DOCUMENT),
+                         *(kept.field(n) for n in ("line", "id", "words")),
+                         pa.array(np.full(len(kept), (b - a).max() + 1), pa.int32())],
+                        names=[*DOCUMENT, "line", "id", "words", "longest"])
+
+    return (_grouped(lines.join(again, "id"), "id", "words")
+            .mapInArrow(long_runs, "doc bigint, content bigint, line int, id bigint, words int, longest int"))
+
+
+def _pieces(least_words: int):
+    """The shortest pieces with ``least_words`` words from and up to each line, named by suffix ranks.
+
+    A piece of n lines has the ranks of its first and of its last 2**k lines, where 2**k <= n.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 found = batch.column("lines")[row].values
-                line, ids, words = (found.field(n).to_numpy() for n in ("line", "id", "words"))
-                order = np.argsort(line)
-                line, ids, total = line[order], ids[order], np.append(0, np.cumsum(words[order]))
-                opens = np.flatnonzero(np.append(True, np.diff(line) != 1))
-                run = np.repeat(np.arange(len(opens)), np.diff(np.append(opens, len(line))))
-                run_start, run_end = opens[run], np.append(opens[1:], len(line))[run]
-                last = np.searchsorted(total, total[:-1] + least_words) - 1
-                first = np.searchsorted(total, total[1:] - least_words, side="right") - 1
-                place = np.arange(len(line))
-                begins, ends = np.maximum(last, place) < run_end, (first >= run_start)
-                keep = (total[run_end] - total[run_start]) >= least_words
-                last, first = np.maximum(last, place), np.minimum(first, place)
+                order, start, end, words = _runs(found)
+                a, b = np.unique(np.stack(_shortest(start, end, words, least_words)), axis=1)
+                depth = np.frexp(b - a + 1)[1] - 1
+                ranks = found.field("ranks").flatten().to_numpy().reshape(len(order), -1)[order]
+                line = found.field("line").to_numpy()[order]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(keep.sum(), batch.column(c)[row].as_py()), pa.int64()) for c in DOCUMENT]
-                    + [pa.array(line[keep], pa.int32()), pa.array(ids[keep]),
-                       pa.array(line[np.maximum(first, 0)][keep], pa.int32(), mask=~ends[keep]),
-                       pa.array(line[np.minimum(last, len(line) - 1)][keep], pa.int32(), mask=~begins[keep])],
-                    names=[*DOCUMENT, "line", "id", "first", "last"])
+                    [*(pa.array(np.full(len(a), batch.column(c)[row].as_py())) for c in DOCUMENT),
+                     pa.array(line[a], pa.int32()), pa.array(b - a + 1, pa.int32()),
+                     pa.array(ranks[a, depth]), pa.array(ranks[b - (1 << depth) + 1, depth])],
+                    names=[*DOCUMENT, "line", "size", "head", "tail"])
 
-    return (lines.join(again, "id")
-            .groupBy(*DOCUMENT).agg(F.collect_set(F.struct("line", "id", "words")).alias("lines"))
-            .mapInArrow(pieces, "doc bigint, content bigint, line int, id bigint, first int, last int"))
+    return run
 
 
 def _ranked(suffixes: DataFrame, key: list[str], name: str) -> DataFrame:
@@ -147,35 +184,26 @@ def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text",
     rows = df.select(F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("doc"), F.col(text).alias("text"))
     sequences = rows.mapInArrow(_line_ids, LINES).checkpoint()
     suffixes = _repeated_lines(sequences, least_words).checkpoint()
-    longest = suffixes.agg(F.max(F.greatest(F.col("last") - F.col("line"), F.col("line") - F.col("first")))).first()[0]
+    longest = suffixes.agg(F.max("longest")).first()[0] or 1
+    suffixes, level = _ranked(suffixes.drop("longest"), ["id"], "rank_0").drop("id"), 0
     ahead = Window.partitionBy(*DOCUMENT).orderBy("line")
-    suffixes, level = _ranked(suffixes, ["id"], "rank_0").drop("id"), 0
-    while longest is not None and 2 << level <= longest + 1:
+    while 2 << level <= longest:
         step = 1 << level
         joined = F.lead("line", step).over(ahead) == F.col("line") + step
         after = F.when(joined, F.lead(f"rank_{level}", step).over(ahead))
         suffixes = _ranked(suffixes.withColumn("after", F.coalesce(after, F.lit(-1))),
                            [f"rank_{level}", "after"], f"rank_{level + 1}").drop("after")
         level += 1
-    # A piece of n lines is named by the ranks of its first and its last 2**k lines, 2**k <= n.
-    ranks = F.array(*[F.col(f"rank_{k}") for k in range(level + 1)])
-    named = suffixes.select(*DOCUMENT, "line", "first", "last", ranks.alias("ranks"))
-    starts = named.where("last IS NOT NULL").select(*DOCUMENT, F.col("line").alias("a"), F.col("last").alias("b"))
-    ends = named.where("first IS NOT NULL").select(*DOCUMENT, F.col("first").alias("a"), F.col("line").alias("b"))
-    depth = F.floor(F.log2(F.col("b") - F.col("a") + 1.0)).cast("int")
-    pieces = starts.unionByName(ends).distinct().withColumn("depth", depth)
-    at = named.select(*DOCUMENT, F.col("line").alias("at"), "ranks")
-    rank = F.element_at("ranks", F.col("depth") + 1)
-    for name, line in (("head", F.col("a")), ("tail", F.expr("b - shiftleft(1, depth) + 1"))):
-        pieces = (pieces.withColumn("at", line).join(at, [*DOCUMENT, "at"])
-                  .withColumn(name, rank).drop("at", "ranks"))
+    ranks = F.array(*[F.col(f"rank_{k}") for k in range(level + 1)]).alias("ranks")
+    pieces = (_grouped(suffixes.select(*DOCUMENT, "line", "words", ranks), "words", "ranks")
+              .mapInArrow(_pieces(least_words), "doc bigint, content bigint, line int, size int, head bigint, tail bigint"))
     interval = ["size", "head", "tail"]
-    pieces = pieces.withColumn("size", F.expr("b - a + 1"))
-    originals = pieces.groupBy(*interval).agg(F.min(F.struct(*DOCUMENT, "a")).alias("original"),
-                                              F.count("*").alias("copies")).where("copies > 1")
-    copies = pieces.join(originals, interval).where(F.struct(*DOCUMENT, "a") > F.col("original"))
-    return (copies.groupBy(*DOCUMENT)
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("a", "b"))))).alias("lines")))
+    originals = (pieces.groupBy(*interval).agg(F.min(F.struct(*DOCUMENT, "line")).alias("original"),
+                                               F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+    return (pieces.join(originals, interval).where(F.struct(*DOCUMENT, "line") > F.col("original"))
+            .groupBy(*DOCUMENT).agg(F.collect_set(F.struct("line", "size")).alias("pieces"))
+            .select(*DOCUMENT, F.array_sort(F.array_distinct(F.flatten(F.transform(
+                "pieces", lambda p: F.sequence(p["line"], p["line"] + p["size"] - 1))))).alias("lines")))
 
 
 def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",

@@ -136,7 +136,7 @@ def test_repeated_runs_equal_brute_force(spark):
     lines = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(12)]
     texts = [(0, None), (1, ""), (2, "\n\n"), (3, "x. " * 30), (4, "no end")]
     for i in range(5, 45):
-        chosen = [rng.choice(lines) + rng.choice([".", ".\n", "\n", "! "]) for _ in range(rng.randint(1, 14))]
+        chosen = [rng.choice(lines) + rng.choice([". ", ".\n", "\n", "... "]) for _ in range(rng.randint(1, 14))]
         texts.append((i, " ".join(chosen)))
     texts += [(50, texts[20][1]), (51, texts[20][1] + texts[21][1])]
     df = spark.createDataFrame([(*t, 1, "x") for t in texts], DOCUMENTS).repartition(3)
