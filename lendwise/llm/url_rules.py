@@ -36,9 +36,9 @@ def split_url(url: str = "url") -> tuple[F.Column, F.Column]:
 
 
 def write_rules(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> str:
-    """Write (verdict, "host/path") rules to the shared folder; returns the new folder's path.
+    """Write (verdict, "host/path") rules to the shared folder and send them to all executors.
 
-    Of rules given twice the last counts. The list passes through the driver: it is
+    Returns the name that the new files share. Of rules given twice the last counts. The list passes through the driver: it is
     configuration, not data.
     """
     verdicts = {}
@@ -55,23 +55,24 @@ def write_rules(spark: SparkSession, rules: Sequence[tuple[str, str]]) -> str:
     files = {"digests": digests[order].tobytes(), "texts": b"".join(stored) + b"\n",
              "offsets": np.cumsum([0, *map(len, stored)], dtype="<i8").tobytes(),
              "path_lengths": np.array(lengths or [1], "<i8").tobytes()}
-    folder = f"{checkpoint_root(spark)}/url-rules-{uuid4().hex}"
+    folder, shared = checkpoint_root(spark), f"url-rules-{uuid4().hex}"
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for name, data in files.items():
-        path = hadoop(f"{folder}/{name}")
+        path = hadoop(f"{folder}/{shared}.{name}")
         out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path)
         try:
             out.write(data)
         finally:
             out.close()
-    return folder
+        spark.sparkContext.addFile(path.toString())
+    return shared
 
 
 class RuleIndex:
     """The files of ``write_rules``, mapped into memory."""
 
-    def __init__(self, folder: str):
-        read = lambda name, kind: np.memmap(f"{folder}/{name}", kind, "r")
+    def __init__(self, shared: str):
+        read = lambda name, kind: np.memmap(SparkFiles.get(f"{shared}.{name}"), kind, "r")
         self._offsets, self._texts = read("offsets", "<i8"), read("texts", np.uint8)
         self._digests = read("digests", "<u8") if len(self._offsets) > 1 else np.empty(0, "<u8")
         self._lengths = read("path_lengths", "<i8").tolist()
@@ -102,9 +103,9 @@ class RuleIndex:
 
 
 @lru_cache(maxsize=2)
-def worker_index(folder: str) -> RuleIndex:
-    """The index in a folder, opened once in a worker process."""
-    return RuleIndex(folder)
+def worker_index(shared: str) -> RuleIndex:
+    """The index of that name, opened once in a worker process."""
+    return RuleIndex(shared)
 
 
 def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]], default: str = "allow",
@@ -115,15 +116,12 @@ def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]], default: str = "
     ``default``. A URL that is null or has no "://" has neither host nor path and
     fits no rule.
     """
-    spark = df.sparkSession
-    folder = write_rules(spark, rules)
-    spark.sparkContext.addFile(folder, recursive=True)
-    name = folder.rsplit("/", 1)[-1]
+    name = write_rules(df.sparkSession, rules)
     host, path = split_url("url")
     kind = df.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = worker_index(SparkFiles.get(name))
+        index = worker_index(name)
         for batch in batches:
             found = index.longest(batch.column("host").to_pylist(), batch.column("path").to_pylist())
             yield pa.RecordBatch.from_arrays(
