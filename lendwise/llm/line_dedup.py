@@ -61,6 +61,24 @@ def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc", "content", "ids", "words"])
 
 
+def _by_document(names: list[str], use):
+    """A function for ``mapInArrow`` on rows of ``_grouped``.
+
+    ``use`` turns the lines of one document into arrays for ``names``; the document's key is put before them.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column, ends = batch.column("lines"), batch.column("lines").offsets.to_pylist()
+            made = [use(column.values.slice(a, b - a)) for a, b in zip(ends, ends[1:])]
+            if made:
+                sizes = [len(arrays[0]) for arrays in made]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in DOCUMENT),
+                     *(pa.array(np.concatenate(arrays)) for arrays in zip(*made))], names=[*DOCUMENT, *names])
+
+    return run
+
+
 def _grouped(lines: DataFrame, *columns: str) -> DataFrame:
     """The lines of each document as one array of structs; repeated rows merge before the shuffle."""
     return lines.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("line", *columns)).alias("lines"))
@@ -95,22 +113,16 @@ def _repeated_lines(sequences: DataFrame, least_words: int) -> DataFrame:
     again = (sequences.select(F.explode("ids").alias("id")).groupBy("id").count()
              .where("count > 1").select("id").hint("shuffle_hash"))  # so the many lines needn't be sorted
 
-    def long_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                found = batch.column("lines")[row].values
-                order, start, end, words = _runs(found)
-                kept = found.take(pa.array(order[words[end] - words[start] >= least_words]))
-                if len(kept):
-                    a, b = _shortest(start, end, words, least_words)
-                    yield pa.RecordBatch.from_arrays(
-                        [*(pa.array(np.full(len(kept), batch.column(c)[row].as_py())) for c in DOCUMENT),
-                         *(kept.field(n) for n in ("line", "id", "words")),
-                         pa.array(np.full(len(kept), (b - a).max() + 1), pa.int32())],
-                        names=[*DOCUMENT, "line", "id", "words", "longest"])
+    def long_runs(found: pa.StructArray) -> tuple[np.ndarray, ...]:
+        order, start, end, words = _runs(found)
+        kept = order[words[end] - words[start] >= least_words]
+        a, b = _shortest(start, end, words, least_words)
+        longest = np.full(len(kept), (b - a).max(initial=0) + 1, np.int32)
+        return *(found.field(n).to_numpy()[kept] for n in ("line", "id", "words")), longest
 
     return (_grouped(lines.join(again, "id"), "id", "words")
-            .mapInArrow(long_runs, "doc bigint, content bigint, line int, id bigint, words int, longest int"))
+            .mapInArrow(_by_document(["line", "id", "words", "longest"], long_runs),
+                        "doc bigint, content bigint, line int, id bigint, words int, longest int"))
 
 
 def _pieces(least_words: int):
@@ -118,22 +130,17 @@ def _pieces(least_words: int):
 
     A piece of n lines has the ranks of its first and of its last 2**k lines, where 2**k <= n.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                found = batch.column("lines")[row].values
-                order, start, end, words = _runs(found)
-                a, b = np.unique(np.stack(_shortest(start, end, words, least_words)), axis=1)
-                depth = np.frexp(b - a + 1)[1] - 1
-                ranks = found.field("ranks").flatten().to_numpy().reshape(len(order), -1)[order]
-                line = found.field("line").to_numpy()[order]
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(np.full(len(a), batch.column(c)[row].as_py())) for c in DOCUMENT),
-                     pa.array(line[a], pa.int32()), pa.array(b - a + 1, pa.int32()),
-                     pa.array(ranks[a, depth]), pa.array(ranks[b - (1 << depth) + 1, depth])],
-                    names=[*DOCUMENT, "line", "size", "head", "tail"])
+    def pieces(found: pa.StructArray) -> tuple[np.ndarray, ...]:
+        order, start, end, words = _runs(found)
+        a, b = _shortest(start, end, words, least_words)
+        code = np.unique(a * len(order) + b)
+        a, b = np.divmod(code, max(len(order), 1))
+        depth = np.frexp(b - a + 1)[1] - 1
+        ranks = found.field("ranks").flatten().to_numpy().reshape(len(order), -1)[order]
+        line = found.field("line").to_numpy()[order]
+        return line[a], (b - a + 1).astype(np.int32), ranks[a, depth], ranks[b - (1 << depth) + 1, depth]
 
-    return run
+    return _by_document(["line", "size", "head", "tail"], pieces)
 
 
 def _ranked(suffixes: DataFrame, key: list[str], name: str) -> DataFrame:
@@ -196,7 +203,8 @@ def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text",
         level += 1
     ranks = F.array(*[F.col(f"rank_{k}") for k in range(level + 1)]).alias("ranks")
     pieces = (_grouped(suffixes.select(*DOCUMENT, "line", "words", ranks), "words", "ranks")
-              .mapInArrow(_pieces(least_words), "doc bigint, content bigint, line int, size int, head bigint, tail bigint"))
+              .mapInArrow(_pieces(least_words), "doc bigint, content bigint, line int, size int, head bigint, tail bigint")
+              .checkpoint())
     interval = ["size", "head", "tail"]
     originals = (pieces.groupBy(*interval).agg(F.min(F.struct(*DOCUMENT, "line")).alias("original"),
                                                F.count("*").alias("copies")).where("copies > 1").drop("copies"))
