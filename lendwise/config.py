@@ -9,9 +9,9 @@ all of it at a distributed file system:
 Each input dataset gets its own sub-folder (named after the input folder), so
 jobs over different inputs never overwrite each other's tables.
 
-Checkpoints (``DataFrame.checkpoint`` and streaming state) use the session's
-``spark.checkpoint.dir``; only when that is unset do we derive one below the
-output root.
+Checkpoints (``DataFrame.checkpoint``) use the session's ``spark.checkpoint.dir``;
+only when that is unset do we derive one below the output root. Streaming state lies
+beside the tables that the streams keep.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = posixpath.join(_strip_scheme(warehouse), "lendwise")
+        root = posixpath.join(warehouse, "lendwise")
     return root.rstrip("/")
 
 
@@ -62,9 +62,20 @@ def checkpoint_root(spark: SparkSession) -> str:
             current = posixpath.join(output_root(spark), "_checkpoints")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
-    return _strip_scheme(current).rstrip("/")
+    return current.rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system the path names."""
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()).exists(found)
 
 
 def stream_checkpoint(spark: SparkSession, root: str, name: str) -> str:
-    """Checkpoint location of streaming query ``name`` over the dataset at ``root``."""
-    return posixpath.join(checkpoint_root(spark), "streams", dataset_tag(root), name)
+    """Checkpoint location of streaming query ``name`` over the dataset at ``root``.
+
+    It lies beside the tables that the stream keeps. The session's own checkpoint folder
+    is new for every application, and a restarted stream would begin anew there.
+    """
+    return table_path(spark, root, f"stream_checkpoints/{name}")

@@ -11,8 +11,6 @@ learners need not agree; error levels should.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -27,8 +25,8 @@ LEARNING_RATE = 0.05
 MAX_DEPTH = 3
 SEED = 42
 MAX_BINS = 256
-# About 50 MB of feature rows per training partition.
-ROWS_PER_PARTITION = 1_000_000
+# Session setting: partitions of the training rows. Unset, it is the cluster's default parallelism.
+PARTITIONS_KEY = "spark.lendwise.training.partitions"
 
 
 def rate_model_pipeline(trees: int = TREES, learning_rate: float = LEARNING_RATE,
@@ -47,16 +45,13 @@ def rate_model_pipeline(trees: int = TREES, learning_rate: float = LEARNING_RATE
 def train_rate_model(train: DataFrame, **params) -> PipelineModel:
     """Fit the pipeline on training feature rows (cached for the many passes).
 
-    Boosting runs several Spark jobs per tree, so the training rows are packed
-    into partitions of about ``ROWS_PER_PARTITION`` rows: enough tasks to use
-    the cluster on large inputs, without paying per-task overhead hundreds of
-    times over on small ones.
+    Boosting runs several Spark jobs per tree, each with a task per partition, so
+    the session setting ``PARTITIONS_KEY`` bounds their number.
     """
-    checkpoint_root(train.sparkSession)
-    rows = train.select(*FEATURE_COLUMNS, params.get("label", LABEL_COLUMN))
-    n = rows.count()
-    parts = max(1, min(rows.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_PARTITION)))
-    data = rows.coalesce(parts).persist()
+    spark = train.sparkSession
+    checkpoint_root(spark)
+    parts = int(spark.conf.get(PARTITIONS_KEY, None) or spark.sparkContext.defaultParallelism)
+    data = train.select(*FEATURE_COLUMNS, params.get("label", LABEL_COLUMN)).coalesce(parts).persist()
     try:
         return rate_model_pipeline(**params).fit(data)
     finally:

@@ -16,7 +16,8 @@ from lendwise.operators import market as market_ops
 from lendwise.plans.common import aligned_panel, clean_bars, feed_by_ticker, output, write_parquet
 from lendwise.sources import tables
 from lendwise.sources.csv_io import read_csv_table, write_csv_table
-from lendwise.sources.market_wide import wide_as_panel, wide_ticker_names as names_of, wide_to_long
+from lendwise.sources.market_wide import (read_wide_files, wide_as_panel, wide_ticker_names as names_of,
+                                          wide_to_long, write_wide_csv)
 
 
 def ingest_bar_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -27,8 +28,8 @@ def ingest_bar_feed(spark: SparkSession, root: str) -> DataFrame:
     """
     winners = bar_ops.winning_records(feed_by_ticker(spark, root)).persist()
     try:
-        write_parquet(bar_ops.quarantine_reasons(winners), output(spark, root, "bar_quarantine"))
-        return write_parquet(bar_ops.clean_winners(winners), output(spark, root, "clean_bars"))
+        write_parquet(bar_ops.quarantine_reasons(winners), output(spark, root, "ingest/bar_quarantine"))
+        return write_parquet(bar_ops.clean_winners(winners), output(spark, root, "ingest/clean_bars"))
     finally:
         winners.unpersist()
 
@@ -57,6 +58,15 @@ def bars_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_table(spark, path, schemas.CSV_BARS)
 
 
+def export_market_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean bars as wide research files and read them back as long rows."""
+    path = output(spark, root, "market_wide_csv")
+    write_wide_csv(clean_bars(spark, root).select(
+        F.col("bar_date").alias("Date"), F.col("ticker").alias("Ticker"), F.col("close").alias("Close"),
+        F.col("volume").alias("Volume")), path)
+    return read_wide_files(spark, path)
+
+
 def list_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tickers in code-point order with first and last bar dates."""
     spans = bar_ops.ticker_spans(clean_bars(spark, root))

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.config import path_exists
 from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import market as market_ops
@@ -55,12 +56,14 @@ def train_borrow_rate_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def saved_model(spark: SparkSession, root: str) -> PipelineModel:
-    """The saved model of this dataset, trained and saved first if there is none."""
-    try:
-        return model_ops.load_model(model_path(spark, root))
-    except Exception:
+    """The saved model of this dataset, trained and saved first if there is none.
+
+    A model that exists but can't be read is an error, not a reason to train again.
+    """
+    path = model_path(spark, root)
+    if not path_exists(spark, path):
         train_borrow_rate_model(spark, root)
-        return model_ops.load_model(model_path(spark, root))
+    return model_ops.load_model(path)
 
 
 def holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -80,15 +83,21 @@ def predict_latest_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Score the test rows with the model, save it, reload it and score again."""
-    model = saved_model(spark, root)
-    path = model_path(spark, root, "borrow_rate_model_reloaded")
-    model_ops.save_model(model, path)
-    reloaded = model_ops.load_model(path)
-    test = (feature_ops.positional_split(feature_table(spark, root))
-            .where(F.col("split") == "test")
-            .select("Ticker", "Date", *model_ops.FEATURE_COLUMNS))
-    test = write_parquet(test, output(spark, root, "holdout_rows"))
+    """Fit the model, save it, reload it, and score the test rows with both copies."""
+    split = _split_features(spark, root)
+    try:
+        model = model_ops.train_rate_model(split.where(F.col("split") == "train"))
+        path = model_path(spark, root, "borrow_rate_model_reloaded")
+        model_ops.save_model(model, path)
+        test = split.where(F.col("split") == "test").select("Ticker", "Date", *model_ops.FEATURE_COLUMNS)
+        test = write_parquet(test, output(spark, root, "holdout_rows"))
+    finally:
+        split.unpersist()
+    return score_both(model, model_ops.load_model(path), test)
+
+
+def score_both(model: PipelineModel, reloaded: PipelineModel, test: DataFrame) -> DataFrame:
+    """Predictions of a fitted model and its reloaded copy, side by side."""
     before = model_ops.predict_rates(model, test, out="prediction_before")
     after = model_ops.predict_rates(reloaded, test, out="prediction_after").select(
         "Ticker", "Date", "prediction_after")
@@ -98,8 +107,10 @@ def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
 
 def next_day_rate_model(spark: SparkSession, root: str) -> DataFrame:
     """The sound variant: predict the next feature row's rate from today's
-    features, trained and tested on a chronological split; the model is saved."""
-    labelled = feature_ops.chronological_split(feature_ops.next_day_labels(feature_table(spark, root)))
+    features, trained and tested on a chronological split; the model is saved.
+
+    The split comes first, so its cutoff is that of all feature rows."""
+    labelled = feature_ops.next_day_labels(feature_ops.chronological_split(feature_table(spark, root)))
     labelled = labelled.persist()
     try:
         model = model_ops.train_rate_model(labelled.where(F.col("split") == "train"))

@@ -1,9 +1,9 @@
 """Headed CSV as an exchange format for bars, rate panels and allocations.
 
 Writes carry one header row and no index column, and overwrite the target
-folder. Reads always use a declared schema. NULL is written as an empty field
-and read back as NULL for every non-string type; doubles are printed with
-enough digits to read back bit for bit.
+folder. Reads always use a declared schema. Every value reads back as it was:
+NULL is written as ``\\N``, white space is kept, quotes are doubled, and doubles are
+printed with enough digits.
 """
 
 from __future__ import annotations
@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+FORMAT = {"header": True, "nullValue": "\\N", "quote": '"', "escape": '"',
+          "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+          "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_csv_table(df: DataFrame, path: str, order_by=None) -> None:
     """Overwrite ``path`` with ``df`` as headed CSV.
 
@@ -21,19 +26,9 @@ def write_csv_table(df: DataFrame, path: str, order_by=None) -> None:
     """
     if order_by:
         df = df.orderBy(*order_by)
-    (df.write.mode("overwrite")
-       .option("header", True)
-       .option("dateFormat", "yyyy-MM-dd")
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-       .csv(path))
+    df.write.mode("overwrite").options(**FORMAT).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV at ``path`` with the declared ``schema``."""
-    return (spark.read
-            .schema(schema)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .csv(path))
+    return spark.read.schema(schema).options(**FORMAT, mode="FAILFAST", multiLine=True).csv(path)
