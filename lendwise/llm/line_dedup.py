@@ -33,6 +33,8 @@ _LINE = re.compile(r"[^\n.]*(?:\.+|\n|\Z)\s*")
 LEAST_WORDS = 25
 #: Stands for a missing key; such rows come first.
 NO_KEY = -(1 << 63)
+#: Keys with more than one in so many of the rows looked up are broadcast; there are always fewer keys than this.
+COMMON = 1000
 #: With this seed digests equal those of Spark's ``xxhash64``.
 SPARK_SEED = 42
 
@@ -103,6 +105,22 @@ def _shortest(start: np.ndarray, end: np.ndarray, words: np.ndarray, least: int)
             np.concatenate([last[last < end], place[first >= start]]))
 
 
+def _look_up(rows: DataFrame, groups: DataFrame, key: list[str], value: str) -> DataFrame:
+    """``rows`` whose key is in ``groups``, with its ``value``; the first key column is a bigint.
+
+    ``groups`` has each key once, with the number of its ``copies``. Rows with a common key find
+    its value in a broadcast table and are then spread over all tasks, so that none gets them all.
+    """
+    total = groups.agg(F.sum("copies")).first()[0] or 0
+    common = groups.where(F.col("copies") * COMMON > total).select(*key, F.col(value).alias("known"))
+    spread = F.when(F.col("known").isNull(), F.col(key[0])).otherwise(F.xxhash64(*DOCUMENT, "line"))
+    others = groups.select(F.col(key[0]).alias("spread"), *key[1:], F.col(value).alias("found"))
+    return (rows.join(F.broadcast(common), key, "left").withColumn("spread", spread)
+            .join(others.hint("shuffle_hash"), ["spread", *key[1:]], "left")  # so the many rows needn't be sorted
+            .withColumn(value, F.coalesce("known", "found")).where(F.col(value).isNotNull())
+            .drop("spread", "known", "found"))
+
+
 def _repeated_lines(sequences: DataFrame, least_words: int) -> DataFrame:
     """(doc, content, line, id, words, longest) of lines in runs whose every line occurs again.
 
@@ -110,8 +128,8 @@ def _repeated_lines(sequences: DataFrame, least_words: int) -> DataFrame:
     """
     lines = sequences.select(*DOCUMENT, F.posexplode(F.arrays_zip("ids", "words")).alias("line", "x")) \
         .select(*DOCUMENT, "line", F.col("x.ids").alias("id"), F.col("x.words").alias("words"))
-    again = (sequences.select(F.explode("ids").alias("id")).groupBy("id").count()
-             .where("count > 1").select("id").hint("shuffle_hash"))  # so the many lines needn't be sorted
+    again = (sequences.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count("*").alias("copies"))
+             .where("copies > 1").checkpoint())
 
     def long_runs(found: pa.StructArray) -> tuple[np.ndarray, ...]:
         order, start, end, words = _runs(found)
@@ -120,7 +138,7 @@ def _repeated_lines(sequences: DataFrame, least_words: int) -> DataFrame:
         longest = np.full(len(kept), (b - a).max(initial=0) + 1, np.int32)
         return *(found.field(n).to_numpy()[kept] for n in ("line", "id", "words")), longest
 
-    return (_grouped(lines.join(again, "id"), "id", "words")
+    return (_grouped(_look_up(lines, again, ["id"], "copies"), "id", "words")
             .mapInArrow(_by_document(["line", "id", "words", "longest"], long_runs),
                         "doc bigint, content bigint, line int, id bigint, words int, longest int"))
 
@@ -205,10 +223,10 @@ def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text",
     pieces = (_grouped(suffixes.select(*DOCUMENT, "line", "words", ranks), "words", "ranks")
               .mapInArrow(_pieces(least_words), "doc bigint, content bigint, line int, size int, head bigint, tail bigint")
               .checkpoint())
-    interval = ["size", "head", "tail"]
+    interval = ["head", "tail", "size"]
     originals = (pieces.groupBy(*interval).agg(F.min(F.struct(*DOCUMENT, "line")).alias("original"),
-                                               F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    return (pieces.join(originals, interval).where(F.struct(*DOCUMENT, "line") > F.col("original"))
+                                               F.count("*").alias("copies")).where("copies > 1").checkpoint())
+    return (_look_up(pieces, originals, interval, "original").where(F.struct(*DOCUMENT, "line") > F.col("original"))
             .groupBy(*DOCUMENT).agg(F.collect_set(F.struct("line", "size")).alias("pieces"))
             .select(*DOCUMENT, F.array_sort(F.array_distinct(F.flatten(F.transform(
                 "pieces", lambda p: F.sequence(p["line"], p["line"] + p["size"] - 1))))).alias("lines")))
