@@ -15,6 +15,7 @@ from lendwise.plans.rates import stand_in_predictions
 from lendwise.sources import tables
 from lendwise.sources.csv_io import write_csv_table
 from lendwise.sources.market_wide import wide_as_panel
+from lendwise.streaming import store
 
 
 def stand_in_allocation(spark: SparkSession, root: str) -> DataFrame:
@@ -82,11 +83,28 @@ def book_rejections(spark: SparkSession, root: str) -> DataFrame:
 
 def allocate_lending_books(spark: SparkSession, root: str) -> DataFrame:
     """Optimal shares for every forecast of every valid book; writes the
-    rejections and the allocation table."""
+    rejections and the allocation table, where books outside this run keep theirs."""
     books, forecasts = _books(spark, root)
     write_parquet(alloc_ops.book_rejections(books, forecasts), output(spark, root, "book_rejections"))
-    return write_parquet(alloc_ops.allocate_lending_books(books, forecasts),
-                         output(spark, root, "book_allocations"))
+    return store_allocations(alloc_ops.allocate_lending_books(books, forecasts), books,
+                             output(spark, root, "allocations_by_book"))
+
+
+def store_allocations(allocation: DataFrame, books: DataFrame, path: str) -> DataFrame:
+    """Put ``allocation`` in place of all stored rows of ``books``; returns the stored rows of these books.
+
+    Each book also gets a row without a rank, so that a bucket whose books have
+    no allocation any more is still replaced.
+    """
+    spark = allocation.sparkSession
+    run = books.where(F.col("book_id").isNotNull()).select("book_id").distinct()
+    marked = (allocation.unionByName(run, allowMissingColumns=True)
+              .withColumn(store.BUCKET, store.bucket_of("book_id")))
+    buckets = store.touched_buckets(run.withColumn(store.BUCKET, store.bucket_of("book_id")))
+    others = store.bucket_rows(spark, path, allocation.schema, buckets).join(run, "book_id", "left_anti")
+    store.replace_buckets(others.unionByName(marked), path)
+    stored = store.read_store(spark, path, allocation.schema).where(F.col("alloc_rank").isNotNull())
+    return stored.join(run, "book_id", "left_semi").select(*allocation.columns)
 
 
 def expected_book_pnl(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from lendwise.operators import features as feature_ops
-from lendwise.plans import modelling, rates, streams
+from lendwise.plans import allocations, modelling, rates, streams
 from lendwise.plans.common import feature_table
 from lendwise.sources.csv_io import read_csv_table, write_csv_table
 from lendwise.sources.market_wide import read_wide_files, write_wide_csv
@@ -61,3 +61,18 @@ def test_next_day_labels_keep_the_chronological_split(spark):
     marked = {(r.Ticker, r.Date): r.split for r in rates.chronological_split(spark, root).collect()}
     labelled = feature_ops.next_day_labels(feature_ops.chronological_split(feature_table(spark, root))).collect()
     assert labelled and all(r.split == marked[r.Ticker, r.Date] for r in labelled)
+
+
+def test_allocations_replace_only_the_books_of_a_run(spark, scratch_dir):
+    def run(books, rows):
+        allocation = spark.createDataFrame(rows, "book_id bigint, ticker string, shares bigint, alloc_rank int")
+        found = allocations.store_allocations(allocation, spark.createDataFrame(books, "book_id bigint"),
+                                              f"{scratch_dir}/allocations")
+        return sorted(map(tuple, found.collect()))
+
+    first = [(1, "A", 5, 1), (1, "B", 3, 2), (2, "A", 7, 1)]
+    assert run([(1,), (2,), (None,)], first) == first
+    assert run([(3,)], [(3, "C", 1, 1)]) == [(3, "C", 1, 1)]
+    assert run([(1,)], []) == []  # the book is no longer valid
+    stored = spark.read.parquet(f"{scratch_dir}/allocations").where("alloc_rank is not null")
+    assert sorted(map(tuple, stored.select("book_id", "ticker").collect())) == [(2, "A"), (3, "C")]
