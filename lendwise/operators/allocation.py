@@ -181,16 +181,20 @@ def allocate_lending_books(books: DataFrame, forecasts: DataFrame) -> DataFrame:
         "cap", "shares", F.col("alloc_rank").cast("int").alias("alloc_rank"))
 
 
+def bound_by() -> Column:
+    """The limit that bound an allocation row."""
+    rate = F.col("predicted_rate")
+    return (F.when(is_missing(rate), "no_rate")
+             .when(rate <= 0, "non_positive_rate")
+             .when(F.col("shares") < F.col("cap"), "budget")
+             .when((F.col("liquidity_cap") < F.col("ticker_cap")) | (F.col("liquidity_cap") == 0),
+                   "liquidity")
+             .otherwise("ticker_cap"))
+
+
 def binding_limits(detail: DataFrame) -> DataFrame:
     """Name the limit that bound each allocation row."""
-    rate = F.col("predicted_rate")
-    bound = (F.when(is_missing(rate), "no_rate")
-              .when(rate <= 0, "non_positive_rate")
-              .when(F.col("shares") < F.col("cap"), "budget")
-              .when((F.col("liquidity_cap") < F.col("ticker_cap")) | (F.col("liquidity_cap") == 0),
-                    "liquidity")
-              .otherwise("ticker_cap"))
-    return detail.select("book_id", "ticker", "shares", "cap", bound.alias("bound_by"))
+    return detail.select("book_id", "ticker", "shares", "cap", bound_by().alias("bound_by"))
 
 
 def expected_book_pnl(detail: DataFrame) -> DataFrame:
@@ -220,11 +224,9 @@ def liquidity_shortfall(detail: DataFrame, books: DataFrame) -> DataFrame:
     rate (an upper bound on the income lost), and ``unused_shares`` the
     inventory left unallocated.
     """
-    bound = binding_limits(detail).select("book_id", "ticker", "bound_by")
-    rows = detail.join(bound, ["book_id", "ticker"])
-    liquid = F.col("bound_by") == "liquidity"
+    liquid = bound_by() == "liquidity"
     lost = F.when(liquid, F.col("ticker_cap") - F.col("cap")).otherwise(F.lit(0))
-    per_book = (rows.groupBy("book_id")
+    per_book = (detail.groupBy("book_id")
                     .agg(F.count(F.when(liquid, True)).alias("liquidity_bound"),
                          F.sum(lost).alias("shortfall_shares"),
                          F.sum(F.when(liquid, (F.col("ticker_cap") - F.col("cap")) * F.col("rate"))

@@ -52,10 +52,16 @@ def avg_daily_volume(bars: DataFrame, window: int = ADV_WINDOW,
 
 
 def market_stats(bars: DataFrame, window: int = ADV_WINDOW, keys: DataFrame | None = None) -> DataFrame:
-    """``Ticker, LastClose, AvgDailyVolume`` per ticker."""
-    closes = last_close(bars, keys)
-    volumes = avg_daily_volume(bars, window, keys)
-    return closes.join(volumes, "Ticker").select("Ticker", "LastClose", "AvgDailyVolume")
+    """``Ticker, LastClose, AvgDailyVolume`` per ticker, from one aggregate over the latest dates."""
+    keys = bars if keys is None else keys
+    last, dates = keys.select(F.max("bar_date")).scalar(), recent_dates(keys, window)
+    stats = (bars.where(F.array_contains(dates, F.col("bar_date")))
+                 .groupBy("ticker")
+                 .agg(F.max(F.when(F.col("bar_date") == last, F.col("close"))).alias("LastClose"),
+                      F.avg("volume").alias("AvgDailyVolume")))
+    tickers = keys.where(F.col("ticker").isNotNull()).select("ticker").distinct()
+    return (tickers.join(stats, "ticker", "left")
+                   .select(F.col("ticker").alias("Ticker"), "LastClose", "AvgDailyVolume"))
 
 
 def attach_market_stats(predictions: DataFrame, stats: DataFrame) -> DataFrame:
