@@ -25,6 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.llm.batches import bound_batches
 from lendwise.llm.token_units import UnitEncoder, expand
 
 #: Split pattern of the byte-level rank files.
@@ -212,6 +213,7 @@ def encode_documents(df: DataFrame, ranks_path: str, key: str = "doc_id",
     text counts as empty and has no ids. Repeated rows each give their row, an
     empty table gives none, and other columns are neither read nor returned.
     """
+    bound_batches(df.sparkSession)
     name = shipped(df, ranks_path)
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = pa.schema([("key", pa.int64()), ("token_ids", pa.list_(pa.int32())),

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lendwise.llm.batches import bound_batches
 from lendwise.llm.byte_bpe import SPLIT_PATTERN, shipped
 from lendwise.llm.token_units import UnitEncoder, expand
 
@@ -60,9 +61,10 @@ def worker_tokenizer(path: str) -> UnitEncoder:
         numbers: dict[str, int] = {}
         which = np.fromiter((numbers.setdefault(piece, len(numbers)) for pieces in found
                              for piece in pieces), np.int64)
+        # No UTF-8 text has the byte 255, so it can stand between the pieces while all are rewritten at once.
+        joined = b"\xff".join([piece.encode("utf-8", "replace") for piece in numbers])
         ids, lengths = [], []
-        for piece in numbers:
-            written = piece.encode("utf-8", "replace").decode("latin-1").translate(characters)
+        for written in joined.decode("latin-1").translate(characters).split("\xff") if numbers else ():
             tokens = model.tokenize(written)
             ids.extend([t.id for t in tokens])
             lengths.append(len(tokens))
@@ -145,6 +147,7 @@ def pack_documents(df: DataFrame, tokenizer_path: str, end_id: int, key: str = "
     with the same key are packed each by itself, an empty table gives no rows, and
     columns beside the two named ones are not read.
     """
+    bound_batches(df.sparkSession)
     name = shipped(df, tokenizer_path)
     rows = df.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     fields = ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.config import checkpoint_root
+from lendwise.llm.batches import bound_batches
 from lendwise.llm.components import connected_components, unite
 from lendwise.llm.tiles import items, tile_pairs
 
@@ -49,6 +50,7 @@ def fingerprints(df: DataFrame, shingle_words: int, key: str = "doc_id", text: s
                 [batch.column("key"), pa.array(np.array(values, "<u8").view("<i8"))],
                 names=["key", "fingerprint"])
 
+    bound_batches(df.sparkSession)
     return (df.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
             .mapInArrow(run, "key bigint, fingerprint bigint").withColumnRenamed("key", key))
 

@@ -17,6 +17,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.llm.batches import bound_batches
 from lendwise.llm.byte_bpe import shipped, worker_encoder
 
 BOUNDARY_RULES = ("first", "last")
@@ -37,6 +38,7 @@ def count_section_tokens(df: DataFrame, ranks_path: str, fields: Sequence[str] =
     """
     if boundary not in BOUNDARY_RULES:
         raise ValueError(f"boundary must be one of {BOUNDARY_RULES}, not {boundary!r}")
+    bound_batches(df.sparkSession)
     name, names = shipped(df, ranks_path), list(fields)
     columns = [f"field_{i}" for i in range(len(names))]
     rows = df.select(F.col(key).cast("bigint").alias("key"),

@@ -21,10 +21,12 @@ import pyarrow.compute as pc
 _INNER_SPACE = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
 
-MAX_CACHED_UNITS = 700_000
-MAX_CACHED_CHARS = 14_000_000
+MAX_CACHED_UNITS = 400_000
+MAX_CACHED_CHARS = 8_000_000
 #: Bytes of text whose new units are learned together, and whose ids are looked up together.
-LEARNED_BYTES, LOOKED_UP_BYTES = 8_000_000, 2_000_000
+LEARNED_BYTES, LOOKED_UP_BYTES = 4_000_000, 2_000_000
+#: New units handed to the tokenizer at a time.
+ENCODED_UNITS = 50_000
 
 
 def cut_units(text: str) -> list[str]:
@@ -101,8 +103,8 @@ class UnitEncoder:
         new = [key for key in seen if key not in self._codes]
         if len(self._codes) + len(new) > MAX_CACHED_UNITS or self._chars > MAX_CACHED_CHARS:
             self._forget(seen)
-        if new:
-            self._learn(new)
+        for start in range(0, len(new), ENCODED_UNITS):
+            self._learn(new[start:start + ENCODED_UNITS])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of prepared texts in order, and the number of ids of each text."""

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.llm.batches import bound_batches
 from lendwise.llm.labelled import labelled_sample
 
 #: Labelled documents that word evidence is counted in, at most.
@@ -71,6 +72,7 @@ def trigram_counts(df: DataFrame, text: str = "text") -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["trigram", "n"])
 
+    bound_batches(df.sparkSession)
     rows = (df.select(F.col(text).alias("text")).mapInArrow(run, "trigram bigint, n bigint")
             .groupBy("trigram").agg(F.sum("n").alias("n")).collect())  # at most CLASSES ** 3
     counts = np.zeros(CLASSES ** 3)
