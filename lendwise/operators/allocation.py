@@ -15,6 +15,8 @@ negative rates get nothing; the budget may go unspent when caps are small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -214,6 +216,27 @@ def expected_book_pnl(detail: DataFrame) -> DataFrame:
                   .select("book_id", "expected_pnl", "shares_used", "unused", "n_funded"))
 
 
+def parameter_sweep(books: DataFrame, forecasts: DataFrame, cap_fractions: Sequence[float],
+                    liquidity_fractions: Sequence[float]) -> DataFrame:
+    """Shares used and expected lending income of each book under every pair of fractions.
+
+    The pair stands in for the book's own fractions, which are not read, so a book
+    takes part even if those are missing or negative. Each book and pair is filled as a book of
+    its own, in one pass over all of them.
+    """
+    if min(*cap_fractions, *liquidity_fractions, 0) < 0:
+        raise ValueError("fractions must not be negative")
+    fc = unique_forecasts(forecasts)
+    usable = valid_books(books.withColumns({"cap_fraction": F.lit(0.0), "liquidity_fraction": F.lit(0.0)}), fc)
+    tried = (usable.select("book_id", "total_inventory")
+             .withColumn("cap_fraction", F.explode(F.array(*[F.lit(float(f)) for f in cap_fractions])))
+             .withColumn("liquidity_fraction", F.explode(F.array(*[F.lit(float(f)) for f in liquidity_fractions]))))
+    scenario = ("book_id", "cap_fraction", "liquidity_fraction")
+    filled = fill_by_rate(forecast_caps(fc, tried), by=scenario, rate="predicted_rate", total="total_inventory")
+    return (expected_pnl(filled, by=scenario, rate="predicted_rate", shares="shares")
+            .select(*scenario, "shares_used", "expected_pnl"))
+
+
 def liquidity_shortfall(detail: DataFrame, books: DataFrame) -> DataFrame:
     """Per desk and business date: what liquidity caps cost the valid books.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +109,14 @@ def store_allocations(allocation: DataFrame, books: DataFrame, path: str) -> Dat
     return stored.join(run, "book_id", "left_semi").select(*allocation.columns)
 
 
+def allocation_parameter_sweep(spark: SparkSession, root: str,
+                               cap_fractions: Sequence[float] = (0.1, 0.2, 0.5),
+                               liquidity_fractions: Sequence[float] = (0.02, 0.05, 0.1)) -> DataFrame:
+    """What every book would lend and earn under tighter and looser limits."""
+    books, forecasts = _books(spark, root)
+    return alloc_ops.parameter_sweep(books, forecasts, cap_fractions, liquidity_fractions)
+
+
 def expected_book_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Expected lending income, shares used and unused per valid book."""
     books, forecasts = _books(spark, root)
