@@ -333,3 +333,45 @@ def allocate_single_book(predictions: DataFrame, total: int = DEFAULT_TOTAL,
     filled = fill_by_rate(capped, by=by, ticker="Ticker", rate="PredictedBorrowRate",
                           cap="_cap", total=total, out="AllocationShares")
     return filled.drop("_cap")
+
+
+def income_backtest(forecasts: DataFrame) -> DataFrame:
+    """Expected, realised and best possible income of each date's allocation.
+
+    ``forecasts`` has Date, Ticker, PredictedBorrowRate, AvgDailyVolume, and NextDate with the
+    NextRate that came true then. The best allocation fills the same caps and total in the order of NextRate.
+    """
+    made = allocate_single_book(forecasts.where(F.col("NextDate").isNotNull()), by=("Date",))
+    best = allocate_single_book(
+        made.withColumnsRenamed({"PredictedBorrowRate": "forecast", "AllocationShares": "given",
+                                 "NextRate": "PredictedBorrowRate"}), by=("Date",))
+
+    def income(rate: str, shares: str) -> Column:
+        return F.sum(F.when(F.col(shares) > 0, F.col(rate) * F.col(shares)).otherwise(F.lit(0.0)))
+
+    return (best.groupBy(F.col("Date").alias("as_of"), F.col("NextDate").alias("next_date"))
+                .agg(F.sum("given").alias("shares_used"),
+                     income("forecast", "given").alias("expected_income"),
+                     income("PredictedBorrowRate", "given").alias("realised_income"),
+                     income("PredictedBorrowRate", "AllocationShares").alias("best_income")))
+
+
+def forecast_accuracy(books: DataFrame, forecasts: DataFrame, rates: DataFrame,
+                      fallback_rates: DataFrame) -> DataFrame:
+    """Error of each desk's forecasts against the rates that came true on their books' dates.
+
+    ``rates`` and ``fallback_rates`` are panels of Date, Ticker and SyntheticBorrowRate; the second
+    serves where the first has no rate. Forecasts without a rate on either side count but have no error.
+    """
+    def panel(df: DataFrame, out: str) -> DataFrame:
+        return df.select(F.col("Date").alias("as_of"), F.col("Ticker").alias("ticker"),
+                         F.col("SyntheticBorrowRate").alias(out))
+
+    rows = (unique_forecasts(forecasts, ("forecast_id", "book_id", "ticker", "predicted_rate"))
+            .join(books.select("book_id", "desk", "as_of"), "book_id")
+            .join(panel(rates, "_first"), ["as_of", "ticker"], "left")
+            .join(panel(fallback_rates, "_second"), ["as_of", "ticker"], "left")
+            .withColumn("error", nan_to_null("predicted_rate") - F.coalesce("_first", "_second")))
+    return rows.groupBy("desk").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.count("error").alias("scored"), F.avg("error").alias("bias"),
+        F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))

@@ -11,7 +11,7 @@ from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import market as market_ops
 from lendwise.operators.panel import ticker_order, with_synthetic_rate
-from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, output, wide_rate_panel,
+from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, output, rate_panel, wide_rate_panel,
                                    write_parquet)
 from lendwise.plans.rates import stand_in_predictions
 from lendwise.sources import tables
@@ -47,26 +47,39 @@ def wide_file_stand_in_allocation(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-def allocation_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """The stand-in allocation recomputed as of every historical market date.
+def _forecasts_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """The stand-in forecasts as of every market date, and the rates of the date after it.
 
-    Only data up to each date is used: the 20-date average volume is a
-    trailing window over the aligned calendar, computed in the same per-ticker
-    pass as the rates and features (no join), and each date's cross-section is
-    allocated as its own book.
+    All columns come from one pass over each ticker's rows of the aligned calendar.
     """
     trailing = ticker_order().rowsBetween(-(market_ops.ADV_WINDOW - 1), 0)
     rated = (with_synthetic_rate(aligned_panel(spark, root))
              .withColumn("AvgDailyVolume", F.avg("volume").over(trailing))
              .select(F.col("bar_date").alias("Date"), F.col("ticker").alias("Ticker"),
-                     F.col("rate").alias("SyntheticBorrowRate"), "AvgDailyVolume"))
-    preds = feature_ops.rate_features(rated).select(
-        "Date", "Ticker", F.col("SyntheticBorrowRate").alias("PredictedBorrowRate"), "AvgDailyVolume")
+                     F.col("rate").alias("SyntheticBorrowRate"), "AvgDailyVolume",
+                     F.lead("bar_date").over(ticker_order()).alias("NextDate"),
+                     F.lead("rate").over(ticker_order()).alias("NextRate")))
+    return feature_ops.rate_features(rated).select(
+        "Date", "Ticker", F.col("SyntheticBorrowRate").alias("PredictedBorrowRate"), "AvgDailyVolume",
+        "NextDate", "NextRate")
+
+
+def allocation_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The stand-in allocation recomputed as of every historical market date.
+
+    Only data up to each date is used, and each date's cross-section is allocated as its own book.
+    """
+    preds = _forecasts_by_date(spark, root).drop("NextDate", "NextRate")
     shares = alloc_ops.allocate_single_book(preds, by=("Date",))
     return shares.select(F.col("Date").alias("as_of"), "Ticker", "PredictedBorrowRate",
                          "AvgDailyVolume", "AllocationShares")
 
 
+def allocation_income_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What each historical allocation expected to earn, earned, and could have earned at best."""
+    return alloc_ops.income_backtest(_forecasts_by_date(spark, root))
+
+
 def _books(spark, root):
     return tables.read_inventory_books(spark, root), tables.read_rate_forecasts(spark, root)
 
@@ -142,6 +155,17 @@ def liquidity_shortfall_by_desk(spark: SparkSession, root: str) -> DataFrame:
     return alloc_ops.liquidity_shortfall(alloc_ops.allocation_detail(books, forecasts), books)
 
 
+#: Tickers that the wide research file writes differently from the desks.
+WIDE_FILE_TICKERS = {"BRQ": "BRQ.B"}
+
+
+def forecast_accuracy_by_desk(spark: SparkSession, root: str) -> DataFrame:
+    """How far each desk's forecasts were from the borrow rates that came true."""
+    books, forecasts = _books(spark, root)
+    wide = wide_rate_panel(spark, root).replace(WIDE_FILE_TICKERS, subset=["Ticker"])
+    return alloc_ops.forecast_accuracy(books, forecasts, rate_panel(spark, root), wide)
+
+
 def forecast_staleness(spark: SparkSession, root: str) -> DataFrame:
     """Each forecast's age at its book's business date, flagging stale and post-dated ones."""
     books, forecasts = _books(spark, root)
