@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from lendwise.config import checkpoint_root
 
-#: A line ends with a line break or full stops; white space after it belongs to it.
-_LINE = re.compile(r"[^\n.]*(?:\.+|\n|\Z)\s*")
+#: A line ends with a line break or a sentence; white space after it belongs to it.
+_LINE = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|\Z)\s*")
 LEAST_WORDS = 25
 #: Stands for a missing key; such rows come first.
 NO_KEY = -(1 << 63)

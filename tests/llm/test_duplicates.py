@@ -136,7 +136,7 @@ def test_repeated_runs_equal_brute_force(spark):
     lines = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(12)]
     texts = [(0, None), (1, ""), (2, "\n\n"), (3, "x. " * 30), (4, "no end")]
     for i in range(5, 45):
-        chosen = [rng.choice(lines) + rng.choice([". ", ".\n", "\n", "... "]) for _ in range(rng.randint(1, 14))]
+        chosen = [rng.choice(lines) + rng.choice([". ", ".\n", "\n", "... ", "! ", "? "]) for _ in range(rng.randint(1, 14))]
         texts.append((i, " ".join(chosen)))
     texts += [(50, texts[20][1]), (51, texts[20][1] + texts[21][1])]
     df = spark.createDataFrame([(*t, 1, "x") for t in texts], DOCUMENTS).repartition(3)
@@ -157,3 +157,11 @@ def test_cutting_repeats_keeps_the_first_copy(spark):
         [(1, "First. " + passage), (2, "Own start. Own end."), (4, None), (5, ""), (None, "Own."),
          (6, "Alone."), (6, "Alone.")], key=str)
     assert line_dedup.without_repeats(df.limit(0)).count() == 0
+
+
+def test_questions_and_exclamations_are_lines(spark):
+    passage = "Does this invented question repeat itself here? It surely does so again! " * 3
+    df = spark.createDataFrame([(i, own + passage, 1, "x") for i, own in enumerate(["One start! ", "Other start? "])],
+                               DOCUMENTS)
+    left = {r.doc_id: r.text for r in line_dedup.without_repeats(df).collect()}
+    assert left == {0: "One start! " + passage, 1: "Other start? "}
