@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from itertools import product, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -85,6 +86,11 @@ def near_duplicate_groups(df: DataFrame, shingle_words: int, radius: int, key: s
     row without a key takes its group's component. Only the two named columns
     are read.
     """
+    return _rooted(df, shingle_words, radius, key, text).drop("root")
+
+
+def _rooted(df: DataFrame, shingle_words: int, radius: int, key: str, text: str) -> DataFrame:
+    """The rows of ``near_duplicate_groups`` with ``root``, a fingerprint that names the group even without keys."""
     checkpoint_root(df.sparkSession)
     marked = fingerprints(df, shingle_words, key, text).checkpoint()  # hashed once, used three times
     classes = marked.groupBy("fingerprint").agg(F.min(key).alias("first_key"))
@@ -107,15 +113,24 @@ def near_duplicate_groups(df: DataFrame, shingle_words: int, radius: int, key: s
               .withColumn("root", F.coalesce("component", "fingerprint")))
     firsts = rooted.groupBy("root").agg(F.min("first_key").alias("component_id"))
     return (marked.join(rooted.select("fingerprint", "root").join(firsts, "root"), "fingerprint")
-            .select(key, "fingerprint", "component_id"))
+            .select(key, "fingerprint", "component_id", "root"))
 
 
 def one_per_group(df: DataFrame, shingle_words: int, radius: int, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """The rows of ``df`` whose key is the smallest of their near-duplicate group, all columns kept.
 
-    Of rows that repeat that key, all stay: they are one document.
+    Of rows that repeat that key, all stay: they are one document. A group in which no row has a key
+    keeps the row with the smallest digest; other rows without a key are copies of a row that has one.
     """
-    groups = near_duplicate_groups(df, shingle_words, radius, key, text)
+    @F.pandas_udf("bigint")
+    def mark(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t or "", shingle_words) for t in texts], "<u8").view("<i8"))
+
+    groups = _rooted(df, shingle_words, radius, key, text)
     kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return df.join(kept, key, "left_semi")
+    roots = groups.where(F.col("component_id").isNull()).select("fingerprint", "root").distinct()
+    keyless = (df.where(F.col(key).isNull()).select(F.struct(*df.columns).alias("row"), mark(text).alias("fingerprint"))
+               .join(roots, "fingerprint").groupBy("root")
+               .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*"))
+    return df.join(kept, key, "left_semi").select(*df.columns).unionByName(keyless)

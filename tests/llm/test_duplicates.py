@@ -57,6 +57,15 @@ def test_simhash_groups(spark):
     assert simhash.near_duplicate_groups(df.limit(0), 3, 2).count() == 0
 
 
+def test_groups_without_keys_keep_one_row(spark):
+    rows = [(1, "a text with a key", 1, "x"), (None, "a text with a key", 2, "x"), (None, "no key at all here", 3, "x"),
+            (None, "No key at  all here", 4, "x"), (None, "no key at all here", 5, "x"), (None, "quite another one", 6, "x"),
+            (None, None, 7, "x")]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, DOCUMENTS).repartition(3), 3, 2).collect()
+    cells = sorted(r.cell for r in kept)
+    assert len(cells) == 4 and cells[0] == 1 and cells[1] in (3, 4, 5) and cells[2:] == [6, 7]
+
+
 def test_simhash_bits_are_majorities():
     import xxhash
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in (b"a b c", b"b c d", b"c d e", b"d e a")]
