@@ -54,12 +54,12 @@ def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = [t or "" for t in part.column("text").to_pylist()]
             lines = [split_lines(t) for t in texts]
             ends = np.cumsum([0, *map(len, lines)], dtype=np.int32)
-            flat = list(map(str.strip, chain.from_iterable(lines)))
-            ids = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, len(flat)).view(np.int64)
+            words = list(map(str.split, chain.from_iterable(lines)))
+            ids = np.fromiter(map(xxhash.xxh64_intdigest, map(" ".join, words)), np.uint64, len(words)).view(np.int64)
             content = np.array([xxhash.xxh64_intdigest(t, SPARK_SEED) for t in texts], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc"), pa.array(content), pa.ListArray.from_arrays(ends, pa.array(ids)),
-                 pa.ListArray.from_arrays(ends, pa.array([len(line.split()) for line in flat], pa.int32()))],
+                 pa.ListArray.from_arrays(ends, pa.array(list(map(len, words)), pa.int32()))],
                 names=["doc", "content", "ids", "words"])
 
 
@@ -202,8 +202,8 @@ def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     ``doc`` is the key, ``content`` a digest of the text and ``lines`` the places, from
     0 and ascending, of all lines in repeated runs of at least ``least_words`` words. The
-    first copy in order of key and place isn't listed. Lines are equal
-    but for white space around them. Repeated rows are one document, and a null or empty text has no lines.
+    first copy in order of key and place isn't listed. Lines are equal if
+    their words are. Repeated rows are one document, and a null or empty text has no lines.
     """
     checkpoint_root(df.sparkSession)
     rows = df.select(F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("doc"), F.col(text).alias("text"))

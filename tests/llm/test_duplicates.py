@@ -127,7 +127,7 @@ def test_nearest_vectors(spark):
 
 def repeated_by_brute_force(texts, least):
     """Lines of every run of ``least`` words or more that occurs earlier."""
-    places = [(d, i, line.strip()) for d, t in texts for i, line in enumerate(line_dedup.split_lines(t or ""))]
+    places = [(d, i, " ".join(line.split())) for d, t in texts for i, line in enumerate(line_dedup.split_lines(t or ""))]
     out = {}
     for p in range(len(places)):
         for q in range(p):
@@ -148,6 +148,7 @@ def test_repeated_runs_equal_brute_force(spark):
         chosen = [rng.choice(lines) + rng.choice([". ", ".\n", "\n", "... ", "! ", "? "]) for _ in range(rng.randint(1, 14))]
         texts.append((i, " ".join(chosen)))
     texts += [(50, texts[20][1]), (51, texts[20][1] + texts[21][1])]
+    texts += [(52 + i, "Own. " + texts[20][1].replace(" ", space)) for i, space in enumerate(["  ", "\t", "\u00a0"])]
     df = spark.createDataFrame([(*t, 1, "x") for t in texts], DOCUMENTS).repartition(3)
     for least in (4, 10, 25):
         found = {r.doc: r.lines for r in line_dedup.repeated_runs(df, least_words=least).collect()}
