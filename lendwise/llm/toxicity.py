@@ -26,10 +26,9 @@ from lendwise.llm.labelled import labelled_sample
 
 #: Labelled documents that word evidence is counted in, at most.
 FIT_ROWS = 10_000
-#: What a word needs to count: distinct contexts in toxic texts, as many for this part of
-#: those texts, and how much likelier it must be there than in clean ones.
+#: What a word needs to count, however rare it is: distinct contexts in toxic texts, and how
+#: much likelier it must be there than in clean ones.
 LEAST_CONTEXTS = 5
-LEAST_SHARE = 0.02
 LEAST_RATIO = 8.0
 #: Words a model keeps, at most; those of most evidence.
 MAX_WORDS = 5_000
@@ -201,7 +200,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
         words = (contexts.distinct().groupBy("word")
                  .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
                  .withColumn("weight", weight)
-                 .where((F.col("toxic") >= max(LEAST_CONTEXTS, LEAST_SHARE * toxic)) & (F.col("weight") >= math.log(LEAST_RATIO)))
+                 .where((F.col("toxic") >= LEAST_CONTEXTS) & (F.col("weight") >= math.log(LEAST_RATIO)))
                  .orderBy(F.desc(F.col("weight") * F.col("toxic")), "word").limit(MAX_WORDS))
         return ToxicityModel(deobfuscator, prior, {r.word: r.weight for r in words.collect()})
     finally:

@@ -1,11 +1,13 @@
 """Quality, toxicity and URL rules. Texts are made up; scores are judged on held-out documents."""
 
 import os
+import zlib
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
-from lendwise.llm import jobs, rule_quality, toxicity, url_rules
+from lendwise.llm import jobs, labelled, rule_quality, toxicity, url_rules
 
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
@@ -28,6 +30,21 @@ def test_toxicity_on_held_out_documents(spark):
     assert found.predicted[found.toxic == 1].mean() > 0.85
 
 
+def made_up_corpus(spark, toxic, clean):
+    """Documents and labels of texts made up for the test; no document is held out."""
+    keys = (i for i in count() if zlib.crc32(str(i).encode()) % labelled.HOLD_OUT_PARTS)
+    rows = [(next(keys), text, label) for label, texts in ((1, toxic), (0, clean)) for text in texts]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    return df.select("doc_id", "text"), df.select("doc_id", "toxic")
+
+
+def test_rare_words_of_toxic_texts_count(spark):
+    toxic = [f"row{i} says {'nitwit' if i < 6 else 'idiot'} to {i} people" for i in range(400)]
+    clean = [f"row{i} says hello to {i} people" for i in range(800)]
+    model = toxicity.fit_toxicity(*made_up_corpus(spark, toxic, clean))
+    assert model.score("what a nitwit") > 0.5 > model.score("what a row says hello")
+
+
 @pytest.fixture(scope="module")
 def odd(spark):
     texts = [None, "", " \n", "word", "x" * 100_000, "word"]
