@@ -49,11 +49,12 @@ _CLASS[97:123] = np.arange(1, 27)
 _CLASS[128:] = 27
 
 _WORDS = re.compile(r"[^\W\d_]+")
-#: A look-alike before a letter or at a word's end, or a letter three times in a row.
-_DISGUISED = re.compile(r"[0-9@$!+|](?=[a-z])|(?<=[a-z][a-z])[0-9@$](?![^\s.,;:])|([a-z])\1\1")
-_WORD_EDGE = re.compile(r"[^a-z0-9@$!+|]")
-#: Four or more single characters with a separator between each two.
-_SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!](?:[ .\-_*][a-z0-9@$!|+]){3,}(?![^\W_])")
+#: What a disguised word may consist of.
+_TOKEN = re.compile(r"[a-z0-9@$!+|]+")
+#: A look-alike beside a letter or another look-alike, or a letter twice in a row.
+_DISGUISED = re.compile(r"[0-9@$!+|][a-z0-9@$!+|]|[a-z][0-9@$!+|]|([a-z])\1")
+#: Four or more single characters with separators between each two.
+_SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!|+](?:[ .\-_*]+[a-z0-9@$!|+]){3,}(?![^\W_])")
 
 
 def trigram_counts(df: DataFrame, text: str = "text") -> np.ndarray:
@@ -127,17 +128,13 @@ class Deobfuscator:
             states = after
         return min((cost + self._cost[a, b, 0], letters) for (a, b), (cost, letters) in states.items())[1]
 
-    def hidden_words(self, text: str) -> Iterator[str]:
-        """The restored word of each disguised word of a text in lower case."""
-        end = 0
-        for match in _DISGUISED.finditer(text):
-            if match.start() < end:
-                continue
-            edge = _WORD_EDGE.search(text, match.start())
-            start, end = match.start(), edge.start() if edge else len(text)
-            while start and not _WORD_EDGE.match(text[start - 1]):
-                start -= 1
-            yield self.restore(text[start:end])
+    def plain_forms(self, token: str) -> set[str]:
+        """What a token may stand for if it is disguised; exclamation marks at its end may be letters or not."""
+        return {self.restore(form) for form in {token, token.rstrip("!")} if _DISGUISED.search(form)}
+
+    def hidden_words(self, text: str) -> set[str]:
+        """The restored words of the distinct disguised words of a text in lower case."""
+        return set().union(*map(self.plain_forms, set(_TOKEN.findall(text))))
 
     def spaced_words(self, text: str) -> Iterator[str]:
         """Letters written one by one, restored and joined; neighbouring words may be among them."""
@@ -170,7 +167,7 @@ def _word_contexts(deobfuscator: Deobfuscator):
                 for match in _WORDS.finditer(text):
                     places.setdefault(match[0], match.span())
                 around = [text[max(0, a - 12):a] + "|" + text[b:b + 12] for a, b in places.values()]
-                hidden = set(deobfuscator.hidden_words(text)) - places.keys()
+                hidden = deobfuscator.hidden_words(text) - places.keys()
                 words = [*places, *hidden]
                 digests = [xxhash.xxh64_intdigest(c.encode()) >> 1 for c in [*around, *[text[:64]] * len(hidden)]]
                 yield pa.RecordBatch.from_arrays(

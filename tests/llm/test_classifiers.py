@@ -76,6 +76,17 @@ def test_disguised_words_are_restored(spark):
     assert {word: restore(word) for word in disguised} == disguised
 
 
+def test_disguised_words_count_in_scores(spark):
+    # Texts and disguises are made up for the test.
+    plain = ["the idiot said so", "what a dumbass", "stupid trash talk", "nothing to see here", "a good letter"] * 20
+    counts = toxicity.trigram_counts(spark.createDataFrame([(t,) for t in plain], "text string"))
+    model = toxicity.ToxicityModel(toxicity.Deobfuscator(counts), -2.0, dict.fromkeys(["idiot", "dumbass", "stupid"], 4.0))
+    disguised = ["dumba$$", "idi07", "idio+", "idio7!", "idio7?", '"idio7"', "stuupid", "i  d  i  o  t", "i - d - i - o - t",
+                 "1d10t", "$tup!d!!"]
+    assert [w for w in disguised if model.score(f"you are {w} they said") < 0.5] == []
+    assert model.score("nothing to see here! a good letter of 2023, 100% + 7") < 0.5
+
+
 RULES = [("allow", "org/"), ("block", "example.org/a/"), ("block", "example.org/a/b1"), ("allow", "net/x")]
 
 
