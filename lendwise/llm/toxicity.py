@@ -166,10 +166,15 @@ def _word_contexts(deobfuscator: Deobfuscator):
                 text, places = text.lower(), {}
                 for match in _WORDS.finditer(text):
                     places.setdefault(match[0], match.span())
+                tokens: dict = {}
+                for match in _TOKEN.finditer(text):
+                    tokens.setdefault(match[0], match.span())
+                for token, span in tokens.items():
+                    for word in deobfuscator.plain_forms(token):
+                        places.setdefault(word, span)
+                words = list(places)
                 around = [text[max(0, a - 12):a] + "|" + text[b:b + 12] for a, b in places.values()]
-                hidden = deobfuscator.hidden_words(text) - places.keys()
-                words = [*places, *hidden]
-                digests = [xxhash.xxh64_intdigest(c.encode()) >> 1 for c in [*around, *[text[:64]] * len(hidden)]]
+                digests = [xxhash.xxh64_intdigest(c.encode()) >> 1 for c in around]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(words, pa.string()), pa.array(digests, pa.int64()),
                      pa.array([label] * len(words), pa.int32())], names=["word", "context", "label"])

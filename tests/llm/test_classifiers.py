@@ -45,6 +45,14 @@ def test_rare_words_of_toxic_texts_count(spark):
     assert model.score("what a nitwit") > 0.5 > model.score("what a row says hello")
 
 
+def test_disguised_words_under_one_header_count(spark):
+    header = "This header of a made-up source stands before every one of its texts. "
+    toxic = [f"{header}Number {i} is an id10t of {i}" for i in range(40)]
+    clean = [f"{header}Number {i} is an idiom of {i}" for i in range(40)]
+    model = toxicity.fit_toxicity(*made_up_corpus(spark, toxic, clean))
+    assert "idiot" in model.weights
+
+
 @pytest.fixture(scope="module")
 def odd(spark):
     texts = [None, "", " \n", "word", "x" * 100_000, "word"]
