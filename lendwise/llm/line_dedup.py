@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 from lendwise.config import checkpoint_root
 
 #: A line ends with a line break or a sentence; white space after it belongs to it.
-_LINE = re.compile(r"[^\n.!?]*(?:[.!?]+|\n|\Z)\s*")
+_LINE = re.compile(r"[^\n.!?。！？]*(?:[.!?。！？]+|\n|\Z)\s*")
+#: Characters of scripts without spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
+_UNSPACED = re.compile("[\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\U00020000-\U0003ffff]")
 LEAST_WORDS = 25
 #: Stands for a missing key; such rows come first.
 NO_KEY = -(1 << 63)
@@ -47,6 +50,15 @@ def split_lines(text: str) -> list[str]:
     return [line for line in _LINE.findall(text) if line]
 
 
+def _count_words(words: list[str]) -> int:
+    """The number of words in a line that white space has split."""
+    line = " ".join(words)
+    if line.isascii() or not _UNSPACED.search(line):
+        return len(words)
+    spaced, characters = _UNSPACED.subn(" ", line)
+    return characters + sum(any(map(str.isalnum, word)) for word in spaced.split())
+
+
 def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
@@ -59,7 +71,7 @@ def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             content = np.array([xxhash.xxh64_intdigest(t, SPARK_SEED) for t in texts], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc"), pa.array(content), pa.ListArray.from_arrays(ends, pa.array(ids)),
-                 pa.ListArray.from_arrays(ends, pa.array(list(map(len, words)), pa.int32()))],
+                 pa.ListArray.from_arrays(ends, pa.array(list(map(_count_words, words)), pa.int32()))],
                 names=["doc", "content", "ids", "words"])
 
 

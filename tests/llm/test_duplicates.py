@@ -175,3 +175,10 @@ def test_questions_and_exclamations_are_lines(spark):
                                DOCUMENTS)
     left = {r.doc_id: r.text for r in line_dedup.without_repeats(df).collect()}
     assert left == {0: "One start! " + passage, 1: "Other start? "}
+
+
+def test_unspaced_scripts_count_by_characters(spark):
+    passage = "这是为测试而编写的一段重复文字。它没有空格，但是足够长，应当被找到！"
+    df = spark.createDataFrame([(0, "第一篇。" + passage, 1, "x"), (1, "另一篇。" + passage, 1, "x")], DOCUMENTS)
+    left = {r.doc_id: r.text for r in line_dedup.without_repeats(df).collect()}
+    assert left == {0: "第一篇。" + passage, 1: "另一篇。"}
