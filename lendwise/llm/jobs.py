@@ -95,9 +95,13 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of each document that repeat a passage of an earlier one."""
-    runs = line_dedup.repeated_runs(table(spark, folder, "documents"))
-    return runs.select(F.col("doc").alias("doc_id"), F.col("lines").alias("repeated_lines"))
+    """The lines of each document that repeat a passage of an earlier one, and a digest of the text without them.
+
+    The digest is null where no text is left.
+    """
+    cut = line_dedup.cut_repeats(table(spark, folder, "documents"))
+    return cut.select("row.doc_id", F.col("lines").alias("repeated_lines"),
+                      F.when(F.col("rest").isNotNull(), F.xxhash64("rest")).alias("rest_digest"))
 
 
 def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:

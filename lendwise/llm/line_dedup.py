@@ -244,12 +244,12 @@ def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text",
                 "pieces", lambda p: F.sequence(p["line"], p["line"] + p["size"] - 1))))).alias("lines")))
 
 
-def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
-                    least_words: int = LEAST_WORDS) -> DataFrame:
-    """``df`` with the lines of ``repeated_runs`` cut from its texts, all columns kept.
+def cut_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
+                least_words: int = LEAST_WORDS) -> DataFrame:
+    """(row, lines, rest): each row of ``df``, the lines of ``repeated_runs`` in its text and the text without them.
 
-    A text of which nothing but white space is left is a copy of earlier text; its row is dropped.
-    Texts without such lines stay as they are, null and empty ones too.
+    ``lines`` is null for a text without such lines; ``rest`` is then the text. It is null if nothing but white
+    space is left after cutting.
     """
     @F.pandas_udf("string")
     def cut(texts: pd.Series, places: pd.Series) -> pd.Series:
@@ -259,10 +259,20 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
     rows = df.select(F.struct(*df.columns).alias("row"), F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("doc"),
                      F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("content"))
     left = (rows.join(repeated_runs(df, key, text, least_words), list(DOCUMENT), "left")
-            .withColumn("rest", cut(F.when(F.col("lines").isNotNull(), F.col("row")[text]), "lines"))
-            .where(F.col("lines").isNull() | F.col("rest").rlike(r"\S")))
-    return left.select(*[(F.when(F.col("lines").isNull(), F.col("row")[c]).otherwise(F.col("rest"))
-                          if c == text else F.col("row")[c]).alias(c) for c in df.columns])
+            .withColumn("left", cut(F.when(F.col("lines").isNotNull(), F.col("row")[text]), "lines")))
+    rest = F.when(F.col("lines").isNull(), F.col("row")[text]).when(F.col("left").rlike(r"\S"), F.col("left"))
+    return left.select("row", "lines", rest.alias("rest"))
+
+
+def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
+                    least_words: int = LEAST_WORDS) -> DataFrame:
+    """``df`` with the lines of ``repeated_runs`` cut from its texts, all columns kept.
+
+    A text of which nothing but white space is left is a copy of earlier text; its row is dropped.
+    Texts without such lines stay as they are, null and empty ones too.
+    """
+    left = cut_repeats(df, key, text, least_words).where(F.col("lines").isNull() | F.col("rest").isNotNull())
+    return left.select(*[(F.col("rest") if c == text else F.col("row")[c]).alias(c) for c in df.columns])
 
 
 def _without(text: str, places: np.ndarray) -> str:

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
-from lendwise.llm import embedding_dedup, line_dedup, prefix_forest, simhash
+from lendwise.llm import embedding_dedup, jobs, line_dedup, prefix_forest, simhash
 from lendwise.llm.components import connected_components
 
 DOCUMENTS = "doc_id bigint, text string, cell int, lines string"  # two names clash on purpose
@@ -67,7 +68,6 @@ def test_groups_without_keys_keep_one_row(spark):
 
 
 def test_simhash_bits_are_majorities():
-    import xxhash
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in (b"a b c", b"b c d", b"c d e", b"d e a")]
     expected = sum(1 << bit for bit in range(64) if sum(h >> bit & 1 for h in hashes) > 2)
     assert simhash.fingerprint("A b  c\td E a", 3) == expected
@@ -182,3 +182,13 @@ def test_unspaced_scripts_count_by_characters(spark):
     df = spark.createDataFrame([(0, "第一篇。" + passage, 1, "x"), (1, "另一篇。" + passage, 1, "x")], DOCUMENTS)
     left = {r.doc_id: r.text for r in line_dedup.without_repeats(df).collect()}
     assert left == {0: "第一篇。" + passage, 1: "另一篇。"}
+
+
+def test_job_digests_the_texts_that_are_left(spark, tmp_path):
+    passage = "This invented sentence has six words. " * 5
+    rows = [(0, passage, 1, "x"), (1, "Own. " + passage, 1, "x"), (2, passage, 1, "x"), (3, None, 1, "x")]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.repeated_lines, r.rest_digest) for r in jobs.repeated_passages(spark, str(tmp_path)).collect()}
+    digest = {t: xxhash.xxh64_intdigest(t, 42) for t in (passage, "Own. ")}
+    signed = {t: d - (d >> 63 << 64) for t, d in digest.items()}
+    assert found == {0: (None, signed[passage]), 1: ([1, 2, 3, 4, 5], signed["Own. "]), 2: ([0, 1, 2, 3, 4], None), 3: (None, None)}
