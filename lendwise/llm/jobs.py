@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import (byte_bpe, embedding_dedup, line_dedup, packing, prefix_forest, rule_quality, simhash,
-                          token_counts, toxicity, url_rules)
+from lendwise.config import checkpoint_root
+from lendwise.llm import (byte_bpe, chunk_recipes, embedding_dedup, filter_audit, hard_negatives, line_dedup, packing, prefix_forest,
+                          rule_quality, simhash, token_counts, toxicity, url_rules)
 from lendwise.llm.labelled import held_out
 
 RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
@@ -25,6 +26,7 @@ TOXICITY_THRESHOLD = 0.5
 SHINGLE_WORDS, SIMHASH_RADIUS = 3, 2
 COSINE = 0.93
 NEIGHBOURS, QUERY_STEP = 10, 100
+ANCHOR_STEP = 50
 
 #: The longest rule that fits a URL decides.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -107,3 +109,55 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens in every line of every document."""
     return token_counts.count_section_tokens(table(spark, folder, "documents"), vocabulary(RANKS_FILE))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for the case of A-Z, and the document of each that stays."""
+    return chunk_recipes.exact_duplicates(table(spark, folder, "documents"))
+
+
+def document_filters(documents: DataFrame) -> DataFrame:
+    """Every document's ``doc_id``, ``lang`` and, in columns A to E, the filters that it fails.
+
+    A: fewer than 200 words. B: under half of the words are distinct. C: over 3% of the characters are in A-Z.
+    D: it has one of the symbols #$%&*|. E: a document with a smaller doc_id has the same text. A null text
+    counts as empty. A document without a doc_id never fails E and makes no other fail it.
+    """
+    checkpoint_root(documents.sparkSession)
+    measured = (documents.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
+                .withColumn("words", F.array_remove(F.split("text", r"[ \t-\r]+"), ""))
+                .select("doc_id", "lang", F.size("words").alias("n"), F.size(F.array_distinct("words")).alias("distinct"),
+                        F.regexp_count("text", F.lit("[A-Z]")).alias("capitals"), F.length("text").alias("characters"),
+                        F.col("text").rlike("[#$%&*|]").alias("D"), F.unhex(F.sha2("text", 256)).alias("digest"))
+                .withColumns({"A": F.col("n") < 200, "B": 100 * F.col("distinct") < 50 * F.col("n"),
+                              "C": 100 * F.col("capitals") > 3 * F.col("characters")})
+                .select("doc_id", "lang", "A", "B", "C", "D", "digest").checkpoint())  # read twice, measured once
+    first = (measured.where(F.col("doc_id").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+             .withColumn("first", F.lit(True)))
+    return (measured.join(first, ["digest", "doc_id"], "left")
+            .withColumn("E", F.col("first").isNull() & F.col("doc_id").isNotNull()).drop("digest", "first"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order, by language, and how much of that was good or toxic."""
+    labels = (table(spark, folder, "labels").where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+              .agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")))
+    rows = (document_filters(table(spark, folder, "documents")).join(labels, "doc_id", "left")
+            .withColumn("lang", F.coalesce("lang", F.lit(""))))
+    return filter_audit.audit_filters(rows, {name: name for name in "ABCDE"}, "lang",
+                                      {"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def contrast_rows(embeddings: DataFrame) -> DataFrame:
+    """Usable rows with components as whole 256ths; every seventh key has the next of ten labels, as label noise."""
+    component = F.col("embedding").cast("array<double>")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return (embeddings.select("vec_id", shifted.alias("label"), component.alias("embedding"))
+            .where(F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
+            .withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * 256.0))))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth key, rows of other labels that score nearly as high as its nearest rows of its own."""
+    rows = contrast_rows(table(spark, folder, "embeddings"))
+    return hard_negatives.hard_negatives(rows.where(F.col("vec_id") % ANCHOR_STEP == 0), rows)
