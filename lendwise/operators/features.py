@@ -20,36 +20,37 @@ from lendwise.functions.ordering import global_positions
 from lendwise.schemas import FEATURE_COLUMNS, LABEL_COLUMN
 
 
-def rate_order() -> Window:
-    """Rate-panel rows of one ticker in date order."""
-    return Window.partitionBy("Ticker").orderBy("Date")
+def rate_order(*by: str) -> Window:
+    """Rate-panel rows of one ticker in date order; ``by`` names columns that part its rows further."""
+    return Window.partitionBy("Ticker", *by).orderBy("Date")
 
 
 TRAIN_FRACTION = 0.8
 
 
-def rate_window_features(rates: DataFrame) -> DataFrame:
+def rate_window_features(rates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every panel row with its lags, rolling volatility and momentum, plus ``complete``.
 
-    Other columns of ``rates`` are carried along unchanged.
+    Other columns of ``rates`` are carried along unchanged; those that ``by`` names tell
+    several panels of one ticker apart.
     """
-    rate = F.col(LABEL_COLUMN)
+    rate, order = F.col(LABEL_COLUMN), rate_order(*by)
     out = rates.select(
         "*",
-        F.lag(rate, 1).over(rate_order()).alias("RateLag1"),
-        F.lag(rate, 3).over(rate_order()).alias("RateLag3"),
-        F.lag(rate, 5).over(rate_order()).alias("RateLag5"),
-        rolling_stddev(rate, rate_order(), 10).alias("RollingVol"),
-        (rate - F.lag(rate, 5).over(rate_order())).alias("Momentum"))
+        F.lag(rate, 1).over(order).alias("RateLag1"),
+        F.lag(rate, 3).over(order).alias("RateLag3"),
+        F.lag(rate, 5).over(order).alias("RateLag5"),
+        rolling_stddev(rate, order, 10).alias("RollingVol"),
+        (rate - F.lag(rate, 5).over(order)).alias("Momentum"))
     complete = F.lit(True)
     for c in (LABEL_COLUMN, *FEATURE_COLUMNS):
         complete = complete & F.col(c).isNotNull()
     return out.withColumn("complete", complete)
 
 
-def rate_features(rates: DataFrame) -> DataFrame:
+def rate_features(rates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The feature table: complete rows of :func:`rate_window_features` only."""
-    return (rate_window_features(rates)
+    return (rate_window_features(rates, by)
             .where(F.col("complete"))
             .drop("complete"))
 
@@ -70,7 +71,7 @@ def positional_split(features: DataFrame, fraction: float = TRAIN_FRACTION) -> D
     range-partitioned sort, never from a single-task window.
     """
     positioned = global_positions(features, ["Ticker", "Date"], "position", start=1)
-    n = features.select(F.count(F.lit(1))).scalar()
+    n = positioned.select(F.count(F.lit(1))).scalar()  # the numbered rows are stored, the features would be made again
     cut = F.floor(F.lit(fraction) * n)
     return positioned.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test"))
 

@@ -23,9 +23,10 @@ VOL_WINDOW = 10
 MOMENTUM_PERIODS = 5
 SEED = 42
 
-def ticker_order() -> Window:
-    """Rows of one ticker in date order."""
-    return Window.partitionBy("ticker").orderBy("bar_date")
+
+def ticker_order(*by: str) -> Window:
+    """Rows of one ticker in date order; ``by`` names columns that part its rows further."""
+    return Window.partitionBy("ticker", *by).orderBy("bar_date")
 
 
 def market_dates(bars: DataFrame):
@@ -59,28 +60,28 @@ def align_calendar(bars: DataFrame, dates=None) -> DataFrame:
                            cell.isNotNull().alias("has_bar"))
 
 
-def with_price_returns(panel: DataFrame) -> DataFrame:
+def with_price_returns(panel: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``filled_close`` (last known close) and the one-period ``price_return``.
 
     Gaps are forward-filled, so a return after a gap spans the gap and dates
     after a ticker's last close return 0. A zero divisor gives NULL.
     """
     filled = F.last("close", ignorenulls=True).over(
-        ticker_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        ticker_order(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = panel.withColumn("filled_close", filled)
     return out.withColumn("price_return",
-                          ratio_change("filled_close", F.lag("filled_close", 1).over(ticker_order())))
+                          ratio_change("filled_close", F.lag("filled_close", 1).over(ticker_order(*by))))
 
 
-def with_return_volatility(returns: DataFrame, window: int = VOL_WINDOW) -> DataFrame:
+def with_return_volatility(returns: DataFrame, window: int = VOL_WINDOW, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``return_vol``: sample deviation of the last ``window`` returns, full windows only."""
-    return returns.withColumn("return_vol", rolling_stddev("price_return", ticker_order(), window))
+    return returns.withColumn("return_vol", rolling_stddev("price_return", ticker_order(*by), window))
 
 
-def with_price_momentum(returns: DataFrame, periods: int = MOMENTUM_PERIODS) -> DataFrame:
+def with_price_momentum(returns: DataFrame, periods: int = MOMENTUM_PERIODS, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``momentum``: relative change of the filled close over ``periods`` rows."""
     return returns.withColumn("momentum",
-                              ratio_change("filled_close", F.lag("filled_close", periods).over(ticker_order())))
+                              ratio_change("filled_close", F.lag("filled_close", periods).over(ticker_order(*by))))
 
 
 def with_keyed_noise(panel: DataFrame, seed: int = SEED, sd: float = NOISE_SD) -> DataFrame:
@@ -91,15 +92,17 @@ def with_keyed_noise(panel: DataFrame, seed: int = SEED, sd: float = NOISE_SD) -
 
 def with_synthetic_rate(panel: DataFrame, seed: int = SEED,
                         vol_weight: float = VOL_WEIGHT, momentum_weight: float = MOMENTUM_WEIGHT,
-                        noise_sd: float = NOISE_SD) -> DataFrame:
+                        noise_sd: float = NOISE_SD, by: tuple[str, ...] = ()) -> DataFrame:
     """Add every intermediate and ``rate`` on an aligned panel.
 
+    ``by`` names columns that tell several panels of one ticker apart.
+
     rate = vol_weight * return_vol + momentum_weight * momentum + noise; NULL
     while either term is NULL (the warm-up), never clipped.
     """
-    out = with_price_returns(panel)
-    out = with_return_volatility(out)
-    out = with_price_momentum(out)
+    out = with_price_returns(panel, by)
+    out = with_return_volatility(out, by=by)
+    out = with_price_momentum(out, by=by)
     out = with_keyed_noise(out, seed, noise_sd)
     rate = (F.lit(vol_weight) * F.col("return_vol")
             + F.lit(momentum_weight) * F.col("momentum")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import market as market_ops
+from lendwise.operators.history import evening_forecasts
 from lendwise.operators.panel import ticker_order, with_synthetic_rate
-from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, output, rate_panel, wide_rate_panel,
-                                   write_parquet)
+from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, feed_by_ticker, output, rate_panel,
+                                   wide_rate_panel, write_parquet)
 from lendwise.plans.rates import stand_in_predictions
 from lendwise.sources import tables
 from lendwise.sources.csv_io import write_csv_table
@@ -47,8 +48,8 @@ def wide_file_stand_in_allocation(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-def _forecasts_by_date(spark: SparkSession, root: str) -> DataFrame:
-    """The stand-in forecasts as of every market date, and the rates of the date after it.
+def dated_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows of every market date with AvgDailyVolume as of it, and NextDate and NextRate of the date after it.
 
     All columns come from one pass over each ticker's rows of the aligned calendar.
     """
@@ -59,7 +60,12 @@ def _forecasts_by_date(spark: SparkSession, root: str) -> DataFrame:
                      F.col("rate").alias("SyntheticBorrowRate"), "AvgDailyVolume",
                      F.lead("bar_date").over(ticker_order()).alias("NextDate"),
                      F.lead("rate").over(ticker_order()).alias("NextRate")))
-    return feature_ops.rate_features(rated).select(
+    return feature_ops.rate_features(rated)
+
+
+def _forecasts_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """The stand-in forecasts as of every market date, and the rates of the date after it."""
+    return dated_features(spark, root).select(
         "Date", "Ticker", F.col("SyntheticBorrowRate").alias("PredictedBorrowRate"), "AvgDailyVolume",
         "NextDate", "NextRate")
 
@@ -80,6 +86,31 @@ def allocation_income_backtest(spark: SparkSession, root: str) -> DataFrame:
     return alloc_ops.income_backtest(_forecasts_by_date(spark, root))
 
 
+def allocation_restatement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every historical allocation as made on the records known that evening, beside what all records give now."""
+    return restated_allocations(feed_by_ticker(spark, root), _forecasts_by_date(spark, root))
+
+
+def restated_allocations(feed: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Shares of each date and ticker then and now; ``forecasts`` are those of every date from all records.
+
+    Both allocations of every date are filled in one pass.
+    """
+    now = forecasts.select(F.col("Date").alias("as_of"), "Ticker", "PredictedBorrowRate", "AvgDailyVolume")
+    differing, covered = evening_forecasts(feed)
+    then = now.join(covered, ["as_of", "Ticker"], "left_anti").unionByName(differing)
+    both = now.withColumn("known", F.lit("now")).unionByName(then.withColumn("known", F.lit("then")))
+    filled = alloc_ops.allocate_single_book(both, by=("as_of", "known"))
+
+    def shares(known: str):
+        return F.max(F.when(F.col("known") == known, F.col("AllocationShares")))
+
+    audited = filled.where("known = 'now'").select("as_of").distinct()
+    return (filled.join(audited, "as_of", "left_semi").groupBy("as_of", "Ticker")
+            .agg(shares("then").alias("shares_then"), shares("now").alias("shares_now"))
+            .withColumn("changed", ~F.col("shares_then").eqNullSafe(F.col("shares_now"))))
+
+
 def _books(spark, root):
     return tables.read_inventory_books(spark, root), tables.read_rate_forecasts(spark, root)
 

@@ -16,6 +16,8 @@ from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import market as market_ops
 from lendwise.operators import model as model_ops
+from lendwise.operators import walk_forward
+from lendwise.plans.allocations import dated_features
 from lendwise.plans.common import (daily_cross_section, feature_table, market_statistics, output,
                                    write_parquet)
 from lendwise.schemas import LABEL_COLUMN
@@ -149,3 +151,15 @@ def batch_allocation_run(spark: SparkSession, root: str) -> DataFrame:
     path = output(spark, root, "optimal_allocations_csv")
     write_csv_table(allocation, path, order_by=[F.desc("AllocationShares"), F.asc("Ticker")])
     return allocation
+
+
+def model_allocation_backtest(spark: SparkSession, root: str, **params) -> DataFrame:
+    """Per year: error and lending income of a next-day model that was trained on earlier data only.
+
+    ``params`` override the settings of the model. The models are saved, one for each year.
+    """
+    rows = write_parquet(walk_forward.next_day_rows(dated_features(spark, root)), output(spark, root, "walk_forward_rows"))
+    models = walk_forward.train_yearly_models(rows, **params)
+    for year, model in models.items():
+        model_ops.save_model(model, model_path(spark, root, f"walk_forward/{year}"))
+    return write_parquet(walk_forward.yearly_results(rows, models), output(spark, root, "walk_forward_results"))
