@@ -18,6 +18,7 @@ from lendwise.plans.modelling import saved_model
 from lendwise.sources import tables
 from lendwise.streaming import desk as desk_streams
 from lendwise.streaming import feed as feed_streams
+from lendwise.streaming import refresh
 
 
 def _run(query) -> None:
@@ -47,11 +48,11 @@ def rate_panel_stream(spark: SparkSession, root: str) -> DataFrame:
 def allocation_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Keep the latest predictions and allocation current as bar records stream in."""
     model = saved_model(spark, root)
-    target = feed_streams.FeedStore(output(spark, root, "stream_allocation"))
-    _run(feed_streams.start_feed_stream(
+    target = refresh.AllocationStore(output(spark, root, "stream_daily_allocation"))
+    _run(refresh.start_allocation_refresh(
         spark, tables.landing_pattern(root, "bar_feed"), target,
-        stream_checkpoint(spark, root, "allocation_stream_refresh"), allocate=True, model=model))
-    return spark.read.parquet(target.allocation)
+        stream_checkpoint(spark, root, "daily_allocation_refresh"), model, refresh_seconds=None))
+    return target.read_allocation(spark)
 
 
 def ticket_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -86,11 +87,9 @@ def upsert_rate_panel(spark: SparkSession, feed: DataFrame, base: str, cut_micro
     first = feed.where(arrived <= cut_micros)
     later = feed.where(arrived > cut_micros)
     # The first panel replaces whatever the store held; the later records merge.
-    feed_streams.restate_rates(spark, target, feed_streams.merge_bar_records(first, target, 0, fresh=True),
-                               fresh=True)
-    change = feed_streams.merge_bar_records(later, target, 1)
-    if change.buckets:
-        feed_streams.restate_rates(spark, target, change)
+    for records, fresh in ((first, True), (later, False)):
+        changes = feed_streams.merge_bar_records(records, target, fresh=fresh)
+        feed_streams.restate_rates(spark, target, changes, fresh)
     return target.rate_panel(spark)
 
 

@@ -1,49 +1,35 @@
-"""Keeping clean bars, the rate panel and the daily allocation current from the bar feed.
+"""Keeping clean bars and the rate panel current from the bar feed.
 
 Each micro-batch merges its records into the stored winning records by
 (ticker, bar_date) under the revision rule, so replays change nothing and late
-records or corrections land wherever they belong. Storage is bucketed by
-ticker; a batch rewrites only the buckets of the tickers it touched. The rate
-panel is stored by Date; a batch restates only the dates from its earliest bar
-on (see :func:`restate_rates`).
+records or corrections land wherever they belong. Only the months that a batch has bars of are rewritten.
+
+From the bars that a batch really changed follow the dates on which a ticker's rate can
+differ (see :func:`affected_ranges`). Only those are computed again, from the stored closes just
+before them; all other rows of the rate panel keep their values.
 """
 
 from __future__ import annotations
 
 import posixpath
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendwise import schemas
 from lendwise.config import checkpoint_root
-from lendwise.operators import allocation as alloc_ops
+from lendwise.functions.numeric import positive_or_null
 from lendwise.operators import bars as bar_ops
-from lendwise.operators import market as market_ops
-from lendwise.operators import model as model_ops
 from lendwise.operators import panel as panel_ops
-from lendwise.operators.daily import latest_feature_rows
 from lendwise.streaming import store
 
 CALENDAR_SCHEMA = T.StructType([T.StructField("bar_date", T.DateType())])
 TICKER_SCHEMA = T.StructType([T.StructField("ticker", T.StringType())])
-RATES_BY_DATE = T.StructType([T.StructField("Ticker", T.StringType()),
-                              T.StructField("SyntheticBorrowRate", T.DoubleType()),
-                              T.StructField("Date", T.DateType())])
-# Market dates before the earliest changed bar that a restatement re-reads; the
-# rates from that bar on depend only on these closes and one earlier close.
-RESTATE_LOOKBACK = 20
-
-
-class MergeResult(NamedTuple):
-    """What a merged batch touched: ticker buckets, whether the calendar grew,
-    the earliest bar date it delivered and its distinct tickers."""
-    buckets: list
-    grew: bool
-    earliest: object
-    tickers: DataFrame | None
+#: The rate panel as stored, with the last known close of every date, from which later rates can go on.
+STORED_RATES = T.StructType([*schemas.RATE_PANEL.fields, T.StructField("filled_close", T.DoubleType())])
+#: Rows after a changed close whose rates still depend on it.
+RATE_MEMORY = panel_ops.VOL_WINDOW
 
 
 class FeedStore:
@@ -51,13 +37,12 @@ class FeedStore:
 
     def __init__(self, base: str):
         self.base = base.rstrip("/")
-        self.winners = posixpath.join(self.base, "bar_winners")
+        self.winners = posixpath.join(self.base, "bars_by_month")
         self.calendar = posixpath.join(self.base, "calendar")
+        self.changes = posixpath.join(self.base, "changed_bars")
         self.quarantine_log = posixpath.join(self.base, "bar_quarantine_log")
-        self.rates = posixpath.join(self.base, "rate_panel_by_date")
+        self.rates = posixpath.join(self.base, "rates_by_month")
         self.tickers = posixpath.join(self.base, "tickers")
-        self.predictions = posixpath.join(self.base, "predictions")
-        self.allocation = posixpath.join(self.base, "allocation")
 
     def clean_bars(self, spark: SparkSession) -> DataFrame:
         """The current clean bars."""
@@ -70,14 +55,11 @@ class FeedStore:
         return bar_ops.quarantine_reasons(winners)
 
     def rate_panel(self, spark: SparkSession) -> DataFrame:
-        """The stored rate panel (partitioned by Date)."""
-        if not store.path_exists(spark, self.rates):
-            return spark.createDataFrame([], schemas.RATE_PANEL)
-        return spark.read.schema(RATES_BY_DATE).parquet(self.rates) \
-                    .select("Date", "Ticker", "SyntheticBorrowRate")
+        """The stored rate panel."""
+        return store.read_store(spark, self.rates, STORED_RATES).select(*schemas.RATE_PANEL.fieldNames())
 
     def known_tickers(self, spark: SparkSession) -> DataFrame:
-        """Tickers the rate panel already holds rows for (one row per ticker)."""
+        """All tickers that have bars."""
         if not store.path_exists(spark, self.tickers):
             return spark.createDataFrame([], TICKER_SCHEMA)
         return spark.read.schema(TICKER_SCHEMA).parquet(self.tickers)
@@ -88,141 +70,124 @@ class FeedStore:
         return spark.read.schema(CALENDAR_SCHEMA).parquet(self.calendar)
 
 
-def merge_bar_records(records: DataFrame, target: FeedStore, batch_id: int,
-                      fresh: bool = False) -> MergeResult:
-    """Merge raw feed records into the stored winners.
+def changed_bars(incoming: DataFrame, target: FeedStore, fresh: bool = False) -> DataFrame:
+    """The ``incoming`` winners that beat the stored record of their bar, or are its first.
 
-    Rerunning the same batch leaves every table as it was after the first run.
-    With ``fresh`` the records replace the stored tables instead.
+    ``old_close`` is the stored clean close; ``new_date`` and ``new_ticker`` mark bars whose date
+    or ticker the store has not seen.
+    """
+    spark = incoming.sparkSession
+    key, order = list(bar_ops.BAR_KEY), bar_ops.WIN_ORDER
+    stored = store.read_store(spark, target.winners, schemas.BAR_FEED)
+    stored = stored.limit(0) if fresh else stored.where(F.col(store.BUCKET).isin(store.touched_buckets(incoming)))
+    old = stored.select(*key, F.struct(*order).alias("old"), positive_or_null("close").alias("old_close"))
+    dates = target.market_dates(spark).withColumn("old_date", F.lit(True))
+    tickers = target.known_tickers(spark).withColumn("old_ticker", F.lit(True))
+    return (incoming.join(old, key, "left").where(F.col("old").isNull() | (F.struct(*order) > F.col("old")))
+            .join(dates.limit(0) if fresh else dates, "bar_date", "left")
+            .join(tickers.limit(0) if fresh else tickers, "ticker", "left")
+            .select(*incoming.columns, "old_close", F.col("old_date").isNull().alias("new_date"),
+                    F.col("old_ticker").isNull().alias("new_ticker")))
+
+
+def merge_bar_records(records: DataFrame, target: FeedStore, batch_id: int | None = None, fresh: bool = False) -> DataFrame:
+    """Merge raw feed records into the stored winners; returns the bars that this changed.
+
+    With a ``batch_id`` the changes are written down before anything else. So a batch that stopped midway and runs
+    again knows what it changed the first time. With ``fresh`` the records replace the stored tables instead.
     """
     spark = records.sparkSession
     checkpoint_root(spark)
     fields = schemas.BAR_FEED.fieldNames()
-    incoming = bar_ops.winning_records(records.select(*fields)) \
-                      .withColumn(store.BUCKET, store.bucket_of("ticker"))
-    incoming = incoming.checkpoint(eager=True)
-    buckets = store.touched_buckets(incoming)
-    if fresh:
-        store.replace_buckets(incoming, target.winners, whole=True)
-    elif not buckets:
-        return MergeResult([], False, None, None)
+    incoming = (bar_ops.winning_records(records.select(*fields))
+                .withColumn(store.BUCKET, store.month_bucket_of("ticker", "bar_date")).checkpoint())
+    if batch_id is None:
+        changes = changed_bars(incoming, target, fresh).checkpoint()
     else:
-        stored = store.bucket_rows(spark, target.winners, schemas.BAR_FEED, buckets)
-        merged = bar_ops.winning_records(
-            stored.drop(store.BUCKET).unionByName(incoming.drop(store.BUCKET)))
-        store.replace_buckets(merged.withColumn(store.BUCKET, store.bucket_of("ticker")), target.winners)
-
-    # Append this batch's unusable winners to the quarantine log (one folder
-    # per batch, overwritten on retry).
-    log = bar_ops.quarantine_reasons(incoming.drop(store.BUCKET))
-    log.write.mode("overwrite").parquet(posixpath.join(target.quarantine_log, f"batch_id={batch_id}"))
-
-    # The calendar is small (one row per trading day); rewrite it whole.
-    known = spark.createDataFrame([], CALENDAR_SCHEMA) if fresh else target.market_dates(spark)
-    arrived = incoming.select("bar_date").distinct()
-    new_dates = arrived.join(known, "bar_date", "left_anti")
-    grew = new_dates.limit(1).count() > 0
-    if grew or fresh:
-        calendar = known.unionByName(new_dates).distinct().checkpoint(eager=True)
-        calendar.write.mode("overwrite").parquet(target.calendar)
-    earliest = incoming.select(F.min("bar_date")).first()[0]
-    return MergeResult(buckets, grew, earliest, incoming.select("ticker").distinct())
-
-
-def restate_rates(spark: SparkSession, target: FeedStore, change: MergeResult,
-                  fresh: bool = False) -> None:
-    """Bring the stored rate panel up to date with the stored clean bars.
-
-    Rates depend only on a ticker's own closes and the market dates, and a
-    rate looks back at most ten market dates plus the last known close. So a
-    batch whose earliest bar is on date d restates only the dates from d on,
-    computed from a short look-back window and one carried-forward close per
-    ticker, and replaces just those Date partitions. A ticker the panel has
-    never seen needs rows on every date, so it triggers a full rebuild.
-    Restating from the batch's own records (not from what changed) keeps a
-    retried batch exact.
+        path = posixpath.join(target.changes, f"batch_id={batch_id}")
+        if not store.path_exists(spark, posixpath.join(path, "_SUCCESS")):
+            changed_bars(incoming, target, fresh).write.mode("overwrite").parquet(path)
+        changes = spark.read.parquet(path)
+    buckets = store.touched_buckets(changes)
+    if not buckets and not fresh:
+        return changes
+
+    won = changes.select(*fields, store.BUCKET)
+    stored = store.bucket_rows(spark, target.winners, schemas.BAR_FEED, [] if fresh else buckets)
+    kept = stored.join(won, list(bar_ops.BAR_KEY), "left_anti").select(*won.columns)
+    store.replace_buckets(won.unionByName(kept), target.winners, whole=fresh)
+    if batch_id is not None:
+        bar_ops.quarantine_reasons(won).write.mode("overwrite").parquet(
+            posixpath.join(target.quarantine_log, f"batch_id={batch_id}"))
+    for path, name, known in ((target.calendar, "bar_date", target.market_dates(spark)),
+                              (target.tickers, "ticker", target.known_tickers(spark))):
+        seen = changes.select(name).distinct()
+        every = seen if fresh else known.unionByName(seen).distinct()
+        every.checkpoint().write.mode("overwrite").parquet(path)
+    return changes
+
+
+def affected_ranges(changes: DataFrame, bars: DataFrame, tickers: DataFrame, calendar: DataFrame) -> DataFrame:
+    """(ticker, first, last): the runs of market dates, as places in the ``calendar``, whose rates may have changed.
+
+    A changed close counts until the ticker's next known close, and in the rates of the ten rows after that. A new market
+    date adds a row for every ticker and counts in the ten rows after it. A new ticker needs
+    all rows. Overlapping runs are merged. ``bars`` are the clean bars after the change.
     """
-    if change.tickers is None and not fresh:
+    end = calendar.select(F.max("place")).scalar()
+    following = panel_ops.ticker_order().rowsBetween(1, Window.unboundedFollowing)
+    priced = changes.where(~positive_or_null("close").eqNullSafe(F.col("old_close"))).select("ticker", "bar_date")
+    until = (bars.join(priced.select("ticker").distinct(), "ticker", "left_semi")
+             .withColumn("next", F.min(F.when(F.col("close").isNotNull(), F.col("bar_date"))).over(following))
+             .join(priced, ["ticker", "bar_date"], "left_semi").select("ticker", "bar_date", "next"))
+    places = F.broadcast(calendar)  # one row per trading day
+    by_price = (until.join(places, "bar_date")
+                .join(places.select(F.col("bar_date").alias("next"), F.col("place").alias("next_place")), "next", "left")
+                .select("ticker", F.col("place").alias("first"), (F.col("next_place") - 1 + RATE_MEMORY).alias("last")))
+    new_dates = changes.where("new_date").select("bar_date").distinct().join(places, "bar_date").select(
+        F.collect_list("place")).scalar()
+    by_date = tickers.select("ticker", F.explode(new_dates).alias("first")).withColumn("last", F.col("first") + RATE_MEMORY)
+    by_ticker = changes.where("new_ticker").select("ticker", F.lit(0).alias("first"), F.lit(None).cast("int").alias("last"))
+    runs = by_price.unionByName(by_date).unionByName(by_ticker.distinct()).withColumn(
+        "last", F.least(F.coalesce("last", end), end))
+
+    before = Window.partitionBy("ticker").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    up_to = before.rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.col("first") > F.coalesce(F.col("reach"), F.lit(-2)) + 1
+    return (runs.withColumn("reach", F.max("last").over(before)).withColumn("run", F.count_if(apart).over(up_to))
+            .groupBy("ticker", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run"))
+
+
+def restate_rates(spark: SparkSession, target: FeedStore, changes: DataFrame, fresh: bool = False) -> None:
+    """Bring the stored rate panel up to date with bars that changed; other rows keep their stored values."""
+    earliest = changes.select(F.min("bar_date")).first()[0]
+    if earliest is None:
         return
-    winners = store.read_store(spark, target.winners, schemas.BAR_FEED).drop(store.BUCKET)
-    bars = bar_ops.clean_winners(winners)
-    dates = target.market_dates(spark).select(F.sort_array(F.collect_list("bar_date"))).scalar()
-    known = spark.createDataFrame([], TICKER_SCHEMA) if fresh else target.known_tickers(spark)
-    unseen = change.tickers.join(known, "ticker", "left_anti").limit(1).count() > 0 \
-        if change.tickers is not None else True
-    if fresh or unseen or not store.path_exists(spark, target.rates):
-        rates = panel_ops.synthetic_rate_panel(panel_ops.align_calendar(bars, dates))
-        _write_rates(rates, target.rates, whole=True)
-    else:
-        all_tickers = known.unionByName(change.tickers).distinct()
-        panel = restatement_panel(bars, all_tickers, target.market_dates(spark), change.earliest)
-        rates = panel_ops.synthetic_rate_panel(panel).where(F.col("Date") >= F.lit(change.earliest))
-        _write_rates(rates, target.rates, whole=False)
-    seen = change.tickers if change.tickers is not None else bars.select("ticker")
-    tickers = known.unionByName(seen).distinct().checkpoint(eager=True)
-    tickers.write.mode("overwrite").parquet(target.tickers)
-
-
-def restatement_panel(bars: DataFrame, tickers: DataFrame, calendar: DataFrame, since,
-                      lookback: int = RESTATE_LOOKBACK) -> DataFrame:
-    """Aligned panel rows of every ticker on the dates from ``since`` on, plus
-    ``lookback`` earlier dates and a seed date holding each ticker's last
-    known close before them. ``calendar`` holds the market dates (bar_date)."""
-    before = (calendar.where(F.col("bar_date") < F.lit(since))
-                      .select(F.slice(F.sort_array(F.collect_list("bar_date"), asc=False), 1, lookback + 1)
-                               .alias("d"))
-                      .scalar())
-    n = F.size(before)
-    first = F.when(n == 0, F.lit(since)).otherwise(F.element_at(before, F.least(n, F.lit(lookback))))
-    seed_date = F.when(n > lookback, F.element_at(before, lookback + 1))
-    dates = (calendar.where(F.col("bar_date") >= F.coalesce(seed_date, first))
-                     .select(F.sort_array(F.collect_list("bar_date"))).scalar())
-    recent = bars.where(F.col("bar_date") >= first).select("ticker", "bar_date", "close", "volume")
-    seeds = (bars.where((F.col("bar_date") < first) & F.col("close").isNotNull())
-                 .groupBy("ticker")
-                 .agg(F.max_by("close", "bar_date").alias("close"))
-                 .select("ticker", seed_date.alias("bar_date"), "close",
-                         F.lit(None).cast("bigint").alias("volume"))
-                 .where(F.col("bar_date").isNotNull()))
-    maps = (recent.unionByName(seeds).groupBy("ticker")
-                  .agg(F.map_from_entries(F.collect_list(
-                      F.struct("bar_date", F.struct("close", "volume")))).alias("_bars")))
-    exploded = tickers.join(maps, "ticker", "left") \
-                      .select("ticker", F.explode(dates).alias("bar_date"), "_bars")
-    cell = F.col("_bars")[F.col("bar_date")]
-    return exploded.select("ticker", "bar_date", cell["close"].alias("close"),
-                           cell["volume"].alias("volume"), cell.isNotNull().alias("has_bar"))
-
-
-def _write_rates(rates: DataFrame, path: str, whole: bool) -> None:
-    """Write rates partitioned by Date, replacing all partitions or only those present."""
-    stable = rates.checkpoint(eager=True)
-    (stable.repartition("Date").write.mode("overwrite")
-           .option("partitionOverwriteMode", "static" if whole else "dynamic")
-           .partitionBy("Date")
-           .parquet(path))
-
-
-def daily_predictions(bars: DataFrame, model=None) -> DataFrame:
-    """Predictions with LastClose and AvgDailyVolume for the latest market date
-    of ``bars``. Without a model the latest rate stands in for the forecast."""
-    latest = latest_feature_rows(bars)
-    if model is None:
-        preds = latest.select("Ticker", F.col("SyntheticBorrowRate").alias("PredictedBorrowRate"))
-    else:
-        preds = model_ops.predict_rates(model, latest, out="PredictedBorrowRate") \
-                         .select("Ticker", "PredictedBorrowRate")
-    return market_ops.attach_market_stats(preds, market_ops.market_stats(bars))
-
-
-def refresh_allocation(spark: SparkSession, target: FeedStore, model=None,
-                       total: int = alloc_ops.DEFAULT_TOTAL) -> None:
-    """Replace the predictions and allocation tables from the stored clean bars."""
-    enriched = daily_predictions(target.clean_bars(spark), model).checkpoint(eager=True)
-    enriched.write.mode("overwrite").parquet(target.predictions)
-    allocation = alloc_ops.allocate_single_book(enriched, total=total).select(
-        "Ticker", "PredictedBorrowRate", "AllocationShares")
-    allocation.write.mode("overwrite").parquet(target.allocation)
+    sorted_dates = target.market_dates(spark).select(F.sort_array(F.collect_list("bar_date")).alias("dates"))
+    calendar = sorted_dates.select(F.posexplode("dates").alias("place", "bar_date")).checkpoint()
+    tickers = target.known_tickers(spark)
+    bars = store.read_store(spark, target.winners, schemas.BAR_FEED).where(
+        F.col(store.BUCKET) >= (earliest.year * 12 + earliest.month) * store.MONTH_BUCKETS)
+    bars = bar_ops.clean_winners(bars).select("ticker", "bar_date", "close", "volume")
+
+    # The rows to compute, and before each run as many as its first rate looks back.
+    wanted = (affected_ranges(changes, bars, tickers, calendar)
+              .select("ticker", "first", F.explode(F.sequence(F.greatest(F.col("first") - RATE_MEMORY, F.lit(0)), "last"))
+                      .alias("place"))
+              .groupBy("ticker", "place").agg(F.max(F.col("place") >= F.col("first")).alias("affected"))
+              .join(F.broadcast(calendar), "place")
+              .withColumn(store.BUCKET, store.month_bucket_of("ticker", "bar_date")).checkpoint())
+    stored = store.bucket_rows(spark, target.rates, STORED_RATES, [] if fresh else store.touched_buckets(wanted))
+    before = stored.select(F.col("Ticker").alias("ticker"), F.col("Date").alias("bar_date"), F.col("filled_close").alias("known"))
+    panel = (wanted.join(bars, ["ticker", "bar_date"], "left").join(before, ["ticker", "bar_date"], "left")
+             .withColumn("close", F.when(F.col("affected"), F.col("close")).otherwise(F.col("known"))))
+    rates = (panel_ops.with_synthetic_rate(panel).where("affected")
+             .select(F.col("bar_date").alias("Date"), F.col("ticker").alias("Ticker"), F.col("rate").alias("SyntheticBorrowRate"),
+                     "filled_close", store.BUCKET))
+    touched = store.touched_buckets(wanted.where("affected"))
+    done = wanted.where("affected").select(F.col("ticker").alias("Ticker"), F.col("bar_date").alias("Date"))
+    kept = stored.where(F.col(store.BUCKET).isin(touched)).join(done, ["Ticker", "Date"], "left_anti")
+    store.replace_buckets(rates.unionByName(kept), target.rates, whole=fresh)
 
 
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -234,10 +199,9 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def start_feed_stream(spark: SparkSession, source: str, target: FeedStore, checkpoint: str, *,
-                      rates: bool = False, allocate: bool = False, model=None,
-                      processing_time: str | None = None,
+                      rates: bool = False, processing_time: str | None = None,
                       max_files_per_trigger: int | None = None):
-    """Start the feed stream: merge bars, and optionally restate rates and the allocation.
+    """Start the feed stream: merge bars, and restate the rates they change if ``rates`` is set.
 
     With ``processing_time`` (for example ``"15 seconds"``) the query keeps
     running; without it, it processes what has
@@ -245,12 +209,9 @@ def start_feed_stream(spark: SparkSession, source: str, target: FeedStore, check
     last committed batch ended.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        change = merge_bar_records(batch, target, batch_id)
-        if rates and change.buckets:
-            restate_rates(session, target, change)
-        if allocate:
-            refresh_allocation(session, target, model)
+        changes = merge_bar_records(batch, target, batch_id)
+        if rates:
+            restate_rates(batch.sparkSession, target, changes)
 
     writer = (feed_stream(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(process)
@@ -258,16 +219,3 @@ def start_feed_stream(spark: SparkSession, source: str, target: FeedStore, check
     writer = writer.trigger(processingTime=processing_time) if processing_time \
         else writer.trigger(availableNow=True)
     return writer.start()
-
-
-DEFAULT_REFRESH_SECONDS = 15
-
-
-def start_allocation_refresh(spark: SparkSession, source: str, target: FeedStore, checkpoint: str,
-                             model=None, refresh_seconds: int = DEFAULT_REFRESH_SECONDS):
-    """Keep predictions and the daily allocation current, re-scoring every
-    ``refresh_seconds`` (5 to 60) as new bar files land at ``source``."""
-    if not 5 <= refresh_seconds <= 60:
-        raise ValueError("refresh_seconds must be between 5 and 60")
-    return start_feed_stream(spark, source, target, checkpoint, allocate=True, model=model,
-                             processing_time=f"{refresh_seconds} seconds")
