@@ -72,17 +72,35 @@ def running_sum_before(df: DataFrame, group_cols, order_cols, value: str, name:
                        num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's earlier rows in
     ``order_cols`` order (0 for the first row; NULL values count as 0)."""
-    group_cols = list(group_cols)
+    return running_before(df, group_cols, order_cols, {name: value}, num_partitions=num_partitions)
+
+
+def running_before(df: DataFrame, group_cols, order_cols, sums: dict[str, str], latest: dict[str, str] | None = None,
+                   num_partitions: int | None = None) -> DataFrame:
+    """Add columns that look back over the group's earlier rows in ``order_cols`` order.
+
+    ``sums`` maps names to columns whose sum they hold (NULL values count as 0), ``latest`` names to columns
+    whose latest non-NULL value they hold. With events and questions in one table this is an as-of
+    join: both are merged in time order, and even a very large group is split over many tasks.
+    """
+    group_cols, latest = list(group_cols), latest or {}
     ranged = _ranged(df, [*group_cols, *order_cols], num_partitions)
     block = ["_part", *group_cols]
-    totals = ranged.groupBy(*block).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_t"))
+    place = F.col("_in_part")
+    totals = ranged.groupBy(*block).agg(
+        *[F.coalesce(F.sum(value), F.lit(0)).alias(f"_sum_{name}") for name, value in sums.items()],
+        *[F.max_by(value, F.when(F.col(value).isNotNull(), place)).alias(f"_last_{name}") for name, value in latest.items()])
     earlier = (Window.partitionBy(*group_cols) if group_cols else Window).orderBy("_part") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*block, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = totals.select(
+        *block, *[F.coalesce(F.sum(f"_sum_{name}").over(earlier), F.lit(0)).alias(f"_sum_{name}") for name in sums],
+        *[F.last(f"_last_{name}", ignorenulls=True).over(earlier).alias(f"_last_{name}") for name in latest])
     if not group_cols:
         offsets = F.broadcast(offsets)  # one row per range partition
     inside = Window.partitionBy(*block).orderBy("_in_part") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    return (ranged.join(offsets, block)
-                  .withColumn(name, F.col("_offset") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
-                  .drop("_part", "_in_part", "_offset"))
+    added = {name: F.col(f"_sum_{name}") + F.coalesce(F.sum(value).over(inside), F.lit(0)) for name, value in sums.items()}
+    added |= {name: F.coalesce(F.last(value, ignorenulls=True).over(inside), F.col(f"_last_{name}"))
+              for name, value in latest.items()}
+    return (ranged.join(offsets, block).withColumns(added)
+            .drop("_part", "_in_part", *[f"_sum_{name}" for name in sums], *[f"_last_{name}" for name in latest]))

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.functions.numeric import positive_or_null
+from lendwise.functions.numeric import nan_to_null, positive_or_null, ratio_change
+from lendwise.functions.ordering import running_before
 from lendwise.operators import features as feature_ops
+from lendwise.operators.allocation import unique_forecasts
 from lendwise.operators.bars import BAR_KEY, WIN_ORDER, utc_date
 from lendwise.operators.daily import TAIL_DATES
 from lendwise.operators.market import ADV_WINDOW
@@ -111,3 +113,50 @@ def evening_forecasts(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     forecasts = feature_ops.rate_features(rated, by=AS_OF).where("Date = latest").select(
         "as_of", "Ticker", F.col(LABEL_COLUMN).alias("PredictedBorrowRate"), "AvgDailyVolume")
     return forecasts, evenings.select("as_of", F.col("ticker").alias("Ticker"))
+
+
+def market_stats_at(forecasts: DataFrame, feed: DataFrame, window: int = ADV_WINDOW) -> DataFrame:
+    """Per forecast: close and mean volume that the feed had delivered when it was made, and its own inputs' gaps to them.
+
+    A date is among the ``window`` latest known ones from its first record's arrival until as many later dates have
+    arrived. So a record counts in its ticker's mean for one span of time: it adds its volume at
+    the start and takes it back at the end. These events and the forecasts are merged in time order, and each forecast
+    finds the running sum before it. The close is likewise set and unset. ``feed`` holds distinct records.
+    """
+    asked = unique_forecasts(forecasts, ("forecast_id", "ticker", "last_close", "avg_daily_volume", "produced_at"))
+    seen = feed.groupBy("bar_date").agg(F.min("received_at").alias("seen"))
+    every = seen.select(F.collect_list(F.struct("bar_date", "seen"))).scalar()
+    later = F.array_sort(F.transform(F.filter("every", lambda day: day["bar_date"] > F.col("bar_date")), lambda day: day["seen"]))
+    # One row per trading day: until when it is the latest known date, and until when among the latest ones.
+    days = (seen.withColumn("every", every).withColumn("later", later)
+            .select("bar_date", "seen", F.get("later", F.lit(0)).alias("last_until"), F.get("later", F.lit(window - 1)).alias("counts_until")))
+
+    # At one time, ends come before starts and both before forecasts.
+    end, start, question = (F.lit(n) for n in range(3))
+    versions = bar_versions(feed).join(F.broadcast(days), "bar_date")
+    none = F.lit(None)
+
+    def events(until: str, value: F.Column, opposite: F.Column, name: str) -> DataFrame:
+        stop = F.least("known_until", until)
+        spans = versions.where(stop.isNull() | (stop > F.col("known_from")))
+        both = F.array(F.struct(F.col("known_from").alias("at"), start.alias("kind"), value.alias(name)),
+                       F.struct(stop.alias("at"), end.alias("kind"), opposite.alias(name)))
+        return spans.select("ticker", F.inline(both)).where(F.col("at").isNotNull())
+
+    volumes = events("counts_until", F.col("volume"), -F.col("volume"), "volume").where(F.col("volume").isNotNull()) \
+        .withColumn("n", F.when(F.col("kind") == start, 1).otherwise(-1))
+    closes = events("last_until", F.struct("close"), F.struct(none.cast("double").alias("close")), "priced")
+    steps = days.where(F.col("last_until").isNull() | (F.col("last_until") > F.col("seen"))).select(
+        F.collect_list(F.struct(F.col("seen").alias("at"), start.alias("kind"), F.col("bar_date").alias("day")))).scalar()
+    dates = asked.select("ticker").distinct().select("ticker", F.inline(steps))
+    questions = asked.withColumnRenamed("produced_at", "at").withColumn("kind", question)
+    merged = questions
+    for events_of in (volumes, closes, dates):
+        merged = merged.unionByName(events_of, allowMissingColumns=True)
+    told = running_before(merged, ["ticker"], ["at", "kind", "forecast_id"], {"total": "volume", "count": "n"},
+                          {"known_date": "day", "known": "priced"}).where(F.col("kind") == question)
+    known = told.withColumns({"known_close": F.col("known")["close"],
+                              "known_volume": F.when(F.col("count") > 0, F.col("total") / F.col("count"))})
+    return known.select("forecast_id", "ticker", "known_date", "known_close", "known_volume",
+                        ratio_change(nan_to_null("last_close"), "known_close").alias("close_gap"),
+                        ratio_change(nan_to_null("avg_daily_volume"), "known_volume").alias("volume_gap"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import market as market_ops
-from lendwise.operators.history import evening_forecasts
+from lendwise.operators.history import evening_forecasts, market_stats_at
 from lendwise.operators.panel import ticker_order, with_synthetic_rate
 from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, feed_by_ticker, output, rate_panel,
                                    wide_rate_panel, write_parquet)
@@ -208,3 +208,8 @@ def rank_book_forecasts(spark: SparkSession, root: str) -> DataFrame:
     _, forecasts = _books(spark, root)
     return alloc_ops.rank_book_forecasts(forecasts)
 
+
+
+def market_stats_at_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Last close and average volume as delivered when each forecast was made, and how far its own inputs were off."""
+    return market_stats_at(tables.read_rate_forecasts(spark, root), feed_by_ticker(spark, root))

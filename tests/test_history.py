@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from lendwise.functions.ordering import running_before
 from lendwise.operators.bars import utc_date
 from lendwise.operators.history import bar_versions
 from lendwise.plans import allocations
@@ -67,3 +68,16 @@ def test_versions_last_until_a_stronger_record_arrives(spark):
         .withColumns({"close": F.col("record_id").cast("double"), "volume": F.lit(1)})
     spans = {(int(r.close), r.known_from, r.known_until) for r in bar_versions(feed).collect()}
     assert spans == {(1, at[0], at[2]), (2, at[2], at[5]), (4, at[5], None), (5, at[1], None)}
+
+
+def test_one_large_group_is_looked_back_over_in_many_tasks(spark):
+    rows = [("hot" if i % 9 else "cold", i * 7 % 1000, i % 13, i if i % 4 == 0 else None) for i in range(1000)]
+    df = spark.createDataFrame(rows, "name string, at int, amount int, mark int")
+    got = running_before(df, ["name"], ["at"], {"total": "amount"}, {"latest": "mark"}, num_partitions=7)
+    tasks = got.where("name = 'hot'").select(F.spark_partition_id()).distinct().count()
+    want, total, latest = set(), {}, {}
+    for name, at, amount, mark in sorted(rows, key=lambda r: r[1]):
+        want.add((name, at, total.get(name, 0), latest.get(name)))
+        total[name] = total.get(name, 0) + amount
+        latest[name] = latest.get(name) if mark is None else mark
+    assert {(r.name, r.at, r.total, r.latest) for r in got.collect()} == want and tasks > 1
