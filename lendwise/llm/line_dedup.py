@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.config import checkpoint_root
+from lendwise.llm.columns import quoted_columns
 
 #: A line ends with a line break or a sentence; white space after it belongs to it.
 _LINE = re.compile(r"[^\n.!?。！？]*(?:[.!?。！？]+|\n|\Z)\s*")
@@ -256,7 +257,7 @@ def cut_repeats(df: DataFrame, key: str = "doc_id", text: str = "text",
         return pd.Series([None if lines is None else _without(text, lines) for text, lines in zip(texts, places)],
                          dtype=object)
 
-    rows = df.select(F.struct(*df.columns).alias("row"), F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("doc"),
+    rows = df.select(F.struct(*quoted_columns(df)).alias("row"), F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("doc"),
                      F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("content"))
     left = (rows.join(repeated_runs(df, key, text, least_words), list(DOCUMENT), "left")
             .withColumn("left", cut(F.when(F.col("lines").isNotNull(), F.col("row")[text]), "lines")))

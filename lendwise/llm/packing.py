@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ from tokenizers import Tokenizer
 
 from lendwise.llm.batches import bound_batches
 from lendwise.llm.byte_bpe import SPLIT_PATTERN, shipped
-from lendwise.llm.token_units import UnitEncoder, expand
 
 #: Context sizes in tokens, ascending. Powers of two.
 TIERS = (256, 512, 1024, 2048)
@@ -47,34 +46,26 @@ def byte_characters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=4)
-def worker_tokenizer(path: str) -> UnitEncoder:
-    """A unit cache in front of a byte-level tokenizer file, one in a worker process.
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> tiktoken.Encoding:
+    """The vocabulary of a byte-level tokenizer file in an encoder that needs no cache; one in a worker process.
 
-    Special tokens' strings in a text are ordinary text.
+    Its ids are merge ranks, so both give the same ids. Special tokens' strings in a text are ordinary text.
     """
-    model, characters = Tokenizer.from_file(path).model, byte_characters()
-    split = regex.compile(SPLIT_PATTERN)
-
-    def encode_units(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [split.findall(s) for s in strings]
-        numbers: dict[str, int] = {}
-        which = np.fromiter((numbers.setdefault(piece, len(numbers)) for pieces in found
-                             for piece in pieces), np.int64)
-        # No UTF-8 text has the byte 255, so it can stand between the pieces while all are rewritten at once.
-        joined = b"\xff".join([piece.encode("utf-8", "replace") for piece in numbers])
-        ids, lengths = [], []
-        for written in joined.decode("latin-1").translate(characters).split("\xff") if numbers else ():
-            tokens = model.tokenize(written)
-            ids.extend([t.id for t in tokens])
-            lengths.append(len(tokens))
-        sizes = np.array(lengths, np.int64)
-        total = np.append(0, np.cumsum(sizes[which]))
-        ends = np.cumsum([0, *map(len, found)])
-        return (np.array(ids, np.int32)[expand((np.cumsum(sizes) - sizes)[which], sizes[which])],
-                total[ends[1:]] - total[ends[:-1]])
-
-    return UnitEncoder(encode_units)
+    byte_of = {character: byte for byte, character in byte_characters().items()}
+    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
+    ranks = {bytes(byte_of.get(ord(c), ord(c)) for c in token): rank for token, rank in vocabulary.items()}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The text's ids. Runs of white space too long for the encoder's pattern take the file's own, slower tokenizer."""
+    try:
+        return worker_tokenizer(path).encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 class TierPacker:
@@ -157,7 +148,7 @@ def pack_documents(df: DataFrame, tokenizer_path: str, end_id: int, key: str = "
     schema = pa.schema(list(zip(fields, types)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_tokenizer(SparkFiles.get(name))
+        path = SparkFiles.get(name)
         packer = TierPacker(tiers)
         first_id = TaskContext.get().partitionId() << 33  # leaves 2**33 sequences to each task
         documents: dict[int, tuple[int, np.ndarray]] = {}  # of pieces not packed yet
@@ -186,15 +177,14 @@ def pack_documents(df: DataFrame, tokenizer_path: str, end_id: int, key: str = "
                     [pa.array(column, kind) for column, kind in zip(zip(*out), types)], schema=schema)
 
         for batch in batches:
-            for row, texts, ids, counts in encoder.encode_column(batch.column("text")):
-                ends = np.append(0, np.cumsum(counts))
-                for owner, a, b in zip(batch.column("key").slice(row, len(texts)).to_pylist(), ends, ends[1:]):
-                    documents[number] = owner, np.append(ids[a:b], end_id).astype("<u4")
-                    longest, length = packer.tiers[-1], int(b - a) + 1
-                    for start in range(0, length, longest):
-                        packer.route(number, start, min(longest, length - start))
-                    number += 1
-                    held += length
+            for owner, text in zip(batch.column("key").to_pylist(), batch.column("text")):
+                ids = np.append(token_ids(path, text.as_py() or ""), end_id).astype("<u4")
+                documents[number] = owner, ids
+                longest, length = packer.tiers[-1], len(ids)
+                for start in range(0, length, longest):
+                    packer.route(number, start, min(longest, length - start))
+                number += 1
+                held += length
                 if held >= LOT_TOKENS:
                     yield from packed(last=False)
                     held = 0

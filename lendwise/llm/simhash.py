@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lendwise.config import checkpoint_root
 from lendwise.llm.batches import bound_batches
+from lendwise.llm.columns import quoted_columns
 from lendwise.llm.components import connected_components, unite
 from lendwise.llm.tiles import items, tile_pairs
 
@@ -130,7 +131,7 @@ def one_per_group(df: DataFrame, shingle_words: int, radius: int, key: str = "do
     groups = _rooted(df, shingle_words, radius, key, text)
     kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
     roots = groups.where(F.col("component_id").isNull()).select("fingerprint", "root").distinct()
-    keyless = (df.where(F.col(key).isNull()).select(F.struct(*df.columns).alias("row"), mark(text).alias("fingerprint"))
+    keyless = (df.where(F.col(key).isNull()).select(F.struct(*quoted_columns(df)).alias("row"), mark(text).alias("fingerprint"))
                .join(roots, "fingerprint").groupBy("root")
                .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*"))
-    return df.join(kept, key, "left_semi").select(*df.columns).unionByName(keyless)
+    return df.join(kept, key, "left_semi").select(*quoted_columns(df)).unionByName(keyless)
