@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import groupby
 
 import numpy as np
@@ -81,6 +81,14 @@ def trigram_counts(df: DataFrame, text: str = "text") -> np.ndarray:
     return counts.reshape(CLASSES, CLASSES, CLASSES)
 
 
+def _joined(letters: tuple | None) -> str:
+    found = []
+    while letters:
+        letters, letter = letters
+        found.append(letter)
+    return "".join(reversed(found))
+
+
 class Deobfuscator:
     """Finds the plain word behind an obfuscated one."""
 
@@ -97,7 +105,8 @@ class Deobfuscator:
     @cached_property
     def restore(self):
         """``restore(text)``: the most likely letters of a text in lower case."""
-        return lru_cache(maxsize=200_000)(self._restore)
+        # The cache must not refer to this object: a task's memory is then free as soon as the task ends.
+        return lru_cache(maxsize=200_000)(partial(self._restore, self._cost))
 
     @staticmethod
     def _options(text: str) -> Iterator[list[tuple[str, float]]]:
@@ -112,21 +121,29 @@ class Deobfuscator:
             for _ in range(length - 1):
                 yield [*options, ("", REPEAT_COST if length > 2 else DOUBLE_COST)]
 
-    def _restore(self, text: str) -> str:
-        states = {(0, 0): (0.0, "")}
-        for options in self._options(text):
+    @staticmethod
+    def _restore(costs: np.ndarray, text: str) -> str:
+        """Letters are kept as (letters before, letter), so a step costs the same however long the text is."""
+        found: list[str] = []
+        states: dict = {(0, 0): (0.0, None)}
+        for options in Deobfuscator._options(text):
             after: dict = {}
             for (a, b), (cost, letters) in states.items():
                 for letter, extra in options:
                     if letter:
                         c = ord(letter) - 96
-                        state, total = (b, c), cost + extra + self._cost[a, b, c]
+                        state, total = (b, c), cost + extra + costs[a, b, c]
                     else:
                         state, total = (a, b), cost + extra
                     if state not in after or total < after[state][0]:
-                        after[state] = total, letters + letter
+                        after[state] = total, (letters, letter) if letter else letters
             states = after
-        return min((cost + self._cost[a, b, 0], letters) for (a, b), (cost, letters) in states.items())[1]
+            if len(states) == 1:  # all readings agree so far
+                (state, (cost, letters)), = states.items()
+                found.append(_joined(letters))
+                states = {state: (cost, None)}
+        best = min((cost + costs[a, b, 0], _joined(letters)) for (a, b), (cost, letters) in states.items())
+        return "".join(found) + best[1]
 
     def plain_forms(self, token: str) -> set[str]:
         """What a token may stand for if it is disguised; exclamation marks at its end may be letters or not."""
