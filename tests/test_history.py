@@ -74,7 +74,11 @@ def test_one_large_group_is_looked_back_over_in_many_tasks(spark):
     rows = [("hot" if i % 9 else "cold", i * 7 % 1000, i % 13, i if i % 4 == 0 else None) for i in range(1000)]
     df = spark.createDataFrame(rows, "name string, at int, amount int, mark int")
     got = running_before(df, ["name"], ["at"], {"total": "amount"}, {"latest": "mark"}, num_partitions=7)
-    tasks = got.where("name = 'hot'").select(F.spark_partition_id()).distinct().count()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put so few rows together again
+    try:
+        tasks = got.where("name = 'hot'").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
     want, total, latest = set(), {}, {}
     for name, at, amount, mark in sorted(rows, key=lambda r: r[1]):
         want.add((name, at, total.get(name, 0), latest.get(name)))
