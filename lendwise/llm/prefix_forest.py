@@ -3,8 +3,8 @@
 Each tree maps a vector to a long bit string, one bit for each of its random
 directions, and keeps the strings sorted. A query descends in every tree to the
 strings that share its longest prefix. Then all trees ascend together, one bit at a
-time, until the strings under the shared prefixes are candidates enough. Exact
-distances rank the candidates.
+time, until the strings under the shared prefixes are enough. The vectors that share
+the longest prefixes in the most trees are candidates, and exact distances rank them.
 
 Vectors are dealt to blocks by a hash, each with its own forest; queries visit every
 block, and a ranking per query merges what the blocks found.
@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 from lendwise.llm.embedding_dedup import usable
 from lendwise.llm.tiles import items, matrix, tile_pairs
 
-TREES = 24
-BITS = 32
+TREES = 96
+BITS = 16
 BLOCK_ROWS = 8192
-#: Candidates that end the ascent, as a part of the block.
-CANDIDATE_SHARE = 0.35
+#: Vectors compared exactly, as a part of the block.
+CANDIDATE_SHARE = 0.2
+#: Strings found, in all trees together, that end the ascent, as a multiple of the block.
+STRINGS_FOUND = 16
+#: Depths from there down at which sharing a prefix counts once more.
+COUNTED_DEPTHS = 3
 
 
 class PrefixForest:
@@ -34,41 +38,44 @@ class PrefixForest:
 
     def __init__(self, vectors: np.ndarray, trees: int = TREES, bits: int = BITS, seed: int = 11):
         self.trees, self.bits = trees, bits
-        self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * bits))
-        projected = vectors @ self._directions
-        self._middle = np.median(projected, axis=0)  # so that each bit halves the block
-        strings = self._strings(projected)
-        self._order = np.argsort(strings, axis=1, kind="stable")
-        self._sorted = np.take_along_axis(strings, self._order, axis=1)
-
-    def _strings(self, projected: np.ndarray) -> np.ndarray:
-        """Bit strings as numbers, by tree and vector; the first direction is the highest bit."""
-        ones = (projected > self._middle).reshape(len(projected), self.trees, self.bits)
-        return (ones.astype(np.uint64) << np.arange(self.bits - 1, -1, -1, dtype=np.uint64)).sum(2).T
-
-    def candidates(self, queries: np.ndarray, least: int) -> Iterator[np.ndarray]:
-        """For each query the positions of at least ``least`` vectors, or of all."""
-        strings = self._strings(queries @ self._directions)
+        self._directions = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], bits))
+        self._middle = np.empty((trees, bits))
+        self._order = np.empty((trees, len(vectors)), np.int64)
+        self._sorted = np.empty((trees, len(vectors)), np.uint64)
+        for tree in range(trees):  # one by one, so that the projections of all trees needn't fit in memory
+            self._middle[tree] = np.median(vectors @ self._directions[tree], axis=0)  # each bit halves the block
+            strings = self._strings(vectors, tree)
+            self._order[tree] = np.argsort(strings, kind="stable")
+            self._sorted[tree] = strings[self._order[tree]]
+
+    def _strings(self, vectors: np.ndarray, tree: int) -> np.ndarray:
+        """Bit strings as numbers; the first direction is the highest bit."""
+        ones = vectors @ self._directions[tree] > self._middle[tree]
+        return (ones.astype(np.uint64) << np.arange(self.bits - 1, -1, -1, dtype=np.uint64)).sum(1)
+
+    def candidates(self, queries: np.ndarray, number: int) -> Iterator[np.ndarray]:
+        """For each query the positions of ``number`` vectors, or of all if there are fewer."""
+        rows = self._order.shape[1]
         low = np.empty((self.bits + 1, self.trees, len(queries)), np.int64)
         high = np.empty_like(low)
-        for depth in range(self.bits + 1):
-            free = np.uint64((1 << (self.bits - depth)) - 1)
-            for tree in range(self.trees):
-                first = strings[tree] & ~free
+        for tree in range(self.trees):
+            strings = self._strings(queries, tree)
+            for depth in range(self.bits + 1):
+                free = np.uint64((1 << (self.bits - depth)) - 1)
+                first = strings & ~free
                 low[depth, tree] = np.searchsorted(self._sorted[tree], first)
                 high[depth, tree] = np.searchsorted(self._sorted[tree], first | free, side="right")
         under = (high - low).sum(1)
         for q in range(len(queries)):
-            seen = np.zeros(self._order.shape[1], bool)
-            # Fewer strings than wanted can't hold enough vectors: start above them.
-            depth = int(np.flatnonzero(under[:, q] >= min(least, len(seen)))[-1])
-            while True:
-                for tree in range(self.trees):
-                    seen[self._order[tree, low[depth, tree, q]:high[depth, tree, q]]] = True
-                if depth == 0 or seen.sum() >= least:
-                    break
-                depth -= 1
-            yield np.flatnonzero(seen)
+            if number >= rows:
+                yield np.arange(rows)
+                continue
+            end = int(np.flatnonzero(under[:, q] >= min(STRINGS_FOUND, self.trees) * rows)[-1])
+            shared = np.zeros(rows, np.int64)
+            for depth in range(end, min(end + COUNTED_DEPTHS, self.bits + 1)):
+                found = [order[a:b] for order, a, b in zip(self._order, low[depth, :, q], high[depth, :, q])]
+                shared += np.bincount(np.concatenate(found), minlength=rows)
+            yield np.argpartition(-shared, number)[:number]
 
 
 def _search(k: int, share: float):
@@ -79,8 +86,8 @@ def _search(k: int, share: float):
                 query_ids, ids = queries.field("id").to_numpy(), block.field("id").to_numpy()
                 wanted, vectors = matrix(queries.field("vector")), matrix(block.field("vector"))
                 forest, found = PrefixForest(vectors), []
-                least = max(k + 1, int(np.ceil(share * len(ids))))
-                for i, at in enumerate(forest.candidates(wanted, least)):
+                number = max(10 * (k + 1), int(np.ceil(share * len(ids))))
+                for i, at in enumerate(forest.candidates(wanted, number)):
                     at = at[ids[at] != query_ids[i]]
                     score = np.sqrt(((vectors[at] - wanted[i]) ** 2).sum(1))
                     best = np.lexsort((ids[at], score))[:k]

@@ -1,10 +1,12 @@
 """Near-duplicate and search operators against brute force. All texts and vectors are made up."""
 
+import os
 import random
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from lendwise.llm import embedding_dedup, jobs, line_dedup, prefix_forest, simhash
 from lendwise.llm.components import connected_components
@@ -125,6 +127,18 @@ def test_nearest_vectors(spark):
     assert prefix_forest.nearest_vectors(df, df.limit(0), 10).count() == 0
 
 
+def test_recall_over_all_vectors(spark):
+    df = jobs.table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "embeddings")
+    rows = df.toPandas()
+    ids, vectors = rows.vec_id.to_numpy(), np.stack(rows.embedding).astype(float)
+    found = prefix_forest.nearest_vectors(df, df, 10).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
+    found, hits = {r.query_id: r.ids for r in found}, 0
+    for i, vector in zip(ids, vectors):
+        distance = np.where(ids == i, np.inf, ((vectors - vector) ** 2).sum(1))
+        hits += np.isin(found[i], ids[np.argsort(distance)[:10]]).sum()
+    assert hits >= 0.93 * 10 * len(ids)
+
+
 def repeated_by_brute_force(texts, least):
     """Lines of every run of ``least`` words or more that occurs earlier."""
     places = [(d, i, " ".join(line.split())) for d, t in texts for i, line in enumerate(line_dedup.split_lines(t or ""))]
