@@ -30,8 +30,6 @@ FIT_ROWS = 10_000
 #: much likelier it must be there than in clean ones.
 LEAST_CONTEXTS = 5
 LEAST_RATIO = 8.0
-#: Words a model keeps, at most; those of most evidence.
-MAX_WORDS = 5_000
 
 #: Letters that a character of obfuscated text may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -49,12 +47,18 @@ _CLASS[97:123] = np.arange(1, 27)
 _CLASS[128:] = 27
 
 _WORDS = re.compile(r"[^\W\d_]+")
+#: Latin letters, with accents and without.
+_LATIN = "a-zß-öø-ɏ"
 #: What a disguised word may consist of.
-_TOKEN = re.compile(r"[a-z0-9@$!+|]+")
+_TOKEN = re.compile(rf"[{_LATIN}0-9@$!+|]+")
+#: A number, sum of money or phone number is read as such, never as letters.
+_NUMBER = re.compile(r"[$+|]?[0-9]+(?:[+|][0-9]+)*(?:[$+|]|!*)")
 #: A look-alike beside a letter or another look-alike, or a letter twice in a row.
-_DISGUISED = re.compile(r"[0-9@$!+|][a-z0-9@$!+|]|[a-z][0-9@$!+|]|([a-z])\1")
-#: Four or more single characters with separators between each two.
-_SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!|+](?:[ .\-_*]+[a-z0-9@$!|+]){3,}(?![^\W_])")
+_DISGUISED = re.compile(rf"[0-9@$!+|][{_LATIN}0-9@$!+|]|[{_LATIN}][0-9@$!+|]|([{_LATIN}])\1")
+#: Single characters with separators between each two.
+_SPACED = re.compile(rf"(?<![^\W_])[{_LATIN}0-9@$!|+](?:[ .\-_*]+[{_LATIN}0-9@$!|+])+(?![^\W_])")
+#: Spaced-out words up to this length must stand alone; longer ones may have others beside them.
+ALONE = 3
 
 
 def trigram_counts(df: DataFrame, text: str = "text") -> np.ndarray:
@@ -115,7 +119,7 @@ class Deobfuscator:
             if c in SEPARATORS:
                 continue
             length = min(len(list(run)), 3)  # three of a kind say as much as more
-            options = [(c, 0.0)] if "a" <= c <= "z" else \
+            options = [(c, 0.0)] if c.isalpha() else \
                 [*((letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(c, "")), ("", STRAY_COST)]
             yield options
             for _ in range(length - 1):
@@ -130,9 +134,12 @@ class Deobfuscator:
             after: dict = {}
             for (a, b), (cost, letters) in states.items():
                 for letter, extra in options:
-                    if letter:
+                    if letter and letter.isascii():
                         c = ord(letter) - 96
                         state, total = (b, c), cost + extra + costs[a, b, c]
+                    elif letter:  # the language model counts its bytes
+                        more = (len(letter.encode()) - 2) * costs[27, 27, 27]
+                        state, total = (27, 27), cost + extra + costs[a, b, 27] + costs[b, 27, 27] + more
                     else:
                         state, total = (a, b), cost + extra
                     if state not in after or total < after[state][0]:
@@ -147,7 +154,8 @@ class Deobfuscator:
 
     def plain_forms(self, token: str) -> set[str]:
         """What a token may stand for if it is disguised; exclamation marks at its end may be letters or not."""
-        return {self.restore(form) for form in {token, token.rstrip("!")} if _DISGUISED.search(form)}
+        return {self.restore(form) for form in {token, token.rstrip("!")}
+                if _DISGUISED.search(form) and not _NUMBER.fullmatch(form)}
 
     def hidden_words(self, text: str) -> set[str]:
         """The restored words of the distinct disguised words of a text in lower case."""
@@ -155,7 +163,7 @@ class Deobfuscator:
 
     def spaced_words(self, text: str) -> Iterator[str]:
         """Letters written one by one, restored and joined; neighbouring words may be among them."""
-        return (self.restore(match[0]) for match in _SPACED.finditer(text))
+        return (self.restore(match[0]) for match in _SPACED.finditer(text) if any(map(str.isalpha, match[0])))
 
 
 class ToxicityModel:
@@ -163,6 +171,7 @@ class ToxicityModel:
 
     def __init__(self, deobfuscator: Deobfuscator, prior: float, weights: dict[str, float]):
         self.deobfuscator, self.prior, self.weights = deobfuscator, prior, weights
+        self._lengths = sorted({len(w) for w in weights if len(w) > ALONE})
 
     def score(self, text: str) -> float:
         """0 to 1, higher for texts likelier toxic."""
@@ -171,7 +180,8 @@ class ToxicityModel:
         if self.weights:
             words |= self.weights.keys() & self.deobfuscator.hidden_words(text)
             for letters in self.deobfuscator.spaced_words(text):
-                words |= {w for w in self.weights if len(w) > 3 and w in letters}
+                words |= self.weights.keys() & {letters, *(letters[i:i + n] for n in self._lengths
+                                                           for i in range(len(letters) - n + 1))}
         return 1 / (1 + math.exp(-min(50.0, self.prior + sum(self.weights[w] for w in words))))
 
 
@@ -220,7 +230,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
                  .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
                  .withColumn("weight", weight)
                  .where((F.col("toxic") >= LEAST_CONTEXTS) & (F.col("weight") >= math.log(LEAST_RATIO)))
-                 .orderBy(F.desc(F.col("weight") * F.col("toxic")), "word").limit(MAX_WORDS))
+                 .select("word", "weight"))  # at most the words of the sample
         return ToxicityModel(deobfuscator, prior, {r.word: r.weight for r in words.collect()})
     finally:
         sample.unpersist()

@@ -76,9 +76,14 @@ class RuleIndex:
         self._offsets, self._texts = read("offsets", "<i8"), read("texts", np.uint8)
         self._digests = read("digests", "<u8") if len(self._offsets) > 1 else np.empty(0, "<u8")
         self._lengths = read("path_lengths", "<i8").tolist()
+        self._longest = int(np.diff(self._offsets).max(initial=0))
 
     def _candidates(self, host: str, path: str) -> list[str]:
         """Every rule that would fit, the longest first; of equal lengths the longer host."""
+        if len(host) > self._longest:  # only its end can be the host of a rule
+            host = host[-self._longest - 1:].partition(".")[2]
+            if not host:
+                return []
         labels = host.split(".")
         hosts = [".".join(labels[i:]) for i in range(len(labels))]
         starts = [path[:n] for n in self._lengths if n <= len(path)]

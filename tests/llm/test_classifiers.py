@@ -2,8 +2,9 @@
 
 import os
 import zlib
-from itertools import count
+from itertools import count, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,35 @@ def test_disguised_words_count_in_scores(spark):
     assert model.score("nothing to see here! a good letter of 2023, 100% + 7") < 0.5
 
 
+def test_numbers_accents_and_short_spaced_words(spark):
+    # Texts and disguises are made up for the test.
+    plain = ["what a bigot", "so blödmann du", "an ass", "our office is at the zip code today", "a class"] * 20
+    counts = toxicity.trigram_counts(spark.createDataFrame([(t,) for t in plain], "text string"))
+    model = toxicity.ToxicityModel(toxicity.Deobfuscator(counts), -2.0, dict.fromkeys(["bigot", "blödmann", "ass"], 4.0))
+    clean = ["81607", "+81607", "81607!", "$455", "8 1 6 0 7", "c l a s s", "455|455"]
+    assert [t for t in clean if model.score(f"our office is at zip {t} today") > 0.5] == []
+    toxic = ["b1607", "blödm4nn", "b l ö d m a n n", "a s s", "@$$", "4$$"]
+    assert [t for t in toxic if model.score(f"you are {t}, they said") < 0.5] == []
+
+
+def test_decoder_finds_the_cheapest_of_all_readings():
+    counts = np.random.default_rng(3).integers(0, 50, (toxicity.CLASSES,) * 3).astype(float)
+    decoder = toxicity.Deobfuscator(counts)
+
+    def cost(reading):
+        total, a, b = 0.0, 0, 0
+        for letter, extra in reading:
+            total += extra
+            if letter:
+                for c in [ord(letter) - 96] if letter.isascii() else [27] * len(letter.encode()):
+                    total, a, b = total + decoder._cost[a, b, c], b, c
+        return total + decoder._cost[a, b, 0]
+
+    for token in ("1d10t", "|||1", "s++up!d", "aab33", "b1öd4", "7.1 1", "@$$"):
+        best = min(product(*decoder._options(token)), key=cost)
+        assert decoder.restore(token) == "".join(letter for letter, _ in best)
+
+
 RULES = [("allow", "org/"), ("block", "example.org/a/"), ("block", "example.org/a/b1"), ("allow", "net/x")]
 
 
@@ -107,6 +137,8 @@ def test_longest_rule_decides(spark):
         "http://example.org?x=/a/": ("example.org", "", None, "block"),
         "http://net/x://y": ("net", "/x://y", "net/x", "allow"),
         "example.org/a/": ("", "", None, "block"), "": ("", "", None, "block"), None: ("", "", None, "block"),
+        f"http://{'a.' * 100_000}example.org/a/": ("a." * 100_000 + "example.org", "/a/", "example.org/a/", "block"),
+        f"http://{'a' * 100_000}/a/": ("a" * 100_000, "/a/", None, "block"),
         "://": ("", "", None, "block"), "a://h.net/X": ("h.net", "/X", None, "block"),
     }
     df = spark.createDataFrame([(i, u, "h") for i, u in enumerate(cases)], "page_id bigint, url string, host string")
