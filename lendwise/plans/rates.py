@@ -13,7 +13,7 @@ from lendwise.operators import model as model_ops
 from lendwise.operators import panel as panel_ops
 from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, daily_cross_section,
                                    feature_table, market_statistics, output, rate_panel,
-                                   wide_rate_panel)
+                                   wide_rate_panel, write_parquet)
 from lendwise.sources.csv_io import read_csv_table, write_csv_table
 
 
@@ -59,9 +59,8 @@ def sorted_rate_panel(spark: SparkSession, root: str) -> DataFrame:
     """The rate panel numbered from 0 in (Ticker, Date) order, written in that order."""
     numbered = global_positions(rate_panel(spark, root), ["Ticker", "Date"], "row_index", start=0)
     path = output(spark, root, "sorted_rate_panel")
-    numbered.select("row_index", "Date", "Ticker", "SyntheticBorrowRate") \
-            .orderBy("row_index").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # The numbered rows still lie in order, within and over partitions.
+    return write_parquet(numbered.select("row_index", "Date", "Ticker", "SyntheticBorrowRate"), path)
 
 
 def top_borrow_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -1,19 +1,22 @@
 """Files give back what was written, streams resume after a restart, and broken models are errors."""
 
+import glob
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from lendwise.operators import features as feature_ops
+from lendwise.operators.market import attach_market_stats
 from lendwise.plans import allocations, modelling, rates, streams
-from lendwise.plans.common import feature_table
+from lendwise.plans.common import feature_table, output
 from lendwise.sources.csv_io import read_csv_table, write_csv_table
 from lendwise.sources.market_wide import read_wide_files, write_wide_csv
 
-ODD_NAMES = [" AB ", "", None, 'say "hi"', "back\\slash", "a,b", "line\nbreak", "'", "ab", "AB"]
+ODD_NAMES = [" AB ", "", None, 'say "hi"', "back\\slash", "a,b", "line\nbreak", "\r\n", "\\N", "\\n", "\\bn\\\\n", "'", "ab", "AB"]
 
 
 def test_csv_keeps_every_text(spark, scratch_dir):
@@ -23,7 +26,7 @@ def test_csv_keeps_every_text(spark, scratch_dir):
 
 
 def test_wide_files_keep_odd_tickers(spark, scratch_dir):
-    names = ["A_B", "a_b", "X.Y", 'Q"Q', "C,D", " E", "F_Close"]
+    names = ["A_B", "a_b", "X.Y", 'Q"Q', "C,D", " E", "F_Close", "G\nG", "H\\n\r"]
     rows = [(f"2024-01-0{d}", n, 0.1 + d / 3 + i, d * 10 if d != 2 else None)
             for i, n in enumerate(names) for d in (1, 2, 3) if (i + d) % 4]
     bars = spark.createDataFrame(rows, "Date string, Ticker string, Close double, Volume bigint") \
@@ -35,6 +38,22 @@ def test_wide_files_keep_odd_tickers(spark, scratch_dir):
                      for n in names for d in (1, 2, 3)}
 
 
+def test_sorted_panel_files_are_in_order(spark):
+    rates.sorted_rate_panel(spark, data_dir("sf0.001"))
+    path = output(spark, data_dir("sf0.001"), "sorted_rate_panel")
+    parts = sorted(glob.glob(f"{path.removeprefix('file:')}/part-*.parquet"))
+    found = [i for part in parts for i in pq.read_table(part).column("row_index").to_pylist()]
+    assert found == list(range(len(found))) and found
+
+
+def test_an_unknown_ticker_fails_the_job(spark):
+    predictions = spark.createDataFrame([("A", 0.1), ("a", 0.2)], "Ticker string, PredictedBorrowRate double")
+    stats = spark.createDataFrame([("A", 5.0, 10.0)], "Ticker string, LastClose double, AvgDailyVolume double")
+    assert attach_market_stats(predictions.where("Ticker = 'A'"), stats).collect() == [("A", 0.1, 5.0, 10.0)]
+    with pytest.raises(Exception, match="no market statistics for ticker a"):
+        attach_market_stats(predictions, stats).collect()
+
+
 def test_tickets_stay_single_after_a_restart(spark, scratch_dir):
     root = data_dir("sf0.001")
     first = streams.ticket_metrics_stream(spark, root).count()
