@@ -356,22 +356,28 @@ def income_backtest(forecasts: DataFrame) -> DataFrame:
                      income("PredictedBorrowRate", "AllocationShares").alias("best_income")))
 
 
-def forecast_accuracy(books: DataFrame, forecasts: DataFrame, rates: DataFrame,
-                      fallback_rates: DataFrame) -> DataFrame:
-    """Error of each desk's forecasts against the rates that came true on their books' dates.
+def forecast_errors(books: DataFrame, forecasts: DataFrame, rates: DataFrame, fallback_rates: DataFrame) -> DataFrame:
+    """Each forecast with its book's ``desk`` and date, and its ``error`` against the rate that came true then.
 
     ``rates`` and ``fallback_rates`` are panels of Date, Ticker and SyntheticBorrowRate; the second
-    serves where the first has no rate. Forecasts without a rate on either side count but have no error.
+    serves where the first has no rate. Forecasts without a rate on either side have no error.
     """
     def panel(df: DataFrame, out: str) -> DataFrame:
         return df.select(F.col("Date").alias("as_of"), F.col("Ticker").alias("ticker"),
                          F.col("SyntheticBorrowRate").alias(out))
 
-    rows = (unique_forecasts(forecasts, ("forecast_id", "book_id", "ticker", "predicted_rate"))
+    return (unique_forecasts(forecasts, ("forecast_id", "book_id", "ticker", "predicted_rate"))
             .join(books.select("book_id", "desk", "as_of"), "book_id")
             .join(panel(rates, "_first"), ["as_of", "ticker"], "left")
             .join(panel(fallback_rates, "_second"), ["as_of", "ticker"], "left")
-            .withColumn("error", nan_to_null("predicted_rate") - F.coalesce("_first", "_second")))
+            .withColumn("error", nan_to_null("predicted_rate") - F.coalesce("_first", "_second"))
+            .drop("_first", "_second"))
+
+
+def forecast_accuracy(books: DataFrame, forecasts: DataFrame, rates: DataFrame,
+                      fallback_rates: DataFrame) -> DataFrame:
+    """Number of each desk's forecasts, and bias and size of their ``forecast_errors``."""
+    rows = forecast_errors(books, forecasts, rates, fallback_rates)
     return rows.groupBy("desk").agg(
         F.count(F.lit(1)).alias("forecasts"), F.count("error").alias("scored"), F.avg("error").alias("bias"),
         F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))

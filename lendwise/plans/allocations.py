@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import market as market_ops
+from lendwise.operators.error_percentiles import daily_error_sketches, error_percentiles
 from lendwise.operators.history import evening_forecasts, market_stats_at
 from lendwise.operators.panel import ticker_order, with_synthetic_rate
 from lendwise.plans.common import (aligned_panel, bar_keys, clean_bars, feed_by_ticker, output, rate_panel,
@@ -190,11 +191,22 @@ def liquidity_shortfall_by_desk(spark: SparkSession, root: str) -> DataFrame:
 WIDE_FILE_TICKERS = {"BRQ": "BRQ.B"}
 
 
+def _forecasts_and_rates(spark: SparkSession, root: str) -> tuple[DataFrame, ...]:
+    """Books, their forecasts, and the rates of the bar feed's and the wide file's tickers."""
+    wide = wide_rate_panel(spark, root).replace(WIDE_FILE_TICKERS, subset=["Ticker"])
+    return *_books(spark, root), rate_panel(spark, root), wide
+
+
 def forecast_accuracy_by_desk(spark: SparkSession, root: str) -> DataFrame:
     """How far each desk's forecasts were from the borrow rates that came true."""
-    books, forecasts = _books(spark, root)
-    wide = wide_rate_panel(spark, root).replace(WIDE_FILE_TICKERS, subset=["Ticker"])
-    return alloc_ops.forecast_accuracy(books, forecasts, rate_panel(spark, root), wide)
+    return alloc_ops.forecast_accuracy(*_forecasts_and_rates(spark, root))
+
+
+def forecast_error_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and worst errors of each desk's forecasts by month, merged from the daily sketches this job stores."""
+    errors = alloc_ops.forecast_errors(*_forecasts_and_rates(spark, root))
+    sketches = write_parquet(daily_error_sketches(errors), output(spark, root, "forecast_error_sketches"))
+    return error_percentiles(sketches, ["desk", F.trunc("as_of", "month").alias("month")])
 
 
 def forecast_staleness(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from lendwise.sources import tables
 from lendwise.sources.csv_io import read_csv_table, write_csv_table
 from lendwise.sources.market_wide import (read_wide_files, wide_as_panel, wide_ticker_names as names_of,
                                           wide_to_long, write_wide_csv)
+from lendwise.sources.snapshots import snapshot_changes, write_snapshot
 
 
 def ingest_bar_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -67,6 +68,16 @@ def export_market_wide(spark: SparkSession, root: str) -> DataFrame:
     return read_wide_files(spark, path)
 
 
+def bar_change_log(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Clean bars that deliveries of the last ``days`` days added or corrected, with their values before and now."""
+    feed, paths = feed_by_ticker(spark, root), [output(spark, root, f"snapshots/{name}") for name in ("before", "now")]
+    latest = tables.read_bar_feed(spark, root).select(F.max("received_at")).scalar()
+    before = feed.where(F.col("received_at") <= latest - F.make_dt_interval(F.lit(days)))
+    for records, path in zip((before, feed), paths):
+        write_snapshot(bar_ops.clean_bars(records), path)
+    return snapshot_changes(spark, *paths)
+
+
 def list_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tickers in code-point order with first and last bar dates."""
     spans = bar_ops.ticker_spans(clean_bars(spark, root))
