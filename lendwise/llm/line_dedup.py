@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from lendwise.config import checkpoint_root
 from lendwise.llm.columns import quoted_columns
 
-#: A line ends with a line break or a sentence; white space after it belongs to it.
-_LINE = re.compile(r"[^\n.!?。！？]*(?:[.!?。！？]+|\n|\Z)\s*")
+#: A line ends with a line break, a sentence or a part of one; white space after it belongs to it. Passages often
+#: begin or end within a sentence, and only their whole lines are found.
+_LINE = re.compile(r"[^\n.!?,;:。！？，；：、]*(?:[.!?,;:。！？，；：、]+|\n|\Z)\s*")
 #: Characters of scripts without spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
 _UNSPACED = re.compile("[\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
                        "\uf900-\ufaff\U00020000-\U0003ffff]")

@@ -159,7 +159,7 @@ def test_repeated_runs_equal_brute_force(spark):
     lines = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(12)]
     texts = [(0, None), (1, ""), (2, "\n\n"), (3, "x. " * 30), (4, "no end")]
     for i in range(5, 45):
-        chosen = [rng.choice(lines) + rng.choice([". ", ".\n", "\n", "... ", "! ", "? "]) for _ in range(rng.randint(1, 14))]
+        chosen = [rng.choice(lines) + rng.choice([". ", ".\n", "\n", "... ", "! ", "? ", ", ", "; "]) for _ in range(rng.randint(1, 14))]
         texts.append((i, " ".join(chosen)))
     texts += [(50, texts[20][1]), (51, texts[20][1] + texts[21][1])]
     texts += [(52 + i, "Own. " + texts[20][1].replace(" ", space)) for i, space in enumerate(["  ", "\t", "\u00a0"])]
@@ -191,6 +191,15 @@ def test_questions_and_exclamations_are_lines(spark):
     assert left == {0: "One start! " + passage, 1: "Other start? "}
 
 
+def test_passages_may_begin_and_end_within_a_sentence(spark):
+    passage = ("invented words that run on for a while, then some more of them after a comma; and, as such sentences do, "
+               "yet another part that closes the long passage made up for this test, ")
+    rows = [(0, f"One text has {passage}and ends.", 1, "x"), (1, f"Quite another one, {passage}or goes on.", 1, "x")]
+    left = {r.doc_id: r.text for r in line_dedup.without_repeats(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert left[0] == rows[0][1]
+    assert left[1] == "Quite another one, invented words that run on for a while, or goes on."
+
+
 def test_unspaced_scripts_count_by_characters(spark):
     passage = "这是为测试而编写的一段重复文字。它没有空格，但是足够长，应当被找到！"
     df = spark.createDataFrame([(0, "第一篇。" + passage, 1, "x"), (1, "另一篇。" + passage, 1, "x")], DOCUMENTS)
