@@ -94,3 +94,20 @@ def test_exposure_flags_unknown_accounts(spark):
     exc = {r["trade_id"]: r["reason"] for r in tickets.ticket_exceptions(make_tickets(spark, rows), accts).collect()}
     assert exc == {2: "unknown_account",
                    3: "stop_not_below_entry,target_below_entry,unknown_account,ticker_untidy"}
+
+
+def test_paths_run_on_over_batches_without_sorting(spark):
+    df = spark.createDataFrame([(i, None, 100.0 * i, i % 4, 8.0, 0.0) for i in range(1, 9)], ACCOUNT_COLS)
+    rows_a_batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows_a_batch)
+    spark.conf.set(rows_a_batch, "7")
+    try:
+        paths = accounts.value_paths(df, paths=3)
+        plan = paths._jdf.queryExecution().executedPlan().toString()
+        found = {(r.account_id, r.path, r.month): r.value for r in paths.collect()}
+    finally:
+        spark.conf.set(rows_a_batch, before)
+    assert "Sort" not in plan and "Window" not in plan  # path rows are far too many to be sorted
+    assert set(found) == {(i, p, m) for i in range(1, 9) for p in (1, 2, 3) for m in range(12 * (i % 4) + 1)}
+    for (account, _, month), value in found.items():
+        assert math.isclose(value, 100.0 * account * (1 + 8.0 / 1200) ** month, rel_tol=1e-9)
