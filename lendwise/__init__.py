@@ -2,7 +2,7 @@
 
 From daily market bars the library derives per-ticker synthetic borrow-rate
 series, builds lag and rolling-window features, trains a gradient-boosted rate
-model with Spark ML and spreads a share budget across tickers under per-ticker
+model and spreads a share budget across tickers under per-ticker
 and liquidity caps, as a batch job or continuously with Structured Streaming.
 It also sizes and costs whole tables of trade tickets and projects account
 values.

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.operators.allocation import allocate_single_book
-from lendwise.operators.model import predict_rates, train_rate_model
+from lendwise.operators.model import RateModel, predict_rates, train_rate_model
 from lendwise.schemas import FEATURE_COLUMNS, LABEL_COLUMN
 
 
@@ -24,7 +23,7 @@ def next_day_rows(features: DataFrame) -> DataFrame:
                     "NextDate", F.col("NextRate").alias("label"), F.year("Date").alias("year")))
 
 
-def train_yearly_models(rows: DataFrame, **params) -> dict[int, PipelineModel]:
+def train_yearly_models(rows: DataFrame, **params) -> dict[int, RateModel]:
     """A model for every year of ``rows`` that has earlier rows to learn from.
 
     The driver sees only the list of years. Each model is fitted by the whole cluster, so they follow one another.
@@ -37,7 +36,7 @@ def train_yearly_models(rows: DataFrame, **params) -> dict[int, PipelineModel]:
     return models
 
 
-def yearly_results(rows: DataFrame, models: dict[int, PipelineModel]) -> DataFrame:
+def yearly_results(rows: DataFrame, models: dict[int, RateModel]) -> DataFrame:
     """Per year with a model: squared errors and lending income of its forecasts, beside naive and perfect ones.
 
     Every date is allocated once for each of the three forecasts, all in one pass. Income counts the rates that came

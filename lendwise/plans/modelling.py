@@ -7,7 +7,6 @@ load it and train one only when none has been saved yet.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ def _split_features(spark: SparkSession, root: str) -> DataFrame:
     return feature_ops.positional_split(feature_table(spark, root)).persist()
 
 
-def _metrics_row(model: PipelineModel, split: DataFrame) -> DataFrame:
+def _metrics_row(model: model_ops.RateModel, split: DataFrame) -> DataFrame:
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     metrics = model_ops.regression_metrics(model_ops.predict_rates(model, test))
@@ -57,7 +56,7 @@ def train_borrow_rate_model(spark: SparkSession, root: str) -> DataFrame:
         split.unpersist()
 
 
-def saved_model(spark: SparkSession, root: str) -> PipelineModel:
+def saved_model(spark: SparkSession, root: str) -> model_ops.RateModel:
     """The saved model of this dataset, trained and saved first if there is none.
 
     A model that exists but can't be read is an error, not a reason to train again.
@@ -98,7 +97,7 @@ def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     return score_both(model, model_ops.load_model(path), test)
 
 
-def score_both(model: PipelineModel, reloaded: PipelineModel, test: DataFrame) -> DataFrame:
+def score_both(model: model_ops.RateModel, reloaded: model_ops.RateModel, test: DataFrame) -> DataFrame:
     """Predictions of a fitted model and its reloaded copy, side by side."""
     before = model_ops.predict_rates(model, test, out="prediction_before")
     after = model_ops.predict_rates(reloaded, test, out="prediction_after").select(
