@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwise.config import checkpoint_root
 from lendwise.functions.numeric import rolling_stddev
-from lendwise.functions.ordering import global_positions
+from lendwise.functions.ordering import running_sum_before
 from lendwise.schemas import FEATURE_COLUMNS, LABEL_COLUMN
 
 
@@ -67,13 +68,20 @@ def positional_split(features: DataFrame, fraction: float = TRAIN_FRACTION) -> D
     floor(fraction * n), else 'test'.
 
     This reproduces a positional split over ticker-sorted rows: it is **not**
-    chronological (training holds whole early tickers). Positions come from a
-    range-partitioned sort, never from a single-task window.
+    chronological (training holds whole early tickers). A position is the row's
+    place within its ticker plus the rows of all earlier tickers, so only one
+    row per ticker is sorted across the cluster and the features are made once.
     """
-    positioned = global_positions(features, ["Ticker", "Date"], "position", start=1)
-    n = positioned.select(F.count(F.lit(1))).scalar()  # the numbered rows are stored, the features would be made again
-    cut = F.floor(F.lit(fraction) * n)
-    return positioned.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test"))
+    checkpoint_root(features.sparkSession)
+    numbered = features.withColumn("_place", F.row_number().over(rate_order())).checkpoint()
+    sizes = numbered.groupBy("Ticker").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = running_sum_before(sizes, [], ["Ticker"], "_rows", "_earlier").select("Ticker", "_earlier")
+    # One row per ticker. Rows without a ticker find no partner; they come first, with none before them.
+    position = F.coalesce("_earlier", F.lit(0)) + F.col("_place")
+    cut = F.floor(F.lit(fraction) * numbered.select(F.count(F.lit(1))).scalar())
+    return (numbered.join(F.broadcast(earlier), "Ticker", "left").withColumn("position", position)
+            .withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("test"))
+            .select(*features.columns, "position", "split"))
 
 
 def chronological_split(features: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:

@@ -51,3 +51,19 @@ def test_next_day_labels_drop_each_tickers_last_row(spark):
     bounds = split.groupBy("split").agg(F.min("Date").alias("lo"), F.max("Date").alias("hi")).collect()
     by = {r["split"]: r for r in bounds}
     assert by["train"]["hi"] < by["test"]["lo"]
+
+
+def test_positional_split_makes_the_features_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def rate(place):
+        made.add(1)
+        return float(place)
+
+    keys = [(ticker, day) for ticker in (None, "A", "B_1", "C") for day in range(10)]
+    rows = spark.createDataFrame(keys[::-1], "Ticker string, Date int").repartition(4)
+    split = feature_ops.positional_split(rows.withColumn("rate", rate("Date")), 0.6)
+    found = {(r.Ticker, r.Date): (r.position, r.split, r.rate) for r in split.collect()}
+    assert found == {key: (i + 1, "train" if i < 24 else "test", float(key[1])) for i, key in enumerate(keys)}
+    assert made.value == len(keys)
