@@ -1,16 +1,13 @@
 """Runs of lines that repeat earlier text, found with a suffix array over line ids.
 
 Texts become sequences of line ids. Only lines that occur again can belong to a repeated
-run, so the others just separate runs. Over what remains, prefix doubling
-ranks all suffixes by their first 1, 2, 4, ... lines: each round sorts the pairs
-of ranks that lie a prefix apart, by range over the cluster. Suffixes that agree on
-a prefix form an interval of the suffix array; the first of them in document
-order is the original and the others are later copies.
-
-A run must have a number of words to count. A repeated run of any length is the union
-of its shortest pieces with that many words, so it is enough to look up the
-intervals of the shortest such pieces that begin, and that end, at each line. Prefixes
-are doubled until they cover those.
+run, so the others just separate runs. A run must have a number of words to count, and a
+repeated run of any length is the union of its shortest pieces with that many words. So the
+suffixes of what remains need to be compared only up to the end of such pieces, those that
+begin and those that end at each line.
+
+One sort by range over the cluster brings equal pieces together, in document order. The
+first of them is the original, and each one that follows an equal piece is a later copy.
 """
 
 from __future__ import annotations
@@ -23,7 +20,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.config import checkpoint_root
@@ -45,6 +43,8 @@ SPARK_SEED = 42
 
 DOCUMENT = ("doc", "content")
 LINES = "doc bigint, content bigint, ids array<bigint>, words array<int>"
+#: The first or last piece of a partition.
+_EDGE = pa.struct([("part", pa.int32()), ("last", pa.bool_()), ("head", pa.int64()), ("digest", pa.int64())])
 
 
 def split_lines(text: str) -> list[str]:
@@ -77,37 +77,16 @@ def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc", "content", "ids", "words"])
 
 
-def _by_document(names: list[str], use):
-    """A function for ``mapInArrow`` on rows of ``_grouped``.
-
-    ``use`` turns the lines of one document into arrays for ``names``; the document's key is put before them.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column, ends = batch.column("lines"), batch.column("lines").offsets.to_pylist()
-            made = [use(column.values.slice(a, b - a)) for a, b in zip(ends, ends[1:])]
-            if made:
-                sizes = [len(arrays[0]) for arrays in made]
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in DOCUMENT),
-                     *(pa.array(np.concatenate(arrays)) for arrays in zip(*made))], names=[*DOCUMENT, *names])
-
-    return run
-
-
 def _grouped(lines: DataFrame, *columns: str) -> DataFrame:
     """The lines of each document as one array of structs; repeated rows merge before the shuffle."""
     return lines.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("line", *columns)).alias("lines"))
 
 
-def _runs(lines: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of lines that stand together: (order by line, start and end of each one's run, words before)."""
-    order = np.argsort(lines.field("line").to_numpy())
-    line = lines.field("line").to_numpy()[order]
-    opens = np.flatnonzero(np.append(True, np.diff(line) != 1))
+def _runs(owner: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each line's run: lines of one owner that stand together. They are sorted by both."""
+    opens = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(line) != 1)))
     ends = np.append(opens[1:], len(line))
-    words = np.append(0, np.cumsum(lines.field("words").to_numpy()[order], dtype=np.int64))
-    return order, np.repeat(opens, ends - opens), np.repeat(ends, ends - opens), words
+    return np.repeat(opens, ends - opens), np.repeat(ends, ends - opens)
 
 
 def _shortest(start: np.ndarray, end: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,79 +114,78 @@ def _look_up(rows: DataFrame, groups: DataFrame, key: list[str], value: str) ->
             .drop("spread", "known", "found"))
 
 
-def _repeated_lines(sequences: DataFrame, least_words: int) -> DataFrame:
-    """(doc, content, line, id, words, longest) of lines in runs whose every line occurs again.
-
-    Only runs of ``least_words`` words count; ``longest`` is the most lines in the shortest pieces with as many.
-    """
+def _repeated_lines(sequences: DataFrame) -> DataFrame:
+    """(doc, content, line, id, words) of all lines that occur again."""
     lines = sequences.select(*DOCUMENT, F.posexplode(F.arrays_zip("ids", "words")).alias("line", "x")) \
         .select(*DOCUMENT, "line", F.col("x.ids").alias("id"), F.col("x.words").alias("words"))
     again = (sequences.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count("*").alias("copies"))
              .where("copies > 1").checkpoint())
-
-    def long_runs(found: pa.StructArray) -> tuple[np.ndarray, ...]:
-        order, start, end, words = _runs(found)
-        kept = order[words[end] - words[start] >= least_words]
-        a, b = _shortest(start, end, words, least_words)
-        longest = np.full(len(kept), (b - a).max(initial=0) + 1, np.int32)
-        return *(found.field(n).to_numpy()[kept] for n in ("line", "id", "words")), longest
-
-    return (_grouped(_look_up(lines, again, ["id"], "copies"), "id", "words")
-            .mapInArrow(_by_document(["line", "id", "words", "longest"], long_runs),
-                        "doc bigint, content bigint, line int, id bigint, words int, longest int"))
+    return _look_up(lines, again, ["id"], "copies")
 
 
 def _pieces(least_words: int):
-    """The shortest pieces with ``least_words`` words from and up to each line, named by suffix ranks.
+    """The shortest pieces with ``least_words`` words from and up to each line, in runs that have as many.
 
-    A piece of n lines has the ranks of its first and of its last 2**k lines, where 2**k <= n.
+    A function for ``mapInArrow`` on rows of ``_grouped``. ``head`` is the id of a piece's first line and ``digest``
+    one of the ids of all its lines.
     """
-    def pieces(found: pa.StructArray) -> tuple[np.ndarray, ...]:
-        order, start, end, words = _runs(found)
-        a, b = _shortest(start, end, words, least_words)
-        code = np.unique(a * len(order) + b)
-        a, b = np.divmod(code, max(len(order), 1))
-        depth = np.frexp(b - a + 1)[1] - 1
-        ranks = found.field("ranks").flatten().to_numpy().reshape(len(order), -1)[order]
-        line = found.field("line").to_numpy()[order]
-        return line[a], (b - a + 1).astype(np.int32), ranks[a, depth], ranks[b - (1 << depth) + 1, depth]
+    def pieces(part: pa.RecordBatch) -> pa.RecordBatch:
+        lines, owner = part.column("lines").flatten(), np.repeat(np.arange(part.num_rows), np.diff(part.column("lines").offsets))
+        line, ids, words = lines.flatten()
+        order = np.lexsort((line.to_numpy(), owner))
+        owner, line, ids = owner[order], line.to_numpy()[order], ids.to_numpy()[order]
+        start, end = _runs(owner, line)
+        before = np.append(0, np.cumsum(words.to_numpy()[order], dtype=np.int64))
+        a, b = _shortest(start, end, before, least_words)
+        enough = before[b + 1] - before[a] >= least_words
+        a, b = np.divmod(np.unique(a[enough] * len(order) + b[enough]), len(order))
+        held = memoryview(ids.tobytes())
+        digests = [xxhash.xxh64_intdigest(held[i:j]) for i, j in zip((8 * a).tolist(), (8 * b + 8).tolist())]
+        return pa.RecordBatch.from_arrays(
+            [*(part.column(c).take(pa.array(owner[a])) for c in DOCUMENT), pa.array(line[a]), pa.array((b - a + 1).astype(np.int32)),
+             pa.array(ids[a]), pa.array(np.array(digests, np.uint64).view(np.int64))],
+            names=[*DOCUMENT, "line", "size", "head", "digest"])
 
-    return _by_document(["line", "size", "head", "tail"], pieces)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                yield pieces(batch.slice(first, 256))
+
+    return run
 
 
-def _ranked(suffixes: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Add the dense rank of each row's ``key`` among all rows.
+def _later_copies(pieces: DataFrame) -> DataFrame:
+    """(doc, content, line, size) of the pieces that follow an equal one when all are sorted.
 
-    Rows are sorted by range, with their place as last key, so rows with equal keys may lie
-    in many partitions. A summary row for each partition links them.
+    Their place is the last sort key, so equal pieces may lie in many partitions. The first piece of a
+    partition is compared with the last one of the partition before.
     """
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, count = None, -1
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before, last = TaskContext.get().partitionId(), None, None
+
+        def rows(batch: pa.RecordBatch, edge: dict | None) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*DOCUMENT, "line", "size")),
+                                               pa.array([edge] * batch.num_rows, _EDGE)], names=[*DOCUMENT, "line", "size", "edge"])
+
         for batch in batches:
-            keys = np.stack([batch.column(k).to_numpy() for k in key], 1)
-            if len(keys):
-                changes = np.append(before is None or bool((keys[0] != before).any()),
-                                    (keys[1:] != keys[:-1]).any(1))
-                local = count + np.cumsum(changes)
-                before, count = keys[-1], int(local[-1])
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(local, pa.int64())],
-                                                 names=[*batch.schema.names, "local"])
-
-    order = [*key, *DOCUMENT, "line"]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in suffixes.schema)
-    numbered = (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                .mapInArrow(number, f"{fields}, local bigint")
-                .withColumn("part", F.spark_partition_id()).checkpoint())
-    ends = (numbered.groupBy("part").agg(F.min(F.struct(*key)).alias("low"), F.max(F.struct(*key)).alias("high"),
-                                         F.max("local").alias("top")).orderBy("part").collect())
-    offsets, offset, high = [], 0, None  # a row for each partition
-    for part in ends:
-        offset -= part.low == high
-        offsets.append((part.part, offset))
-        offset, high = offset + part.top + 1, part.high
-    table = suffixes.sparkSession.createDataFrame(offsets or [(0, 0)], "part int, offset bigint")
-    return (numbered.join(F.broadcast(table), "part").withColumn(name, F.col("local") + F.col("offset"))
-            .drop("part", "local", "offset"))
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(k).to_numpy() for k in ("head", "digest")], 1)
+            if before is None:
+                yield rows(batch.slice(0, 1), {"part": part, "last": False, "head": keys[0, 0], "digest": keys[0, 1]})
+            equal = np.append(before is not None and bool((keys[0] == before).all()), (keys[1:] == keys[:-1]).all(1))
+            yield rows(batch.filter(pa.array(equal)), None)
+            before, last = keys[-1], batch.slice(batch.num_rows - 1)
+        if last is not None:
+            yield rows(last, {"part": part, "last": True, "head": before[0], "digest": before[1]})
+
+    order = ["head", "digest", *DOCUMENT, "line"]
+    found = (pieces.repartitionByRange(*order).sortWithinPartitions(*order)
+             .mapInArrow(compare, "doc bigint, content bigint, line int, size int, "
+                                  "edge struct<part: int, last: boolean, head: bigint, digest: bigint>").checkpoint())
+    edges = found.where("edge IS NOT NULL").select("edge.*").orderBy("part", "last").collect()  # two for each partition
+    joined = [edge.part for before, edge in zip(edges[1::2], edges[2::2]) if before[2:] == edge[2:]]
+    return found.where(F.col("edge").isNull() | (~F.col("edge.last") & F.col("edge.part").isin(joined))).drop("edge")
 
 
 def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text",
@@ -222,25 +200,9 @@ def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text",
     checkpoint_root(df.sparkSession)
     rows = df.select(F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("doc"), F.col(text).alias("text"))
     sequences = rows.mapInArrow(_line_ids, LINES).checkpoint()
-    suffixes = _repeated_lines(sequences, least_words).checkpoint()
-    longest = suffixes.agg(F.max("longest")).first()[0] or 1
-    suffixes, level = _ranked(suffixes.drop("longest"), ["id"], "rank_0").drop("id"), 0
-    ahead = Window.partitionBy(*DOCUMENT).orderBy("line")
-    while 2 << level <= longest:
-        step = 1 << level
-        joined = F.lead("line", step).over(ahead) == F.col("line") + step
-        after = F.when(joined, F.lead(f"rank_{level}", step).over(ahead))
-        suffixes = _ranked(suffixes.withColumn("after", F.coalesce(after, F.lit(-1))),
-                           [f"rank_{level}", "after"], f"rank_{level + 1}").drop("after")
-        level += 1
-    ranks = F.array(*[F.col(f"rank_{k}") for k in range(level + 1)]).alias("ranks")
-    pieces = (_grouped(suffixes.select(*DOCUMENT, "line", "words", ranks), "words", "ranks")
-              .mapInArrow(_pieces(least_words), "doc bigint, content bigint, line int, size int, head bigint, tail bigint")
-              .checkpoint())
-    interval = ["head", "tail", "size"]
-    originals = (pieces.groupBy(*interval).agg(F.min(F.struct(*DOCUMENT, "line")).alias("original"),
-                                               F.count("*").alias("copies")).where("copies > 1").checkpoint())
-    return (_look_up(pieces, originals, interval, "original").where(F.struct(*DOCUMENT, "line") > F.col("original"))
+    pieces = (_grouped(_repeated_lines(sequences), "id", "words")
+              .mapInArrow(_pieces(least_words), "doc bigint, content bigint, line int, size int, head bigint, digest bigint"))
+    return (_later_copies(pieces)
             .groupBy(*DOCUMENT).agg(F.collect_set(F.struct("line", "size")).alias("pieces"))
             .select(*DOCUMENT, F.array_sort(F.array_distinct(F.flatten(F.transform(
                 "pieces", lambda p: F.sequence(p["line"], p["line"] + p["size"] - 1))))).alias("lines")))

@@ -215,3 +215,16 @@ def test_job_digests_the_texts_that_are_left(spark, tmp_path):
     digest = {t: xxhash.xxh64_intdigest(t, 42) for t in (passage, "Own. ")}
     signed = {t: d - (d >> 63 << 64) for t, d in digest.items()}
     assert found == {0: (None, signed[passage]), 1: ([1, 2, 3, 4, 5], signed["Own. "]), 2: ([0, 1, 2, 3, 4], None), 3: (None, None)}
+
+
+def test_copies_are_found_across_partitions(spark):
+    # Made-up pieces: one very common, so that it fills several partitions, and one of its own for each document.
+    rows = [(doc, 0, line, 3, 7, 7) for doc in range(300) for line in (0, 5)] + [(doc, 0, 9, 3, 8, doc) for doc in range(300)]
+    pieces = spark.createDataFrame(rows, "doc bigint, content bigint, line int, size int, head bigint, digest bigint").repartition(5)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        found = [(r.doc, r.line) for r in line_dedup._later_copies(pieces).collect()]
+    finally:
+        spark.conf.unset(merging)
+    assert sorted(found) == [(doc, line) for doc in range(300) for line in (0, 5)][1:]
