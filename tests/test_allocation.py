@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import types as T
 
+from lendwise.functions import ordering
 from lendwise.operators import allocation as alloc
 
 PRED_SCHEMA = T.StructType([
@@ -155,3 +156,19 @@ def test_forecast_staleness_statuses(spark):
                     "1000.0 as avg_daily_volume", "to_utc_timestamp(cast(produced as timestamp), 'UTC') as produced_at")
     out = {r["forecast_id"]: (r["age_days"], r["status"]) for r in alloc.forecast_staleness(books, forecasts).collect()}
     assert out == {1: (1, "fresh"), 2: (2, "stale"), 3: (-1, "after_as_of")}
+
+
+def test_sweep_sorts_each_forecast_once(spark, monkeypatch):
+    sizes, ranged = [], ordering._ranged
+
+    def counted(df, *rest):
+        sizes.append(df.count())
+        return ranged(df, *rest)
+
+    monkeypatch.setattr(ordering, "_ranged", counted)
+    books = spark.createDataFrame([(1, 100, None, -1.0)], "book_id bigint, total_inventory bigint, cap_fraction double, liquidity_fraction double")
+    forecasts = spark.createDataFrame([(i, 1, t, rate, 1.0, 1000.0) for i, (t, rate) in enumerate([("A", 0.5), ("B", 0.25), ("C", None)])],
+                                      "forecast_id bigint, book_id bigint, ticker string, predicted_rate double, last_close double, avg_daily_volume double")
+    found = alloc.parameter_sweep(books, forecasts, (0.4, 0.8), (0.02, 1.0)).collect()
+    assert {tuple(r)[1:] for r in found} == {(0.4, 0.02, 40, 15.0), (0.4, 1.0, 80, 30.0), (0.8, 0.02, 40, 15.0), (0.8, 1.0, 100, 45.0)}
+    assert sizes == [3]
