@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwise.config import checkpoint_root
 from lendwise.functions.numeric import nan_to_null, positive_or_null, ratio_change
 from lendwise.functions.ordering import running_before
 from lendwise.operators import features as feature_ops
@@ -44,8 +45,10 @@ def known_calendars(feed: DataFrame, dates: int = TAIL_DATES + 1) -> DataFrame:
     """Per market date ``as_of``: the ``dates`` latest market dates known that evening, latest first.
 
     ``incomplete`` tells whether a date was missing that has come in since. There is one row per trading day.
+    The table is stored, as conditions on its calendars would else be tested for every record of the feed.
     """
-    seen = feed.groupBy("bar_date").agg(F.min(utc_date("received_at")).alias("seen"))
+    checkpoint_root(feed.sparkSession)
+    seen = feed.groupBy("bar_date").agg(F.min(utc_date("received_at")).alias("seen")).checkpoint()
     every = seen.select(F.sort_array(F.collect_list(F.struct("bar_date", "seen")), asc=False)).scalar()
 
     def latest(keep) -> Column:
@@ -54,7 +57,7 @@ def known_calendars(feed: DataFrame, dates: int = TAIL_DATES + 1) -> DataFrame:
     past = seen.select(F.col("bar_date").alias("as_of"), every.alias("every"))
     known = latest(lambda day: (day["bar_date"] <= F.col("as_of")) & (day["seen"] <= F.col("as_of")))
     return past.select("as_of", known.alias("calendar"),
-                       (known != latest(lambda day: day["bar_date"] <= F.col("as_of"))).alias("incomplete"))
+                       (known != latest(lambda day: day["bar_date"] <= F.col("as_of"))).alias("incomplete")).checkpoint()
 
 
 def unsettled_evenings(versions: DataFrame, calendars: DataFrame) -> DataFrame:
@@ -79,18 +82,20 @@ def known_panels(evenings: DataFrame, calendars: DataFrame) -> DataFrame:
     As in the daily job, the first of the dates stands for all earlier ones: it holds the last close before the others.
     """
     as_of = F.col("as_of")
-    known = F.filter("bars", lambda b: (b["bar_date"] <= as_of) & (b["since"] <= as_of)
-                     & (b["until"].isNull() | (as_of < b["until"])))
+
+    def was_known(b: Column) -> Column:
+        return (b["bar_date"] <= as_of) & (b["since"] <= as_of) & (b["until"].isNull() | (as_of < b["until"]))
+
     first = F.element_at("calendar", F.least(F.size("calendar"), F.lit(TAIL_DATES)))
-    rows = (evenings.join(F.broadcast(calendars.where(F.size("calendar") > 0)), "as_of")  # one row per trading day
-            .select("ticker", "as_of", "calendar", known.alias("known"), first.alias("first"))
+    rows = (evenings.where(F.exists("bars", was_known))
+            .join(F.broadcast(calendars.where(F.size("calendar") > 0)), "as_of")  # one row per trading day
+            .select("ticker", "as_of", "calendar", F.filter("bars", was_known).alias("known"), first.alias("first"))
             .withColumn("earlier", F.array_max(F.transform(
                 F.filter("known", lambda b: (b["bar_date"] < F.col("first")) & b["close"].isNotNull()),
                 lambda b: F.struct(b["bar_date"], b["close"].alias("close"))))["close"])
             .withColumn("recent", F.map_from_entries(F.transform(
                 F.filter("known", lambda b: b["bar_date"] >= F.col("first")),
                 lambda b: F.struct(b["bar_date"], F.struct(b["close"].alias("close"), b["volume"].alias("volume"))))))
-            .where(F.size("known") > 0)
             .select("ticker", "as_of", "first", "earlier", "recent", F.explode("calendar").alias("bar_date")))
     bar, before = F.col("recent")[F.col("bar_date")], F.col("bar_date") < F.col("first")
     return rows.select("ticker", "as_of", "bar_date", F.when(before, F.col("earlier")).otherwise(bar["close"]).alias("close"),

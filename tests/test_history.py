@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from lendwise.functions.ordering import running_before
 from lendwise.operators.bars import utc_date
-from lendwise.operators.history import bar_versions
+from lendwise.operators.history import bar_versions, known_calendars
 from lendwise.plans import allocations
 from lendwise.sources import tables
 
@@ -59,6 +59,11 @@ def test_punctual_feed_has_no_changes_and_unseen_dates_count(spark, scratch_dir)
         assert audits[1][days[25], ticker].shares_then == audits[1][days[24], ticker].shares_then
 
 
+def test_known_calendars_are_stored_apart_from_the_feed(spark):
+    feed = tables.read_bar_feed(spark, data_dir("odd"))
+    assert feed.inputFiles() and not known_calendars(feed).inputFiles()
+
+
 def test_versions_last_until_a_stronger_record_arrives(spark):
     at = [dt.datetime(2024, 1, d) for d in range(1, 8)]
     day = dt.date(2024, 1, 1)
