@@ -2,8 +2,8 @@
 
 Boosting passes over all rows once for every level of every tree, close to a thousand times for 300 trees. So a
 row is kept as small as it can be: a byte for each feature, the number of its bin, and the residual that is left
-to explain. Blocks of such rows stay cached where they are. Each pass sends back sums of residuals by node,
-feature and bin, a few kilobytes from each partition however many rows it holds.
+to explain. Blocks of such rows stay cached where they are, as plain bytes that a pass needn't unpack. Each pass
+sends back sums of residuals by node, feature and bin, a few kilobytes from each partition however many rows it holds.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ BLOCK_ROWS = 1 << 16
 # Residuals are carried from tree to tree, and computed anew from the labels after so many trees, as a
 # lost partition is made again from all steps since.
 CARRIED_TREES = 50
+# Python's RDDs would else be compressed when they are cached and decompressed in every pass.
+STORED = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 @dataclass
@@ -135,7 +137,7 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, trees: int,
     cuts = [np.unique(found) for found in rows.approxQuantile(list(features), shares, 0.1 / bins)]
     if not all(len(cut) for cut in cuts):
         raise ValueError("there are no rows to learn from")
-    labelled = _binned(rows, features, label, cuts).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = _binned(rows, features, label, cuts).persist(STORED)
     before = left = labelled
     grown = []
     try:
@@ -147,7 +149,7 @@ def fit_trees(rows: DataFrame, features: Sequence[str], label: str, trees: int,
                 before.unpersist()  # growing the tree has stored what follows from it
             before = left
             anew = len(grown) % CARRIED_TREES == 0
-            left = _explained(labelled if anew else left, grown[:] if anew else [tree]).persist(StorageLevel.MEMORY_AND_DISK)
+            left = _explained(labelled if anew else left, grown[:] if anew else [tree]).persist(STORED)
     finally:
         for blocks in (left, before, labelled):
             blocks.unpersist()

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from lendwise.operators.boosting import fit_trees
 
@@ -31,3 +32,10 @@ def test_missing_features_are_an_error(spark):
     rows = steps(spark, 1).selectExpr("if(a = 3, null, a) AS a", "b", "y")
     with pytest.raises(Exception, match="must not be missing"):
         fit_trees(rows, ["a", "b"], "y", 1, 0.05, 2, 256)
+
+
+def test_rows_are_cached_without_packing(spark, monkeypatch):
+    levels, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, level: levels.append(level) or persist(rdd, level))
+    fit_trees(steps(spark, 2), ["a", "b"], "y", 2, 0.5, 1, 256)
+    assert levels and all(level.deserialized for level in levels)
