@@ -28,8 +28,8 @@ def model_path(spark: SparkSession, root: str, name: str = "borrow_rate_model")
 
 
 def _split_features(spark: SparkSession, root: str) -> DataFrame:
-    """Feature rows with the positional split, materialised once for the many passes."""
-    return feature_ops.positional_split(feature_table(spark, root)).persist()
+    """Feature rows with the positional split, which stores them once for the many passes."""
+    return feature_ops.positional_split(feature_table(spark, root))
 
 
 def _metrics_row(model: model_ops.RateModel, split: DataFrame) -> DataFrame:
@@ -47,31 +47,33 @@ def train_borrow_rate_model(spark: SparkSession, root: str) -> DataFrame:
     The label is the same row's rate, so a near-perfect r2 is expected and is
     not forecasting skill; see :func:`next_day_rate_model`.
     """
-    split = _split_features(spark, root)
-    try:
-        model = model_ops.train_rate_model(split.where(F.col("split") == "train"))
-        model_ops.save_model(model, model_path(spark, root))
-        return write_parquet(_metrics_row(model, split), output(spark, root, "model_metrics"))
-    finally:
-        split.unpersist()
+    return _train_on(_split_features(spark, root), root)
 
 
-def saved_model(spark: SparkSession, root: str) -> model_ops.RateModel:
+def _train_on(split: DataFrame, root: str) -> DataFrame:
+    spark = split.sparkSession
+    model = model_ops.train_rate_model(split.where(F.col("split") == "train"))
+    model_ops.save_model(model, model_path(spark, root))
+    return write_parquet(_metrics_row(model, split), output(spark, root, "model_metrics"))
+
+
+def saved_model(spark: SparkSession, root: str, split: DataFrame | None = None) -> model_ops.RateModel:
     """The saved model of this dataset, trained and saved first if there is none.
 
+    A job that has the ``split`` feature rows hands them over, so that training needn't make them again.
     A model that exists but can't be read is an error, not a reason to train again.
     """
     path = model_path(spark, root)
     if not path_exists(spark, path):
-        train_borrow_rate_model(spark, root)
+        _train_on(_split_features(spark, root) if split is None else split, root)
     return model_ops.load_model(path)
 
 
 def holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Label and prediction side by side for every positional test row."""
-    model = saved_model(spark, root)
-    test = feature_ops.positional_split(feature_table(spark, root)).where(F.col("split") == "test")
-    return model_ops.predict_rates(model, test).select(
+    split = _split_features(spark, root)
+    model = saved_model(spark, root, split)
+    return model_ops.predict_rates(model, split.where(F.col("split") == "test")).select(
         "Ticker", "Date", F.col(LABEL_COLUMN).alias("label"), "prediction")
 
 
@@ -86,14 +88,11 @@ def predict_latest_rates(spark: SparkSession, root: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     """Fit the model, save it, reload it, and score the test rows with both copies."""
     split = _split_features(spark, root)
-    try:
-        model = model_ops.train_rate_model(split.where(F.col("split") == "train"))
-        path = model_path(spark, root, "borrow_rate_model_reloaded")
-        model_ops.save_model(model, path)
-        test = split.where(F.col("split") == "test").select("Ticker", "Date", *model_ops.FEATURE_COLUMNS)
-        test = write_parquet(test, output(spark, root, "holdout_rows"))
-    finally:
-        split.unpersist()
+    model = model_ops.train_rate_model(split.where(F.col("split") == "train"))
+    path = model_path(spark, root, "borrow_rate_model_reloaded")
+    model_ops.save_model(model, path)
+    test = split.where(F.col("split") == "test").select("Ticker", "Date", *model_ops.FEATURE_COLUMNS)
+    test = write_parquet(test, output(spark, root, "holdout_rows"))
     return score_both(model, model_ops.load_model(path), test)
 
 
@@ -123,8 +122,8 @@ def next_day_rate_model(spark: SparkSession, root: str) -> DataFrame:
 
 def rate_model_vs_baselines(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out mse and r2 of the model, the training mean and the previous rate."""
-    model = saved_model(spark, root)
-    split = feature_ops.positional_split(feature_table(spark, root))
+    split = _split_features(spark, root)
+    model = saved_model(spark, root, split)
     train_mean = split.where(F.col("split") == "train").select(F.avg(LABEL_COLUMN)).scalar()
     test = model_ops.predict_rates(model, split.where(F.col("split") == "test"))
     forecasts = {"model": F.col("prediction"), "train_mean": train_mean, "last_rate": F.col("RateLag1")}

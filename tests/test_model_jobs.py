@@ -11,6 +11,7 @@ from lendwise.operators import features as feature_ops
 from lendwise.operators import model as model_ops
 from lendwise.plans import modelling, rates
 from lendwise.plans.common import feature_table
+from lendwise.plans.modelling import saved_model
 
 INVENTORY = 1_000_000
 
@@ -48,3 +49,12 @@ def test_holdout_rows_are_the_test_rows_and_beat_the_mean(spark):
     assert sorted((r.Ticker, r.Date) for r in found) == sorted((r.Ticker, r.Date) for r in split if r.split == "test")
     middle = mean(r.label for r in found)
     assert mean((r.label - r.prediction) ** 2 for r in found) < mean((r.label - middle) ** 2 for r in found)
+
+
+def test_training_takes_the_rows_that_a_job_has_split(spark, short_model, scratch_dir, monkeypatch):
+    root = data_dir("sf0.001")
+    split = feature_ops.positional_split(feature_table(spark, root))
+    monkeypatch.setattr(modelling, "feature_table", None)  # the rows can't be made again
+    monkeypatch.setattr(modelling, "model_path", lambda *_: f"{scratch_dir}/short_model")
+    monkeypatch.setattr(model_ops, "train_rate_model", lambda _: short_model)
+    assert len(saved_model(spark, root, split)) == len(short_model)
