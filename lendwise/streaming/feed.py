@@ -127,6 +127,18 @@ def merge_bar_records(records: DataFrame, target: FeedStore, batch_id: int | Non
     return changes
 
 
+def new_date_runs(changes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """(first, last): places in the ``calendar`` of new market dates, those that follow one another as one run.
+
+    So a ticker has a row for each run and not for each date.
+    """
+    firsts = F.filter("new", lambda place: ~F.array_contains("new", place - 1))
+    lasts = F.filter("new", lambda place: ~F.array_contains("new", place + 1))
+    return (changes.where("new_date").select("bar_date").distinct().join(calendar, "bar_date")
+            .select(F.array_sort(F.collect_list("place")).alias("new"))
+            .select(F.inline(F.arrays_zip(firsts.alias("first"), lasts.alias("last")))))
+
+
 def affected_ranges(changes: DataFrame, bars: DataFrame, tickers: DataFrame, calendar: DataFrame) -> DataFrame:
     """(ticker, first, last): the runs of market dates, as places in the ``calendar``, whose rates may have changed.
 
@@ -144,9 +156,8 @@ def affected_ranges(changes: DataFrame, bars: DataFrame, tickers: DataFrame, cal
     by_price = (until.join(places, "bar_date")
                 .join(places.select(F.col("bar_date").alias("next"), F.col("place").alias("next_place")), "next", "left")
                 .select("ticker", F.col("place").alias("first"), (F.col("next_place") - 1 + RATE_MEMORY).alias("last")))
-    new_dates = changes.where("new_date").select("bar_date").distinct().join(places, "bar_date").select(
-        F.collect_list("place")).scalar()
-    by_date = tickers.select("ticker", F.explode(new_dates).alias("first")).withColumn("last", F.col("first") + RATE_MEMORY)
+    by_date = (tickers.crossJoin(F.broadcast(new_date_runs(changes, places)))
+               .select("ticker", "first", (F.col("last") + RATE_MEMORY).alias("last")))
     by_ticker = changes.where("new_ticker").select("ticker", F.lit(0).alias("first"), F.lit(None).cast("int").alias("last"))
     runs = by_price.unionByName(by_date).unionByName(by_ticker.distinct()).withColumn(
         "last", F.least(F.coalesce("last", end), end))

@@ -3,6 +3,7 @@ and after a retried batch."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import posixpath
 import tempfile
@@ -104,3 +105,10 @@ def test_book_stream_equals_batch(spark, root):
     assert q.exception() is None
     assert rows(target.read_allocation(spark), "book_id", "ticker") == \
         rows(alloc_ops.allocate_lending_books(books, forecasts), "book_id", "ticker")
+
+
+def test_new_dates_in_a_row_are_one_run(spark):
+    calendar = spark.createDataFrame([(i, dt.date(2024, 1, 1 + i)) for i in range(9)], "place int, bar_date date")
+    changes = calendar.select("bar_date", F.col("place").isin(0, 1, 2, 5, 7, 8).alias("new_date"))
+    runs = feed_streams.new_date_runs(changes.union(changes), calendar).collect()
+    assert [tuple(r) for r in runs] == [(0, 2), (5, 5), (7, 8)]
