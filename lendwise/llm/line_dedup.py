@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +36,8 @@ _UNSPACED = re.compile("[\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3
 LEAST_WORDS = 25
 #: Stands for a missing key; such rows come first.
 NO_KEY = -(1 << 63)
-#: Keys with more than one in so many of the rows looked up are broadcast; there are always fewer keys than this.
-COMMON = 1000
+#: Size of one of Spark's bitmaps, and of all those together that tell which lines occur again (32 MB).
+LEAST_BITS, MOST_BITS = 1 << 15, 1 << 28
 #: With this seed digests equal those of Spark's ``xxhash64``.
 SPARK_SEED = 42
 
@@ -77,11 +77,6 @@ def _line_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc", "content", "ids", "words"])
 
 
-def _grouped(lines: DataFrame, *columns: str) -> DataFrame:
-    """The lines of each document as one array of structs; repeated rows merge before the shuffle."""
-    return lines.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("line", *columns)).alias("lines"))
-
-
 def _runs(owner: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each line's run: lines of one owner that stand together. They are sorted by both."""
     opens = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(line) != 1)))
@@ -98,47 +93,42 @@ def _shortest(start: np.ndarray, end: np.ndarray, words: np.ndarray, least: int)
             np.concatenate([last[last < end], place[first >= start]]))
 
 
-def _look_up(rows: DataFrame, groups: DataFrame, key: list[str], value: str) -> DataFrame:
-    """``rows`` whose key is in ``groups``, with its ``value``; the first key column is a bigint.
+def _again(sequences: DataFrame) -> np.ndarray:
+    """Bits that tell which lines may occur again: for each id that does, the one that its last binary digits number.
 
-    ``groups`` has each key once, with the number of its ``copies``. Rows with a common key find
-    its value in a broadcast table and are then spread over all tasks, so that none gets them all.
+    Some other lines share a bit with these. That makes more pieces to compare, but no other result. Only the bits
+    reach the driver, at most ``MOST_BITS`` of them.
     """
-    total = groups.agg(F.sum("copies")).first()[0] or 0
-    common = groups.where(F.col("copies") * COMMON > total).select(*key, F.col(value).alias("known"))
-    spread = F.when(F.col("known").isNull(), F.col(key[0])).otherwise(F.xxhash64(*DOCUMENT, "line"))
-    others = groups.select(F.col(key[0]).alias("spread"), *key[1:], F.col(value).alias("found"))
-    return (rows.join(F.broadcast(common), key, "left").withColumn("spread", spread)
-            .join(others.hint("shuffle_hash"), ["spread", *key[1:]], "left")  # so the many rows needn't be sorted
-            .withColumn(value, F.coalesce("known", "found")).where(F.col(value).isNotNull())
-            .drop("spread", "known", "found"))
-
-
-def _repeated_lines(sequences: DataFrame) -> DataFrame:
-    """(doc, content, line, id, words) of all lines that occur again."""
-    lines = sequences.select(*DOCUMENT, F.posexplode(F.arrays_zip("ids", "words")).alias("line", "x")) \
-        .select(*DOCUMENT, "line", F.col("x.ids").alias("id"), F.col("x.words").alias("words"))
-    again = (sequences.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count("*").alias("copies"))
-             .where("copies > 1").checkpoint())
-    return _look_up(lines, again, ["id"], "copies")
-
-
-def _pieces(least_words: int):
-    """The shortest pieces with ``least_words`` words from and up to each line, in runs that have as many.
-
-    A function for ``mapInArrow`` on rows of ``_grouped``. ``head`` is the id of a piece's first line and ``digest``
-    one of the ids of all its lines.
+    lines = sequences.agg(F.sum(F.size("ids"))).first()[0] or 0
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (4 * lines).bit_length()))
+    place = F.col("id").bitwiseAND(bits - 1) + 1  # Spark's bitmaps count from 1
+    found = (sequences.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count("*").alias("copies")).where("copies > 1")
+             .groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    held = np.zeros((bits // LEAST_BITS, LEAST_BITS // 8), np.uint8)
+    for row in found.collect():
+        held[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return held.ravel()
+
+
+def _pieces(least_words: int, again: Broadcast):
+    """The shortest pieces with ``least_words`` words from and up to each line, in runs of lines that may occur again.
+
+    A function for ``mapInArrow`` on rows of ``LINES``; ``again`` holds the bits of ``_again``. ``head`` is the id of a
+    piece's first line and ``digest`` one of the ids of all its lines.
     """
     def pieces(part: pa.RecordBatch) -> pa.RecordBatch:
-        lines, owner = part.column("lines").flatten(), np.repeat(np.arange(part.num_rows), np.diff(part.column("lines").offsets))
-        line, ids, words = lines.flatten()
-        order = np.lexsort((line.to_numpy(), owner))
-        owner, line, ids = owner[order], line.to_numpy()[order], ids.to_numpy()[order]
+        ids, words = (part.column(c).flatten().to_numpy() for c in ("ids", "words"))
+        sizes = np.diff(part.column("ids").offsets)
+        owner, line = np.repeat(np.arange(part.num_rows), sizes), np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        bit = ids & (8 * len(again.value) - 1)
+        kept = np.flatnonzero(again.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+        owner, line, ids, words = owner[kept], line[kept].astype(np.int32), ids[kept], words[kept]
         start, end = _runs(owner, line)
-        before = np.append(0, np.cumsum(words.to_numpy()[order], dtype=np.int64))
+        before = np.append(0, np.cumsum(words, dtype=np.int64))
         a, b = _shortest(start, end, before, least_words)
         enough = before[b + 1] - before[a] >= least_words
-        a, b = np.divmod(np.unique(a[enough] * len(order) + b[enough]), len(order))
+        a, b = np.divmod(np.unique(a[enough] * len(ids) + b[enough]), max(len(ids), 1))
         held = memoryview(ids.tobytes())
         digests = [xxhash.xxh64_intdigest(held[i:j]) for i, j in zip((8 * a).tolist(), (8 * b + 8).tolist())]
         return pa.RecordBatch.from_arrays(
@@ -158,8 +148,11 @@ def _later_copies(pieces: DataFrame) -> DataFrame:
     """(doc, content, line, size) of the pieces that follow an equal one when all are sorted.
 
     Their place is the last sort key, so equal pieces may lie in many partitions. The first piece of a
-    partition is compared with the last one of the partition before.
+    partition is compared with the last one of the partition before. Repeated rows have one place, so they lie
+    together in one partition and count once.
     """
+    order = ["head", "digest", *DOCUMENT, "line"]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before, last = TaskContext.get().partitionId(), None, None
 
@@ -170,16 +163,16 @@ def _later_copies(pieces: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = np.stack([batch.column(k).to_numpy() for k in ("head", "digest")], 1)
+            keys = np.stack([batch.column(k).to_numpy() for k in order], 1)
             if before is None:
-                yield rows(batch.slice(0, 1), {"part": part, "last": False, "head": keys[0, 0], "digest": keys[0, 1]})
-            equal = np.append(before is not None and bool((keys[0] == before).all()), (keys[1:] == keys[:-1]).all(1))
-            yield rows(batch.filter(pa.array(equal)), None)
+                before = keys[0]
+                yield rows(batch.slice(0, 1), {"part": part, "last": False, "head": before[0], "digest": before[1]})
+            same = keys == np.concatenate([[before], keys[:-1]])
+            yield rows(batch.filter(pa.array(same[:, :2].all(1) & ~same[:, 2:].all(1))), None)
             before, last = keys[-1], batch.slice(batch.num_rows - 1)
         if last is not None:
             yield rows(last, {"part": part, "last": True, "head": before[0], "digest": before[1]})
 
-    order = ["head", "digest", *DOCUMENT, "line"]
     found = (pieces.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInArrow(compare, "doc bigint, content bigint, line int, size int, "
                                   "edge struct<part: int, last: boolean, head: bigint, digest: bigint>").checkpoint())
@@ -200,8 +193,9 @@ def repeated_runs(df: DataFrame, key: str = "doc_id", text: str = "text",
     checkpoint_root(df.sparkSession)
     rows = df.select(F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("doc"), F.col(text).alias("text"))
     sequences = rows.mapInArrow(_line_ids, LINES).checkpoint()
-    pieces = (_grouped(_repeated_lines(sequences), "id", "words")
-              .mapInArrow(_pieces(least_words), "doc bigint, content bigint, line int, size int, head bigint, digest bigint"))
+    again = df.sparkSession.sparkContext.broadcast(_again(sequences))
+    pieces = sequences.mapInArrow(_pieces(least_words, again),
+                                  "doc bigint, content bigint, line int, size int, head bigint, digest bigint")
     return (_later_copies(pieces)
             .groupBy(*DOCUMENT).agg(F.collect_set(F.struct("line", "size")).alias("pieces"))
             .select(*DOCUMENT, F.array_sort(F.array_distinct(F.flatten(F.transform(

@@ -169,6 +169,18 @@ def test_repeated_runs_equal_brute_force(spark):
         assert found == repeated_by_brute_force(texts, least), least
 
 
+def test_lines_are_looked_up_where_they_are(spark, monkeypatch):
+    # Made-up texts. With few bits most lines seem to occur again, which must not change what is found.
+    texts = [(i, " ".join(f"line {j} of {i if j % 9 else 'all'}." for j in range(i, i + 400))) for i in range(40)]
+    texts += [(40 + i, "Own. " + texts[i][1][900:1900]) for i in range(20)]
+    df = spark.createDataFrame([(*t, 1, "x") for t in texts + texts[:5]], DOCUMENTS)
+    expected = {r.doc: r.lines for r in line_dedup.repeated_runs(df).collect()}
+    assert set(expected) == set(range(40, 60))
+    monkeypatch.setattr(line_dedup, "MOST_BITS", line_dedup.LEAST_BITS)
+    monkeypatch.setattr(type(df), "join", None)  # the rows of all lines would be shuffled for it
+    assert {r.doc: r.lines for r in line_dedup.repeated_runs(df).collect()} == expected
+
+
 def test_cutting_repeats_keeps_the_first_copy(spark):
     passage = "This invented sentence has seven words. " * 2 + "Another one follows it here. " * 3
     rows = [(2, "Own start. " + passage + "Own end.", 1, "x"), (1, "First. " + passage, 1, "x"),
@@ -225,6 +237,8 @@ def test_copies_are_found_across_partitions(spark):
     spark.conf.set(merging, "false")
     try:
         found = [(r.doc, r.line) for r in line_dedup._later_copies(pieces).collect()]
+        twice = [(r.doc, r.line) for r in line_dedup._later_copies(pieces.union(pieces)).collect()]
     finally:
         spark.conf.unset(merging)
     assert sorted(found) == [(doc, line) for doc in range(300) for line in (0, 5)][1:]
+    assert sorted(set(twice)) == sorted(found)  # a repeated row is no copy of itself
