@@ -110,14 +110,15 @@ def next_day_rate_model(spark: SparkSession, root: str) -> DataFrame:
     features, trained and tested on a chronological split; the model is saved.
 
     The split comes first, so its cutoff is that of all feature rows."""
-    labelled = feature_ops.next_day_labels(feature_ops.chronological_split(feature_table(spark, root)))
-    labelled = labelled.persist()
+    features = feature_table(spark, root).persist()  # the cutoff takes two more looks at them
+    labelled = feature_ops.next_day_labels(feature_ops.chronological_split(features)).persist()
     try:
         model = model_ops.train_rate_model(labelled.where(F.col("split") == "train"))
         model_ops.save_model(model, model_path(spark, root, "next_day_rate_model"))
         return write_parquet(_metrics_row(model, labelled), output(spark, root, "next_day_model_metrics"))
     finally:
         labelled.unpersist()
+        features.unpersist()
 
 
 def rate_model_vs_baselines(spark: SparkSession, root: str) -> DataFrame:

@@ -58,3 +58,19 @@ def test_training_takes_the_rows_that_a_job_has_split(spark, short_model, scratc
     monkeypatch.setattr(modelling, "model_path", lambda *_: f"{scratch_dir}/short_model")
     monkeypatch.setattr(model_ops, "train_rate_model", lambda _: short_model)
     assert len(saved_model(spark, root, split)) == len(short_model)
+
+
+def test_next_day_job_makes_the_features_once(spark, short_model, scratch_dir, monkeypatch):
+    root = data_dir("sf0.001")
+    features, made = feature_table(spark, root), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(modelling, "feature_table", lambda *_: features.mapInArrow(counted, features.schema))
+    monkeypatch.setattr(modelling, "model_path", lambda *_: f"{scratch_dir}/short_next_day_model")
+    monkeypatch.setattr(model_ops, "train_rate_model", lambda _: short_model)
+    assert modelling.next_day_rate_model(spark, root).count() == 1
+    assert made.value == features.count()
