@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.config import path_exists
+from lendwise.config import checkpoint_root, path_exists
 from lendwise.operators import allocation as alloc_ops
 from lendwise.operators import features as feature_ops
 from lendwise.operators import market as market_ops
@@ -110,7 +110,8 @@ def next_day_rate_model(spark: SparkSession, root: str) -> DataFrame:
     features, trained and tested on a chronological split; the model is saved.
 
     The split comes first, so its cutoff is that of all feature rows."""
-    features = feature_table(spark, root).persist()  # the cutoff takes two more looks at them
+    checkpoint_root(spark)
+    features = feature_table(spark, root).checkpoint()  # the cutoff takes two more looks at them
     labelled = feature_ops.next_day_labels(feature_ops.chronological_split(features)).persist()
     try:
         model = model_ops.train_rate_model(labelled.where(F.col("split") == "train"))
@@ -118,7 +119,6 @@ def next_day_rate_model(spark: SparkSession, root: str) -> DataFrame:
         return write_parquet(_metrics_row(model, labelled), output(spark, root, "next_day_model_metrics"))
     finally:
         labelled.unpersist()
-        features.unpersist()
 
 
 def rate_model_vs_baselines(spark: SparkSession, root: str) -> DataFrame:
